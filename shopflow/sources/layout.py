@@ -12,6 +12,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
 
 from shopflow.schema import LAYOUTS, TABLES
 from shopflow.sources.storage import SnapshotStore
@@ -45,10 +46,10 @@ def clustered_write(
 
 def read_clustered(store: SnapshotStore, table: str, version: str | None = None) -> DataFrame:
     """A clustered table read back in its declared columns and types (day folders dropped)."""
-    schema = TABLES[table]
     _, day_of = LAYOUTS[table]
+    schema = StructType(list(TABLES[table].fields))
     if day_of is not None:
-        schema = schema.add(DAY_COLUMN, "date")
+        schema = schema.add(DAY_COLUMN, DateType())
     df = store.read(table, schema=schema, version=version)
     return df.select(*TABLES[table].fieldNames())
 
