@@ -68,9 +68,13 @@ class BatchLog:
         attempt = uuid.uuid4().hex
         partition_by = partition_by or {}
         for name, df in frames.items():
+            folders = list(partition_by.get(name) or [])
+            if folders:
+                # Contiguous folder values per task: one file per folder, hot folders split.
+                df = df.repartitionByRange(*folders, *[c for c in df.columns if c not in folders][:1])
             writer = df.write.mode("errorifexists")
-            if partition_by.get(name):
-                writer = writer.partitionBy(*partition_by[name])
+            if folders:
+                writer = writer.partitionBy(*folders)
             writer.parquet(self.path(name, batch_id, attempt))
         return write_marker(self.spark, self._commit_path(batch_id), attempt)
 
