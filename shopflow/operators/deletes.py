@@ -83,21 +83,33 @@ def delete_set_null(tables: Mapping[str, DataFrame], user_keys: DataFrame) -> Da
 
 
 def remove(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-    """Rows whose ``column`` is not among the keys (NULL never matches)."""
+    """Rows whose ``column`` is not among the keys (NULL never matches).
+
+    Rows with a NULL ``column`` bypass the join: in a shuffle they would all hash to one
+    partition, and a mostly-NULL column (anonymous views) would put them in one task.
+    """
     k = _keys(keys)
-    return df.join(k, df[column] == k["_key"], "left_anti")
+    present = df.where(F.col(column).isNotNull())
+    kept = present.join(k, present[column] == k["_key"], "left_anti")
+    return kept.unionByName(df.where(F.col(column).isNull()))
 
 
 def clear(df: DataFrame, column: str, keys: DataFrame) -> tuple[DataFrame, F.Column]:
-    """Set ``column`` to NULL where it is among the keys; also returns the 'was cleared' flag name."""
+    """Set ``column`` to NULL where it is among the keys; also returns the 'was cleared' flag.
+
+    As in ``remove``, rows already NULL bypass the join.
+    """
     k = _keys(keys).withColumn("_hit", F.lit(True))
-    joined = df.join(k, df[column] == k["_key"], "left")
+    present = df.where(F.col(column).isNotNull())
+    joined = present.join(k, present[column] == k["_key"], "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
+    dtype = df.schema[column].dataType
     cleared = joined.select(
-        *[F.when(hit, F.lit(None).cast(df.schema[c].dataType)).otherwise(F.col(c)).alias(c) if c == column else F.col(c) for c in df.columns],
+        *[F.when(hit, F.lit(None).cast(dtype)).otherwise(F.col(c)).alias(c) if c == column else F.col(c) for c in df.columns],
         hit.alias("_cleared"),
     )
-    return cleared, F.col("_cleared")
+    untouched = df.where(F.col(column).isNull()).withColumn("_cleared", F.lit(False))
+    return cleared.unionByName(untouched), F.col("_cleared")
 
 
 def delete_accounts(tables: Mapping[str, DataFrame], user_keys: DataFrame) -> dict[str, DataFrame]:

@@ -7,18 +7,18 @@ Floor-after-every-step has a closed form. With opening stock ``S`` and running t
 ``(T1, M1) + (T2, M2) = (T1 + T2, max(M1, T1 + M2))``.
 
 That lets one hot product be spread over many tasks: lines are cut into chunks of the line-id
-range, each (product, chunk) segment is summarised by a bounded window, and the chunk
-summaries of a product (at most ``MAX_CHUNKS`` rows) are combined by a second window.
+range (``shopflow.functions.buckets``), each (product, chunk) segment is summarised by a
+bounded window, and the chunk summaries of one product are combined by a second window.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.functions.buckets import BUCKET_COLUMNS, add_range_buckets
 from shopflow.functions.columns import timestamp
 
 LINES_PER_CHUNK = 1_000_000
@@ -27,20 +27,18 @@ MAX_CHUNKS = 1_000_000
 
 def line_effects(lines: DataFrame, key: str = "product_id", order: str = "order_item_id", qty: str = "qty") -> DataFrame:
     """Per product: ``total`` quantity and ``peak`` running total over its lines in order."""
-    stats = lines.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if not stats or stats["n"] == 0:
+    chunked = add_range_buckets(lines.select(key, order, qty), order, LINES_PER_CHUNK, MAX_CHUNKS)
+    if chunked is None:
         return lines.sparkSession.createDataFrame([], f"{key} long, total long, peak long")
-    chunks = max(1, min(MAX_CHUNKS, math.ceil(stats["n"] / LINES_PER_CHUNK)))
-    chunk = F.width_bucket(F.col(order), F.lit(stats["lo"]), F.lit(stats["hi"] + 1), F.lit(chunks))
-    within = Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    chunk = list(BUCKET_COLUMNS)
+    within = Window.partitionBy(key, *chunk).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     segments = (
-        lines.select(key, order, F.col(qty).cast("long").alias("_q"))
-        .withColumn("_chunk", chunk)
+        chunked.withColumn("_q", F.col(qty).cast("long"))
         .withColumn("_run", F.sum("_q").over(within))
-        .groupBy(key, "_chunk")
+        .groupBy(key, *chunk)
         .agg(F.sum("_q").alias("_t"), F.max("_run").alias("_m"))
     )
-    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(key).orderBy(*chunk).rowsBetween(Window.unboundedPreceding, -1)
     return (
         segments.withColumn("_before", F.coalesce(F.sum("_t").over(earlier), F.lit(0)))
         .groupBy(key)

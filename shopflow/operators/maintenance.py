@@ -7,12 +7,12 @@ caller writes it as a new snapshot (see ``shopflow.sources.storage``).
 from __future__ import annotations
 
 import datetime as dt
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.functions.buckets import BUCKET_COLUMNS, add_range_buckets
 from shopflow.functions.columns import timestamp
 from shopflow.schema import AS_OF, DEFAULTS, TABLES
 
@@ -48,31 +48,24 @@ def apply_defaults(rows: DataFrame, table: str, as_of: str | dt.datetime) -> Dat
 def rank_rows(rows: DataFrame, order_by: str, rank_col: str = "rank") -> DataFrame:
     """Add the exact 1-based rank of each row by ``order_by`` (unique, non-NULL), in parallel.
 
-    Rows fall into equal-width buckets of the key's value range, each bucket is ranked by one
-    task, and a bucket's offset is the row count of all lower buckets. The bucket table has at
-    most ``MAX_BUCKETS`` rows, which bounds what is broadcast. Ranks depend only on key
-    values, so reruns, retries and other partitionings give the same result.
+    Rows fall into order-preserving key-range buckets, each bucket is ranked by one task, and
+    a bucket's offset is the row count of all lower buckets. The offsets table has one row
+    per non-empty bucket, about ``rows / ROWS_PER_BUCKET``, which bounds what is broadcast.
+    Ranks depend only on key values, so reruns, retries and other partitionings agree.
     """
-    stats = rows.agg(F.min(order_by).alias("lo"), F.max(order_by).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if not stats or stats["n"] == 0:
+    keyed = add_range_buckets(rows, order_by, ROWS_PER_BUCKET, MAX_BUCKETS)
+    if keyed is None:
         return rows.withColumn(rank_col, F.lit(None).cast("long")).limit(0)
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(n / ROWS_PER_BUCKET)))
-    bucket = F.width_bucket(F.col(order_by), F.lit(lo), F.lit(hi + 1), F.lit(buckets))
-    keyed = rows.withColumn("_bucket", bucket)
-    counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")).alias(
-            "_offset"
-        ),
-    )
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(order_by))
+    buckets = list(BUCKET_COLUMNS)
+    counts = keyed.groupBy(*buckets).agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy(*buckets).rowsBetween(Window.unboundedPreceding, 0)
+    offsets = counts.select(*buckets, (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy(*buckets).orderBy(order_by))
     return (
         keyed.withColumn("_local", local)
-        .join(F.broadcast(offsets), "_bucket")
+        .join(F.broadcast(offsets), buckets)
         .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_bucket", "_local", "_offset")
+        .drop(*buckets, "_local", "_offset")
     )
 
 
