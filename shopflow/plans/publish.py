@@ -10,12 +10,13 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import integrity, reports
-from shopflow.sources.storage import SnapshotStore, shared_dir
+from shopflow.sources.storage import SnapshotStore, shared_dir, write_tasks
 
 HISTORY_SCHEMA = (
     "user_id long, order_id long, order_date timestamp_ntz, status string, total_amount decimal(12,2), "
@@ -62,7 +63,8 @@ def publish_frames(spark: SparkSession, frames: Mapping[str, DataFrame], out_roo
     """Write each frame to its own folder of one new version; return row counts read back."""
     store = SnapshotStore(spark, out_root)
     version = store.publish(frames)
-    counts = [(name, store.read(name, version=version).count()) for name in frames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = list(pool.map(lambda name: (name, store.read(name, version=version).count()), frames))
     return spark.createDataFrame(counts, "report_name string, row_count long")
 
 
@@ -100,9 +102,9 @@ def order_history_export(spark: SparkSession, tables: Mapping[str, DataFrame], o
     order first.
     """
     history = reports.order_history(tables["shop_orders"], tables["order_lines"], tables["products"])
-    laid_out = history.repartitionByRange("user_id", F.desc("order_date"), "order_item_id").sortWithinPartitions(
-        "user_id", F.desc("order_date"), "order_item_id"
-    )
+    laid_out = history.repartitionByRange(
+        write_tasks(history), "user_id", F.desc("order_date"), "order_item_id"
+    ).sortWithinPartitions("user_id", F.desc("order_date"), "order_item_id")
     store = SnapshotStore(spark, out_root)
     version = store.publish({"order_history": laid_out}, partition_by={"order_history": ["user_id"]})
     written = store.read("order_history", schema=HISTORY_SCHEMA, version=version)

@@ -29,4 +29,10 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()
+    session = builder.getOrCreate()
+    if session.sparkContext.master.startswith("local"):
+        # One machine lists folders faster with few listing tasks than with the cluster
+        # default of 10,000 (which suits many executors).
+        cores = session.sparkContext.defaultParallelism
+        session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(8 * cores))
+    return session

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from shopflow.schema import LAYOUTS, TABLES
-from shopflow.sources.storage import SnapshotStore
+from shopflow.sources.storage import SnapshotStore, write_tasks
 
 DAY_COLUMN = "day"
 
@@ -27,7 +27,7 @@ def clustered(df: DataFrame, table: str) -> tuple[DataFrame, list[str]]:
         return df.repartitionByRange(*keys).sortWithinPartitions(*keys), []
     with_day = df.withColumn(DAY_COLUMN, F.to_date(day_of))
     order = [DAY_COLUMN, *keys]
-    return with_day.repartitionByRange(*order).sortWithinPartitions(*order), [DAY_COLUMN]
+    return with_day.repartitionByRange(write_tasks(with_day), *order).sortWithinPartitions(*order), [DAY_COLUMN]
 
 
 def clustered_write(

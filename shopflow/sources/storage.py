@@ -12,6 +12,7 @@ import datetime as dt
 import tempfile
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +49,25 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+BYTES_PER_WRITE_TASK = 256 * 1024 * 1024
+MAX_WRITE_TASKS = 100_000
+
+
+def write_tasks(df: DataFrame) -> int:
+    """Tasks for a write split into many folders: at least two per core, more for big data.
+
+    Adaptive execution would merge a small shuffle into one task, which then writes every
+    folder's file alone; folder-partitioned writes fix the count instead, from the cluster's
+    cores and the plan's size estimate.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        size = 0
+    return int(max(2 * cores, min(MAX_WRITE_TASKS, -(-size // BYTES_PER_WRITE_TASK))))
+
+
 def new_run_id() -> str:
     """Sortable by start time, unique across concurrent runs."""
     return dt.datetime.now(dt.UTC).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
@@ -116,15 +136,25 @@ class SnapshotStore:
         frames: Mapping[str, DataFrame],
         partition_by: Mapping[str, list[str]] | None = None,
         max_records_per_file: int = 5_000_000,
+        parallel: int = 4,
     ) -> str:
-        """Write every frame into one new version, then commit it. Returns the version."""
+        """Write every frame into one new version, then commit it. Returns the version.
+
+        Tables are written by concurrent Spark jobs (up to ``parallel``), so small tables share
+        the cluster; the commit marker is created only after every write succeeded.
+        """
         version = new_run_id()
         partition_by = partition_by or {}
-        for name, df in frames.items():
-            writer = df.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
+
+        def write(name: str) -> None:
+            writer = frames[name].write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
             if partition_by.get(name):
                 writer = writer.partitionBy(*partition_by[name])
             writer.parquet(self.table_path(version, name))
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(frames)))) as pool:
+            for done in [pool.submit(write, name) for name in frames]:
+                done.result()
         if not write_marker(self.spark, f"{self.root}/{COMMITS}/{version}", ",".join(frames)):
             raise RuntimeError(f"version {version} was committed twice")
         return version

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from shopflow.schema import TABLES
-from shopflow.sources.storage import exists, list_names, read_marker, write_marker
+from shopflow.sources.storage import exists, list_names, read_marker, write_marker, write_tasks
 from shopflow.sources.tables import table_path
 
 
@@ -71,7 +71,7 @@ class BatchLog:
             folders = list(partition_by.get(name) or [])
             if folders:
                 # Contiguous folder values per task: one file per folder, hot folders split.
-                df = df.repartitionByRange(*folders, *[c for c in df.columns if c not in folders][:1])
+                df = df.repartitionByRange(write_tasks(df), *folders, *[c for c in df.columns if c not in folders][:1])
             writer = df.write.mode("errorifexists")
             if folders:
                 writer = writer.partitionBy(*folders)
