@@ -1,0 +1,25 @@
+"""Restricting a large table to a set of keys, pushed to the scan when the set is small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest key set pushed to the Parquet scan as an IN list; larger sets use a semi join.
+MAX_PUSHED_KEYS = 10_000
+
+
+def keep_keys(df: DataFrame, column: str, keys: DataFrame, max_pushed: int = MAX_PUSHED_KEYS) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is among the first column of ``keys``.
+
+    At most ``max_pushed + 1`` keys are fetched to learn whether the set is small. A small set
+    becomes an IN filter that the Parquet reader uses to skip row groups by min/max statistics
+    (tables clustered by the key skip almost everything); a larger set is a semi join, which
+    adaptive execution broadcasts when it is small enough.
+    """
+    first = keys.columns[0]
+    distinct = keys.where(F.col(first).isNotNull()).select(F.col(first).alias("_key")).distinct()
+    sample = distinct.limit(max_pushed + 1).collect()
+    if len(sample) <= max_pushed:
+        return df.where(F.col(column).isin([r[0] for r in sample]))
+    return df.join(distinct, df[column] == distinct["_key"], "left_semi")

@@ -198,3 +198,9 @@ UNION ALL SELECT 'product_views', COUNT(*), COUNT(*) * 5 - COUNT(view_id) - COUN
 UNION ALL SELECT 'search_logs', COUNT(*), COUNT(*) * 5 - COUNT(search_id) - COUNT(user_id) - COUNT(query_text)
   - COUNT(result_count) - COUNT(searched_at) FROM search_logs
 """
+
+CREATE_TABLES_SQL = """
+SELECT table_name, row_count FROM (
+""" + SCAN_TABLES_SQL + """
+)
+"""

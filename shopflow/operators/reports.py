@@ -22,6 +22,7 @@ from shopflow.functions.columns import (
     text_key,
     zero_if_null,
 )
+from shopflow.functions.keys import keep_keys
 from shopflow.schema import RATING_RANGE
 
 REVENUE = "decimal(22,2)"
@@ -113,10 +114,15 @@ def order_history(shop_orders: DataFrame, order_lines: DataFrame, products: Data
 
 
 def user_order_history(shop_orders: DataFrame, order_lines: DataFrame, products: DataFrame, user_id: int) -> DataFrame:
-    """One user's order lines in any status, newest order first, then by line id."""
+    """One user's order lines in any status, newest order first, then by line id.
+
+    The user's order ids are pushed to the line scan when there are few of them, so the
+    lines table is not read in full for one user.
+    """
     mine = shop_orders.where(F.col("user_id") == F.lit(user_id))
+    lines = keep_keys(order_lines, "order_id", mine.select("order_id"))
     return (
-        order_history(mine, order_lines, products)
+        order_history(mine, lines, products)
         .select(*HISTORY_COLUMNS)
         .orderBy(F.desc("order_date"), F.asc("order_item_id"))
     )

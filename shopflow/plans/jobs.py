@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators import approx, checkout, integrity, inventory, reports
 from shopflow.plans import publish
-from shopflow.sources import ingest, layout
+from shopflow.sources import catalog, ingest, layout
 from shopflow.sources.storage import job_dir
 from shopflow.sources.tables import Tables, scan_tables as _scan_tables
 from shopflow.streaming import jobs as streams
@@ -206,6 +206,11 @@ def order_history_export(spark: SparkSession, root: str) -> DataFrame:
     return publish.order_history_export(spark, _t(spark, root), publish.output_root(spark, "order_history_export", root))
 
 
+def create_tables(spark: SparkSession, root: str, database: str = "shop") -> DataFrame:
+    """Define the tables in the session catalog for SQL users; row counts through the catalog."""
+    return catalog.catalog_counts(spark, database, root)
+
+
 def clustered_write(spark: SparkSession, root: str) -> DataFrame:
     return layout.clustered_counts(spark, _t(spark, root), job_dir(spark, "clustered_write"))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,17 +52,22 @@ def split_rows(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
 def load_raw_tables(spark: SparkSession, raw: Mapping[str, DataFrame], out_root: str) -> DataFrame:
     """Ingest every raw table into one committed snapshot; per-table read/loaded/quarantined counts.
 
-    The rule column is computed once per table (a checkpoint cuts the lineage so the accepted
-    and quarantined writes do not re-evaluate it) and the counts are read back from what was
-    written.
+    The rule column is computed once per table and kept on executor disk for the accepted and
+    quarantined writes (a lost block is recomputed from the raw file), and the counts are read
+    back from what was written.
     """
-    frames = {}
+    frames, kept = {}, []
     for name in TABLE_NAMES:
-        ruled = with_row_rules(raw[name], name).checkpoint()
+        ruled = with_row_rules(raw[name], name).persist(StorageLevel.DISK_ONLY)
+        kept.append(ruled)
         frames[name] = canonical(ruled.where(F.size(RULES_COLUMN) == 0).drop(RULES_COLUMN), name).distinct()
         frames[f"quarantine/{name}"] = ruled.where(F.size(RULES_COLUMN) > 0)
     store = SnapshotStore(spark, out_root)
-    version = store.publish(frames)
+    try:
+        version = store.publish(frames)
+    finally:
+        for df in kept:
+            df.unpersist()
     rows = []
     for name in TABLE_NAMES:
         loaded = store.read(name, schema=TABLES[name], version=version).count()

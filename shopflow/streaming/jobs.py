@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from shopflow.functions.columns import text_key
+from shopflow.functions.keys import keep_keys
 from shopflow.operators.inventory import inventory_decrement
 from shopflow.schema import TABLES
 from shopflow.streaming.batches import BatchLog, run_available
@@ -170,15 +171,21 @@ class OrderLineIngest:
     """Order lines accepted when their order and product are known; the rest quarantined."""
 
     def __init__(self, spark: SparkSession, shop_orders: DataFrame, products: DataFrame, state_root: str):
-        self.orders = shop_orders.select("order_id").distinct().withColumn("_order_known", F.lit(True))
-        self.products = products.select("product_id").distinct().withColumn("_product_known", F.lit(True))
+        self.orders = shop_orders.select("order_id")
+        self.products = products.select("product_id")
         self.log = BatchLog(spark, f"{state_root}/state")
         self.checkpoint = f"{state_root}/checkpoint"
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.committed(batch_id) is not None:
             return
-        checked = batch.join(self.orders, "order_id", "left").join(self.products, "product_id", "left")
+        batch = batch.persist()
+        # Only the parents this batch names are looked up (pushed to the scan when few).
+        orders = keep_keys(self.orders, "order_id", batch.select("order_id")).distinct()
+        products = keep_keys(self.products, "product_id", batch.select("product_id")).distinct()
+        checked = batch.join(orders.withColumn("_order_known", F.lit(True)), "order_id", "left").join(
+            products.withColumn("_product_known", F.lit(True)), "product_id", "left"
+        )
         reason = F.when(F.col("_order_known").isNull(), F.lit("unknown_order")).when(
             F.col("_product_known").isNull(), F.lit("unknown_product")
         )
@@ -194,6 +201,7 @@ class OrderLineIngest:
             )
         finally:
             checked.unpersist()
+            batch.unpersist()
 
     def run(self, lines: DataFrame) -> None:
         run_available(lines, self.checkpoint, self.handle)
