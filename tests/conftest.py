@@ -6,11 +6,9 @@ The tables come from the folder named by ``TEST_DATA_DIR``, which holds ``sf0.00
 
 from __future__ import annotations
 
-import glob
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from shopflow.session import build_session
@@ -45,20 +43,3 @@ def sf0001() -> str:
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with every table of a folder registered as a view under its name."""
-    con = duckdb.connect()
-    for path in glob.glob(os.path.join(folder, "*.parquet")):
-        name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def rows_of(df) -> list[tuple]:
-    return [tuple(r) for r in df.collect()]
-
-
-def same_rows(a: list[tuple], b: list[tuple]) -> bool:
-    return sorted(map(repr, a)) == sorted(map(repr, b))

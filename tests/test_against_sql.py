@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import duck, rows_of, same_rows
+from sqlcheck import duck, rows_of, same_rows
 from shopflow.operators import flows_sql, integrity_sql, reports_sql
 from shopflow.plans import jobs
 
