@@ -204,3 +204,55 @@ SELECT table_name, row_count FROM (
 """ + SCAN_TABLES_SQL + """
 )
 """
+
+# Every check over one snapshot, one row per (table, rule, row key).
+INTEGRITY_AUDIT_SQL = (
+    "SELECT DISTINCT * FROM ("
+    + " UNION ALL ".join(
+        f"SELECT * FROM ({q})"
+        for q in (
+            CHECK_NOT_NULL_SQL,
+            CHECK_PRIMARY_KEYS_SQL,
+            CHECK_UNIQUE_SQL,
+            CHECK_FOREIGN_KEYS_SQL,
+            CHECK_ENUMS_SQL,
+            CHECK_RATING_RANGE_SQL,
+            CHECK_TYPES_SQL,
+            CHECK_JSON_SQL,
+        )
+    )
+    + ")"
+)
+
+# Rows rejected on load: those reported by a rule decided by the row alone.
+_ROW_RULES = " UNION ALL ".join(
+    f"SELECT table_name, row_key FROM ({q})"
+    for q in (CHECK_NOT_NULL_SQL, CHECK_ENUMS_SQL, CHECK_RATING_RANGE_SQL, CHECK_TYPES_SQL, CHECK_JSON_SQL)
+)
+
+_TABLE_KEYS = (
+    ("product_categories", "category_id"),
+    ("products", "product_id"),
+    ("stock_levels", "product_id"),
+    ("accounts", "user_id"),
+    ("carts", "cart_id"),
+    ("cart_lines", "cart_item_id"),
+    ("shop_orders", "order_id"),
+    ("order_lines", "order_item_id"),
+    ("payments", "payment_id"),
+    ("product_reviews", "review_id"),
+    ("product_views", "view_id"),
+    ("search_logs", "search_id"),
+)
+
+LOAD_RAW_TABLES_SQL = (
+    f"WITH rejected AS ({_ROW_RULES})\n"
+    + "\nUNION ALL\n".join(
+        f"""SELECT '{t}' AS table_name, CAST((SELECT COUNT(*) FROM {t}) AS BIGINT) AS rows_read,
+  CAST((SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t}
+    WHERE {k} NOT IN (SELECT row_key FROM rejected WHERE table_name = '{t}'))) AS BIGINT) AS rows_loaded,
+  CAST((SELECT COUNT(*) FROM {t}
+    WHERE {k} IN (SELECT row_key FROM rejected WHERE table_name = '{t}')) AS BIGINT) AS rows_quarantined"""
+        for t, k in _TABLE_KEYS
+    )
+)

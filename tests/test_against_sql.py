@@ -45,6 +45,9 @@ CASES = {
     "check_json": (jobs.check_json, integrity_sql.CHECK_JSON_SQL),
     "normalize_enums": (jobs.normalize_enums, integrity_sql.NORMALIZE_ENUMS_SQL),
     "scan_tables": (jobs.scan_tables, integrity_sql.SCAN_TABLES_SQL),
+    "integrity_audit": (jobs.integrity_audit, integrity_sql.INTEGRITY_AUDIT_SQL),
+    "load_raw_tables": (jobs.load_raw_tables, integrity_sql.LOAD_RAW_TABLES_SQL),
+    "create_tables": (jobs.create_tables, integrity_sql.CREATE_TABLES_SQL),
 }
 
 
@@ -57,7 +60,9 @@ def test_matches_reference_sql(spark, sf001, name):
     assert same_rows(rows_of(df), [tuple(r) for r in result.fetchall()])
 
 
-@pytest.mark.parametrize("name", ["best_sellers", "top_search_queries", "check_unique", "check_json", "inventory_decrement"])
+@pytest.mark.parametrize(
+    "name", ["best_sellers", "top_search_queries", "check_unique", "check_json", "inventory_decrement", "integrity_audit"]
+)
 def test_matches_reference_sql_on_dirty_tables(spark, name):
     odd = os.path.join(os.environ.get("TEST_DATA_DIR", ""), "odd")
     if not os.path.isdir(odd):
