@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from shopflow.functions.columns import is_one_of_ignoring_case, text_key
+from shopflow.functions.columns import canonical_enum, is_one_of_ignoring_case, text_key
 from shopflow.schema import (
     BYTE_LIMITS,
     CHAR_LIMITS,
@@ -273,8 +273,6 @@ def rule_counts(violations: DataFrame) -> DataFrame:
 
 def normalize_enums(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each distinct raw enum spelling with its declared spelling (or NULL) and row count."""
-    from shopflow.functions.columns import canonical_enum
-
     parts = []
     for (table, column), _values in ENUMS.items():
         df = tables[table]

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.columns import (
+    canonical_enum,
     days_before,
     fulfilled,
     months_before_midnight,
@@ -468,3 +469,84 @@ def order_total_reconciliation(shop_orders: DataFrame, order_lines: DataFrame) -
             (F.col("total_amount") - F.col("lines_total")).cast("decimal(23,2)").alias("difference"),
         )
     )
+
+
+def category_monthly_revenue(
+    order_lines: DataFrame,
+    products: DataFrame,
+    product_categories: DataFrame,
+    shop_orders: DataFrame,
+    as_of: str | dt.datetime,
+    months: int = 6,
+) -> DataFrame:
+    """Fulfilled line revenue and distinct orders per category and calendar month of the order.
+
+    The month cut-off is the one of ``monthly_revenue``. Lines are grouped by (category,
+    month, order) first, which the order-keyed semi join already partitions, and then by
+    (category, month).
+    """
+    since = months_before_midnight(as_of, months)
+    recent = shop_orders.where((F.col("order_date") >= since) & fulfilled("status")).select(
+        "order_id", F.date_format("order_date", "yyyy-MM").alias("year_month")
+    )
+    known = _product_categories(products).join(product_categories.select("category_id"), "category_id", "left_semi")
+    per_order = (
+        order_lines.select("order_id", "product_id", "total_price")
+        .join(recent, "order_id")
+        .join(known, "product_id")
+        .groupBy("category_id", "year_month", "order_id")
+        .agg(F.sum("total_price").alias("revenue"))
+    )
+    per_month = per_order.groupBy("category_id", "year_month").agg(
+        F.sum("revenue").cast(REVENUE).alias("revenue"), F.count(F.lit(1)).alias("orders_count")
+    )
+    return (
+        per_month.join(product_categories.select("category_id", "category_name"), "category_id")
+        .select("category_id", "category_name", "year_month", "revenue", "orders_count")
+        .orderBy("year_month", F.desc("revenue"), "category_id")
+    )
+
+
+def abandoned_carts(carts: DataFrame, cart_lines: DataFrame, as_of: str | dt.datetime, days: int = 7) -> DataFrame:
+    """Carts with lines whose newest line was added before ``as_of - days``, most valuable first.
+
+    Value is at the prices stored in the lines; lines without quantity or price add nothing.
+    """
+    per_cart = cart_lines.groupBy("cart_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(12,2)").alias("cart_value"),
+        F.max("added_at").alias("last_added"),
+    )
+    return (
+        carts.select("cart_id", "user_id")
+        .join(per_cart, "cart_id")
+        .where(F.col("last_added") < days_before(as_of, days))
+        .select("cart_id", "user_id", "lines", "cart_value", "last_added")
+        .orderBy(F.desc_nulls_last("cart_value"), "cart_id")
+    )
+
+
+def payment_method_summary(payments: DataFrame) -> DataFrame:
+    """Per payment method (declared spelling; NULL for unknown or missing): attempts by outcome
+    and the amount that succeeded."""
+    method = canonical_enum(F.col("payment_method"), "payments", "payment_method")
+    status = canonical_enum(F.col("payment_status"), "payments", "payment_status")
+    return (
+        payments.groupBy(method.alias("payment_method"))
+        .agg(
+            F.count(F.lit(1)).alias("attempts"),
+            F.sum((status == "SUCCESS").cast("long")).alias("succeeded"),
+            F.sum((status == "FAILED").cast("long")).alias("failed"),
+            F.sum((status == "REFUNDED").cast("long")).alias("refunded"),
+            F.sum(F.when(status == "SUCCESS", F.col("amount"))).alias("paid_amount"),
+        )
+        .select(
+            "payment_method",
+            "attempts",
+            zero_if_null(F.col("succeeded"), "long").alias("succeeded"),
+            zero_if_null(F.col("failed"), "long").alias("failed"),
+            zero_if_null(F.col("refunded"), "long").alias("refunded"),
+            zero_if_null(F.col("paid_amount"), REVENUE).alias("paid_amount"),
+        )
+        .orderBy(F.desc("attempts"), F.asc_nulls_last("payment_method"))
+    )

@@ -214,3 +214,44 @@ SELECT o.order_id, o.total_amount, CAST(l.t AS DECIMAL(22,2)) AS lines_total,
 FROM shop_orders o JOIN l ON l.order_id = o.order_id
 WHERE o.total_amount IS NULL OR o.total_amount <> l.t
 """
+
+CATEGORY_MONTHLY_REVENUE_SQL = f"""
+WITH l AS (
+  SELECT p.category_id, strftime(o.order_date, '%Y-%m') AS year_month, l.order_id, l.total_price
+  FROM order_lines l
+  JOIN shop_orders o ON o.order_id = l.order_id
+  JOIN products p ON p.product_id = l.product_id
+  WHERE o.order_date >= TIMESTAMP '2024-07-01 00:00:00' AND upper(o.status) IN {FULFILLED})
+SELECT c.category_id, c.category_name, l.year_month,
+       CAST(SUM(l.total_price) AS DECIMAL(22,2)) AS revenue,
+       CAST(COUNT(DISTINCT l.order_id) AS BIGINT) AS orders_count
+FROM l JOIN product_categories c ON c.category_id = l.category_id
+GROUP BY c.category_id, c.category_name, l.year_month
+ORDER BY l.year_month, revenue DESC, c.category_id
+"""
+
+ABANDONED_CARTS_SQL = """
+WITH l AS (
+  SELECT cart_id, COUNT(*) AS lines, CAST(SUM(quantity * unit_price) AS DECIMAL(12,2)) AS cart_value,
+         MAX(added_at) AS last_added
+  FROM cart_lines GROUP BY cart_id)
+SELECT c.cart_id, c.user_id, CAST(l.lines AS BIGINT) AS lines, l.cart_value, l.last_added
+FROM carts c JOIN l ON l.cart_id = c.cart_id
+WHERE l.last_added < TIMESTAMP '2024-12-25 00:00:00'
+ORDER BY l.cart_value DESC NULLS LAST, c.cart_id
+"""
+
+PAYMENT_METHOD_SUMMARY_SQL = """
+WITH p AS (
+  SELECT CASE upper(payment_method) WHEN 'UPI' THEN 'UPI' WHEN 'CARD' THEN 'Card'
+           WHEN 'NETBANKING' THEN 'NetBanking' WHEN 'COD' THEN 'COD' END AS payment_method,
+         upper(payment_status) AS s, amount
+  FROM payments)
+SELECT payment_method, CAST(COUNT(*) AS BIGINT) AS attempts,
+       CAST(COUNT(*) FILTER (WHERE s = 'SUCCESS') AS BIGINT) AS succeeded,
+       CAST(COUNT(*) FILTER (WHERE s = 'FAILED') AS BIGINT) AS failed,
+       CAST(COUNT(*) FILTER (WHERE s = 'REFUNDED') AS BIGINT) AS refunded,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE s = 'SUCCESS'), 0) AS DECIMAL(22,2)) AS paid_amount
+FROM p GROUP BY payment_method
+ORDER BY attempts DESC, payment_method NULLS LAST
+"""

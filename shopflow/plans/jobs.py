@@ -104,6 +104,22 @@ def product_scorecard(spark: SparkSession, root: str, as_of=REPORT_AS_OF, days:
     )
 
 
+def category_monthly_revenue(spark: SparkSession, root: str, as_of=REPORT_AS_OF, months: int = 6) -> DataFrame:
+    t = _t(spark, root)
+    return reports.category_monthly_revenue(
+        t["order_lines"], t["products"], t["product_categories"], t["shop_orders"], as_of, months
+    )
+
+
+def abandoned_carts(spark: SparkSession, root: str, as_of=REPORT_AS_OF, days: int = 7) -> DataFrame:
+    t = _t(spark, root)
+    return reports.abandoned_carts(t["carts"], t["cart_lines"], as_of, days)
+
+
+def payment_method_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.payment_method_summary(_t(spark, root)["payments"])
+
+
 def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return reports.customer_order_summary(t["accounts"], t["shop_orders"])

@@ -24,6 +24,9 @@ CASES = {
     "gross_revenue_by_category": (jobs.gross_revenue_by_category, reports_sql.GROSS_REVENUE_BY_CATEGORY_SQL),
     "low_stock_report": (jobs.low_stock_report, reports_sql.LOW_STOCK_REPORT_SQL),
     "order_payment_summary": (jobs.order_payment_summary, reports_sql.ORDER_PAYMENT_SUMMARY_SQL),
+    "category_monthly_revenue": (jobs.category_monthly_revenue, reports_sql.CATEGORY_MONTHLY_REVENUE_SQL),
+    "abandoned_carts": (jobs.abandoned_carts, reports_sql.ABANDONED_CARTS_SQL),
+    "payment_method_summary": (jobs.payment_method_summary, reports_sql.PAYMENT_METHOD_SUMMARY_SQL),
     "restock_candidates": (jobs.restock_candidates, reports_sql.RESTOCK_CANDIDATES_SQL),
     "product_scorecard": (jobs.product_scorecard, reports_sql.PRODUCT_SCORECARD_SQL),
     "customer_order_summary": (jobs.customer_order_summary, reports_sql.CUSTOMER_ORDER_SUMMARY_SQL),
