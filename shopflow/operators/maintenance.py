@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.buckets import BUCKET_COLUMNS, add_range_buckets
 from shopflow.functions.columns import timestamp
-from shopflow.schema import AS_OF, DEFAULTS, TABLES
+from shopflow.operators import integrity
+from shopflow.schema import AS_OF, DEFAULTS, GENERATED_KEYS, RELATIONSHIPS, TABLES, UNIQUE_KEYS, primary_key
 
 # Rows per id bucket when ranking; one bucket is ranked by one task.
 ROWS_PER_BUCKET = 2_000_000
@@ -144,9 +145,6 @@ def insert_violations(
 ) -> DataFrame:
     """Rules broken by rows about to be inserted: single-row rules, repeated or clashing keys,
     unique-key clashes (with existing rows or each other) and references to missing parents."""
-    from shopflow.operators import integrity
-    from shopflow.schema import RELATIONSHIPS, UNIQUE_KEYS, primary_key
-
     key = primary_key(table)
     parts = []
     rules = integrity.row_rules(table)
@@ -199,8 +197,6 @@ def prepare_rows(
 ) -> DataFrame:
     """Rows for a subset of columns made whole: defaults filled and, when the table generates
     its key and the rows lack it, new ids above the existing maximum in ``order_by`` order."""
-    from shopflow.schema import GENERATED_KEYS, primary_key
-
     key = primary_key(table)
     if table in GENERATED_KEYS and key not in rows.columns:
         order_by = order_by or rows.columns[0]

@@ -73,3 +73,11 @@ def test_insert_select_opens_stock_rows(spark):
     missing = t["products"].select("product_id").join(t["stock_levels"], "product_id", "left_anti")
     got = m.insert_select(missing, "stock_levels", t["stock_levels"], NEW)
     assert sorted(tuple(r) for r in got.collect()) == [(1, 3, 0, AS_OF), (2, 0, 0, NEW), (3, 0, 0, NEW), (4, 0, 0, NEW)]
+
+
+def test_rank_handles_keys_with_huge_gaps(spark, monkeypatch):
+    monkeypatch.setattr(m, "ROWS_PER_BUCKET", 4)
+    keys = list(range(1, 41)) + [10**15, 10**15 + 7, 2 * 10**15]
+    rows = spark.createDataFrame([(k,) for k in reversed(keys)], "k long").repartition(5)
+    got = sorted((r["k"], r["rank"]) for r in m.rank_rows(rows, "k").collect())
+    assert got == [(k, i + 1) for i, k in enumerate(sorted(keys))]

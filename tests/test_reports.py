@@ -166,3 +166,19 @@ def test_fulfilled_status_ignores_case_only(spark):
     got = names(reports.best_sellers(t["order_lines"], t["shop_orders"], t["products"]), "product_id", "qty_sold")
     assert got == [(1, 1)]
     assert t["shop_orders"].where(F.col("status").isNull()).count() == 1
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf0001):
+    from shopflow.sources.tables import Tables
+
+    base = Tables(spark, sf0001)
+    spread = base.replace(**{n: base[n].repartition(7) for n in ("order_lines", "shop_orders", "product_views")})
+
+    def run(t):
+        return [
+            sorted(tuple(r) for r in reports.best_sellers(t["order_lines"], t["shop_orders"], t["products"]).collect()),
+            sorted(tuple(r) for r in reports.views_vs_sales(t["products"], t["product_views"], t["order_lines"], t["shop_orders"], dt.datetime(2025, 1, 1)).collect()),
+            sorted(tuple(r) for r in reports.category_revenue_fulfilled(t["order_lines"], t["products"], t["product_categories"], t["shop_orders"]).collect()),
+        ]
+
+    assert run(base) == run(spread)
