@@ -7,7 +7,6 @@ with partial aggregation, and only the (usually few) offending keys are joined b
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Mapping
 
 import pandas as pd
@@ -89,26 +88,35 @@ def length_rules(table: str) -> list[tuple[str, F.Column]]:
     return rules
 
 
-def _strict_json(values: pd.Series) -> pd.Series:
-    def ok(text: str | None) -> bool | None:
-        if text is None:
-            return None
-        try:
-            json.loads(text, parse_constant=_reject_constant)
-        except (ValueError, RecursionError):
-            return False
-        return True
+def _json_validator():
+    """A self-contained validator, so executors need nothing of this package to run it.
 
-    return values.map(ok).astype("object")
+    Python's parser is strict where RFC 8259 is (one value, no trailing text, no NaN, no
+    leading zeros, no raw control characters) and, unlike Spark's variant parser, accepts
+    repeated names.
+    """
+
+    def valid(values: pd.Series) -> pd.Series:
+        import json
+
+        def reject(name: str):
+            raise ValueError(f"{name} is not JSON")
+
+        def ok(text: str | None) -> bool | None:
+            if text is None:
+                return None
+            try:
+                json.loads(text, parse_constant=reject)
+            except (ValueError, RecursionError):
+                return False
+            return True
 
+        return values.map(ok).astype("object")
 
-def _reject_constant(name: str):
-    raise ValueError(f"{name} is not JSON")
+    return valid
 
 
-# Python's parser is strict where RFC 8259 is (one value, no trailing text, no NaN, no leading
-# zeros, no raw control characters) and, unlike Spark's variant parser, accepts repeated names.
-is_valid_json = F.pandas_udf(_strict_json, BooleanType())
+is_valid_json = F.pandas_udf(_json_validator(), BooleanType())
 
 
 def json_rules(table: str) -> list[tuple[str, F.Column]]:

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from shopflow.functions.columns import text_key
-from shopflow.functions.keys import keep_keys
 from shopflow.operators.inventory import inventory_decrement
 from shopflow.schema import TABLES
 from shopflow.streaming.batches import BatchLog, run_available
@@ -180,9 +179,10 @@ class OrderLineIngest:
         if self.log.committed(batch_id) is not None:
             return
         batch = batch.persist()
-        # Only the parents this batch names are looked up (pushed to the scan when few).
-        orders = keep_keys(self.orders, "order_id", batch.select("order_id")).distinct()
-        products = keep_keys(self.products, "product_id", batch.select("product_id")).distinct()
+        # Only the parents this batch names are kept: the batch's key set is the small side
+        # of a semi join, so the parent tables are scanned once and never shuffled.
+        orders = self.orders.join(batch.select("order_id").distinct(), "order_id", "left_semi")
+        products = self.products.join(batch.select("product_id").distinct(), "product_id", "left_semi")
         checked = batch.join(orders.withColumn("_order_known", F.lit(True)), "order_id", "left").join(
             products.withColumn("_product_known", F.lit(True)), "product_id", "left"
         )
