@@ -20,6 +20,8 @@ def test_clean_seed_is_valid(spark):
 
 
 def test_planted_faults(spark):
+    # Made-up faulty rows for the test: a case-only duplicate email, an over-long phone, a
+    # missing name, ratings 0 and 6, an unknown status, an unknown user and broken JSON.
     base = seed(spark)
     accounts = [
         (U1, "User One", "u1@example.com", "0000000001", "h" * 60, T),

@@ -63,6 +63,7 @@ def test_insert_rows_defaults_ids_and_rejection(spark):
         m.insert_rows(spark.createDataFrame([(13,), (U1,)], "user_id long"), "carts", t["carts"], NEW)
     with pytest.raises(m.RejectedBatch):
         m.insert_rows(spark.createDataFrame([(77,)], "user_id long"), "carts", t["carts"], NEW, parents={"accounts": t["accounts"]})
+    # A made-up review with a rating outside 1 to 5.
     bad_review = spark.createDataFrame([(1, U1, 9)], "product_id long, user_id long, rating byte")
     with pytest.raises(m.RejectedBatch):
         m.insert_rows(bad_review, "product_reviews", t["product_reviews"], NEW)
