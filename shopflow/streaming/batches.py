@@ -70,12 +70,13 @@ class BatchLog:
         for name, df in frames.items():
             folders = list(partition_by.get(name) or [])
             if folders:
-                # Contiguous folder values per task: one file per folder, hot folders split.
+                # Folder values first, then batch and attempt, so a reader can list just the
+                # folders it needs; contiguous values per task give one file per folder.
                 df = df.repartitionByRange(write_tasks(df), *folders, *[c for c in df.columns if c not in folders][:1])
-            writer = df.write.mode("errorifexists")
-            if folders:
-                writer = writer.partitionBy(*folders)
-            writer.parquet(self.path(name, batch_id, attempt))
+                tagged = df.withColumn("batch_id", F.lit(batch_id)).withColumn("attempt", F.lit(attempt))
+                tagged.write.mode("append").partitionBy(*folders, "batch_id", "attempt").parquet(f"{self.root}/{name}")
+            else:
+                df.write.mode("errorifexists").parquet(self.path(name, batch_id, attempt))
         return write_marker(self.spark, self._commit_path(batch_id), attempt)
 
     def read_batch(self, name: str, batch_id: int, schema: StructType | str | None = None) -> DataFrame:
@@ -95,17 +96,37 @@ class BatchLog:
             F.trim("value").alias("attempt"),
         )
 
-    def read(self, name: str, schema: StructType, extra: Sequence[tuple[str, object]] = ()) -> DataFrame:
-        """All committed rows of one output; folder columns come back typed."""
+    def _full_schema(self, schema: StructType, extra: Sequence[tuple[str, object]]) -> StructType:
         full = StructType(list(schema.fields))
         for col_name, dtype in extra:
             full = full.add(col_name, dtype)
-        full = full.add("batch_id", LongType()).add("attempt", StringType())
-        if not exists(self.spark, f"{self.root}/{name}"):
+        return full.add("batch_id", LongType()).add("attempt", StringType())
+
+    def _committed_rows(self, full: StructType, paths: list[str], base: str) -> DataFrame:
+        if not paths:
             return self.spark.createDataFrame([], full).drop("attempt")
-        rows = self.spark.read.schema(full).option("basePath", f"{self.root}/{name}").parquet(f"{self.root}/{name}")
+        rows = self.spark.read.schema(full).option("basePath", base).parquet(*paths)
+        # One row per committed batch: the broadcast side is bounded by the number of batches.
         return rows.join(F.broadcast(self.commits()), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
+    def read(self, name: str, schema: StructType, extra: Sequence[tuple[str, object]] = ()) -> DataFrame:
+        """All committed rows of one output; folder columns come back typed."""
+        base = f"{self.root}/{name}"
+        return self._committed_rows(self._full_schema(schema, extra), [base] if exists(self.spark, base) else [], base)
+
+    def read_folders(
+        self,
+        name: str,
+        schema: StructType,
+        column: str,
+        values: Sequence[object],
+        extra: Sequence[tuple[str, object]] = (),
+    ) -> DataFrame:
+        """Committed rows of a folder-partitioned output, listing only the folders asked for."""
+        base = f"{self.root}/{name}"
+        paths = [p for p in (f"{base}/{column}={v}" for v in values) if exists(self.spark, p)]
+        return self._committed_rows(self._full_schema(schema, extra), paths, base)
+
 
 def run_available(
     stream: DataFrame,

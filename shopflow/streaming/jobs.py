@@ -70,8 +70,8 @@ def _new_views(log: BatchLog, name: str, batch: DataFrame, batch_id: int) -> Dat
     if not days:
         return fresh
     seen = (
-        log.read(name, VIEW_KEY_SCHEMA, extra=[("view_date", DateType())])
-        .where(F.col("view_date").isin(days) & (F.col("batch_id") < batch_id))
+        log.read_folders(name, VIEW_KEY_SCHEMA, "view_date", days, extra=[("view_date", DateType())])
+        .where(F.col("batch_id") < batch_id)
         .select("view_id", "view_date")
     )
     return fresh.join(seen, ["view_id", "view_date"], "left_anti")
