@@ -43,12 +43,16 @@ def canonical_enum(c: str | Column, table: str, column: str) -> Column:
 
 
 def timestamp(value: str | dt.datetime | dt.date) -> Column:
-    """A timestamp_ntz literal, immune to the session time zone."""
+    """A timestamp_ntz literal, immune to the session and Python time zones.
+
+    The value travels as text and is cast to ``timestamp_ntz``, which involves no zone; a
+    Python datetime literal would be converted through the session time zone.
+    """
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
     elif isinstance(value, dt.date) and not isinstance(value, dt.datetime):
         value = dt.datetime.combine(value, dt.time())
-    return F.lit(value.replace(tzinfo=None)).cast("timestamp_ntz")
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def days_before(as_of: str | dt.datetime, days: int) -> Column:

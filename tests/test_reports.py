@@ -182,3 +182,16 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
         ]
 
     assert run(base) == run(spread)
+
+
+def test_cut_offs_ignore_the_session_time_zone(spark):
+    cut = AS_OF - dt.timedelta(days=30)
+    t = seed(spark, product_views=[(1, 1, None, "a", cut), (2, 2, None, "b", cut - dt.timedelta(seconds=1))])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/Los_Angeles", "Asia/Kolkata", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = names(reports.most_viewed_products(t["product_views"], t["products"], AS_OF), "product_id")
+            assert got == [(1,)], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
