@@ -97,23 +97,6 @@ def write_marker(spark: SparkSession, path: str, content: str = "") -> bool:
     return True
 
 
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    jvm, fs, hpath = _hadoop(spark, path)
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     _, fs, hpath = _hadoop(spark, path)
     if not fs.exists(hpath):
@@ -121,6 +104,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+def glob_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the files matching a glob pattern, sorted."""
+    _, fs, hpath = _hadoop(spark, pattern)
+    found = fs.globStatus(hpath)
+    return sorted(str(s.getPath().getName()) for s in found) if found else []
+
+
 class SnapshotStore:
     """Versioned multi-table snapshots: ``<root>/v=<version>/<table>`` plus commit markers."""
 

@@ -2,9 +2,11 @@
 
 Structured Streaming may run a micro-batch again after a failure, with the same batch id and
 the same input. ``BatchLog`` makes each batch's outputs idempotent without deleting anything:
-batch ``n`` writes under ``<name>/batch_id=n/attempt=<uuid>`` and then commits by creating
-``_commits/n`` holding the attempt id. A batch already committed is skipped; readers only see
-committed attempts, so a half-written attempt is invisible.
+batch ``n`` writes its outputs tagged with a fresh attempt id and then commits by creating the
+empty marker ``_commits/<n>.<attempt>``. A batch already committed is skipped; readers only see
+committed attempts, so a half-written attempt is invisible. The committed (batch, attempt)
+pairs come from one listing of ``_commits``, however long the stream has run. A stream's
+checkpoint admits one running query at a time, so a batch is never committed twice.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from shopflow.schema import TABLES
-from shopflow.sources.storage import exists, list_names, read_marker, write_marker, write_tasks
+from shopflow.sources.storage import exists, glob_names, list_names, write_marker, write_tasks
 from shopflow.sources.tables import table_path
 
 
@@ -44,14 +46,24 @@ class BatchLog:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _commit_path(self, batch_id: int) -> str:
-        return f"{self.root}/_commits/{batch_id:012d}"
+    def _commit_path(self, batch_id: int, attempt: str) -> str:
+        return f"{self.root}/_commits/{batch_id:012d}.{attempt}"
+
+    def committed_pairs(self) -> dict[int, str]:
+        """Committed batch id to attempt id, from a single listing."""
+        pairs: dict[int, str] = {}
+        for name in list_names(self.spark, f"{self.root}/_commits"):
+            batch, _, attempt = name.partition(".")
+            if batch.isdigit() and attempt:
+                pairs.setdefault(int(batch), attempt)
+        return pairs
 
     def committed(self, batch_id: int) -> str | None:
-        return read_marker(self.spark, self._commit_path(batch_id))
+        names = glob_names(self.spark, f"{self.root}/_commits/{batch_id:012d}.*")
+        return names[0].partition(".")[2] if names else None
 
     def committed_ids(self) -> list[int]:
-        return [int(n) for n in list_names(self.spark, f"{self.root}/_commits") if n.isdigit()]
+        return sorted(self.committed_pairs())
 
     def path(self, name: str, batch_id: int, attempt: str) -> str:
         return f"{self.root}/{name}/batch_id={batch_id}/attempt={attempt}"
@@ -77,7 +89,7 @@ class BatchLog:
                 tagged.write.mode("append").partitionBy(*folders, "batch_id", "attempt").parquet(f"{self.root}/{name}")
             else:
                 df.write.mode("errorifexists").parquet(self.path(name, batch_id, attempt))
-        return write_marker(self.spark, self._commit_path(batch_id), attempt)
+        return write_marker(self.spark, self._commit_path(batch_id, attempt))
 
     def read_batch(self, name: str, batch_id: int, schema: StructType | str | None = None) -> DataFrame:
         attempt = self.committed(batch_id)
@@ -87,14 +99,8 @@ class BatchLog:
         return reader.parquet(self.path(name, batch_id, attempt))
 
     def commits(self) -> DataFrame:
-        """Committed (batch_id, attempt) pairs, read as a small text table."""
-        path = f"{self.root}/_commits"
-        if not exists(self.spark, path):
-            return self.spark.createDataFrame([], "batch_id long, attempt string")
-        return self.spark.read.text(path).select(
-            F.regexp_extract(F.input_file_name(), r"(\d+)$", 1).cast("long").alias("batch_id"),
-            F.trim("value").alias("attempt"),
-        )
+        """Committed (batch_id, attempt) pairs as a small table, one row per batch."""
+        return self.spark.createDataFrame(sorted(self.committed_pairs().items()), "batch_id long, attempt string")
 
     def _full_schema(self, schema: StructType, extra: Sequence[tuple[str, object]]) -> StructType:
         full = StructType(list(schema.fields))
