@@ -149,6 +149,10 @@ class SnapshotStore:
             raise RuntimeError(f"version {version} was committed twice")
         return version
 
+    def tables(self, version: str) -> list[str]:
+        """Names of the tables written in one version."""
+        return list_names(self.spark, f"{self.root}/v={version}")
+
     def latest(self) -> str | None:
         versions = list_names(self.spark, f"{self.root}/{COMMITS}")
         return versions[-1] if versions else None

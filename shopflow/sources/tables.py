@@ -63,6 +63,16 @@ class Tables(Mapping[str, DataFrame]):
     def only(self, names: Iterable[str]) -> dict[str, DataFrame]:
         return {n: self[n] for n in names}
 
+    def overlay(self, store, version: str | None = None) -> Tables:
+        """This snapshot with every table that a published version holds read from there.
+
+        Change jobs (checkout, deletes, ingest) publish only the tables they changed; reading
+        the rest from the base gives the whole state after the change.
+        """
+        version = version or store.latest()
+        written = set(store.tables(version))
+        return self.replace(**{n: store.read(n, schema=TABLES[n], version=version) for n in TABLES if n in written})
+
 
 def scan_tables(tables: Mapping[str, DataFrame], names: Iterable[str] = TABLE_NAMES) -> DataFrame:
     """Per table: rows as stored and NULL cells over all columns, one aggregate pass each."""

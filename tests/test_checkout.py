@@ -60,3 +60,22 @@ def test_repeated_cart_is_rejected(spark):
     requests = spark.createDataFrame([(101, U1, None), (101, U1, None)], REQ)
     with pytest.raises(co.DuplicateRequestError):
         co.checkout(requests, t["cart_lines"], t["products"], t["shop_orders"], t["order_lines"], t["stock_levels"], AS_OF)
+
+
+def test_published_checkout_feeds_the_next_jobs(spark, scratch):
+    import os
+
+    from shopflow.operators import reports
+    from shopflow.plans.changes import run_checkout
+    from shopflow.sources.storage import SnapshotStore
+
+    t = loaded(spark)
+    requests = spark.createDataFrame([(101, U1, U1), (102, U2, U2)], REQ)
+    root = os.path.join(scratch, "out")
+    outcome, store, version = run_checkout(spark, t, requests, AS_OF, root)
+    after = t.overlay(SnapshotStore(spark, root))
+    assert after["cart_lines"].count() == 0 and after["shop_orders"].count() == 6
+    assert after["accounts"].count() == 3
+    before = [tuple(r) for r in reports.best_sellers(t["order_lines"], t["shop_orders"], t["products"]).collect()]
+    assert [tuple(r) for r in reports.best_sellers(after["order_lines"], after["shop_orders"], after["products"]).collect()] == before
+    assert sorted((r["product_id"], r["stock"]) for r in after["stock_levels"].collect()) == [(1, 47), (2, 38), (3, 19), (4, 197)]
