@@ -550,3 +550,31 @@ def payment_method_summary(payments: DataFrame) -> DataFrame:
         )
         .orderBy(F.desc("attempts"), F.asc_nulls_last("payment_method"))
     )
+
+
+def repeat_purchase_rate(shop_orders: DataFrame, days: int = 90) -> DataFrame:
+    """Per cohort (month of a user's first fulfilled order): customers, those with another
+    fulfilled order within ``days`` after the first, and their share rounded half up to 4 places.
+
+    No window runs per user, so a user with very many orders is never one task's partition:
+    first dates come from a partially aggregated group-by, orders meet them in a join that
+    adaptive execution can split by skew, and the repeat test is a second group-by.
+    """
+    orders = shop_orders.where(F.col("user_id").isNotNull() & fulfilled("status")).select("user_id", "order_date")
+    firsts = orders.groupBy("user_id").agg(F.min("order_date").alias("first_date"))
+    window_end = F.col("first_date") + F.make_dt_interval(F.lit(days))
+    per_user = (
+        orders.join(firsts, "user_id")
+        .groupBy("user_id", "first_date")
+        .agg(F.sum((F.col("order_date") <= window_end).cast("long")).alias("_n"))
+    )
+    cohorts = per_user.groupBy(F.date_format("first_date", "yyyy-MM").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum((F.col("_n") >= 2).cast("long")).alias("repeat_customers")
+    )
+    e4 = F.expr("(20000 * repeat_customers + customers) div (2 * customers)")
+    return cohorts.select(
+        "cohort_month",
+        "customers",
+        "repeat_customers",
+        (e4.cast("decimal(20,0)") / F.lit(10000)).cast("decimal(7,4)").alias("repeat_rate"),
+    ).orderBy("cohort_month")

@@ -255,3 +255,21 @@ SELECT payment_method, CAST(COUNT(*) AS BIGINT) AS attempts,
 FROM p GROUP BY payment_method
 ORDER BY attempts DESC, payment_method NULLS LAST
 """
+
+REPEAT_PURCHASE_RATE_SQL = f"""
+WITH o AS (
+  SELECT user_id, order_date FROM shop_orders WHERE user_id IS NOT NULL AND upper(status) IN {FULFILLED}),
+f AS (SELECT user_id, MIN(order_date) AS first_date FROM o GROUP BY user_id),
+u AS (
+  SELECT f.user_id, f.first_date,
+         COUNT(*) FILTER (WHERE o.order_date <= f.first_date + INTERVAL 90 DAY) AS n
+  FROM f JOIN o ON o.user_id = f.user_id GROUP BY f.user_id, f.first_date),
+c AS (
+  SELECT strftime(first_date, '%Y-%m') AS cohort_month, COUNT(*) AS customers,
+         COUNT(*) FILTER (WHERE n >= 2) AS repeat_customers
+  FROM u GROUP BY 1)
+SELECT cohort_month, CAST(customers AS BIGINT) AS customers, CAST(repeat_customers AS BIGINT) AS repeat_customers,
+       CAST(CAST((20000 * repeat_customers + customers) // (2 * customers) AS DECIMAL(18,0))
+            * CAST(0.0001 AS DECIMAL(5,4)) AS DECIMAL(7,4)) AS repeat_rate
+FROM c ORDER BY cohort_month
+"""

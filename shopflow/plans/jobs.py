@@ -116,6 +116,10 @@ def abandoned_carts(spark: SparkSession, root: str, as_of=REPORT_AS_OF, days: in
     return reports.abandoned_carts(t["carts"], t["cart_lines"], as_of, days)
 
 
+def repeat_purchase_rate(spark: SparkSession, root: str, days: int = 90) -> DataFrame:
+    return reports.repeat_purchase_rate(_t(spark, root)["shop_orders"], days)
+
+
 def payment_method_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.payment_method_summary(_t(spark, root)["payments"])
 

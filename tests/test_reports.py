@@ -195,3 +195,19 @@ def test_cut_offs_ignore_the_session_time_zone(spark):
             assert got == [(1,)], zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_repeat_purchase_rate(spark):
+    d0 = dt.datetime(2024, 3, 5)
+    orders = [
+        (1, U1, U1, d0, D("1.00"), D("0.00"), "Delivered"),
+        (2, U1, U1, d0 + dt.timedelta(days=90), D("1.00"), D("0.00"), "shipped"),
+        (3, 12, 12, d0, D("1.00"), D("0.00"), "Delivered"),
+        (4, 12, 12, d0 + dt.timedelta(days=90, seconds=1), D("1.00"), D("0.00"), "Delivered"),
+        (5, 13, 13, d0, D("1.00"), D("0.00"), "Delivered"),
+        (6, 13, 13, d0, D("1.00"), D("0.00"), "Cancelled"),
+        (7, None, None, d0, D("1.00"), D("0.00"), "Delivered"),
+    ]
+    t = seed(spark, shop_orders=orders)
+    got = [tuple(r) for r in reports.repeat_purchase_rate(t["shop_orders"]).collect()]
+    assert got == [("2024-03", 3, 1, D("0.3333"))]
