@@ -131,40 +131,41 @@ def row_rules(table: str, include_json: bool = True) -> list[tuple[str, F.Column
     return rules
 
 
-def _row_check(tables: Mapping[str, DataFrame], names: Iterable[str], rules_for) -> DataFrame:
+def _row_check(tables: Mapping[str, DataFrame], names: Iterable[str], rules_for, distinct: bool = True) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession if tables else None
     parts = []
     for name in names:
         rules = rules_for(name)
         if rules and name in tables:
             parts.append(_rule_per_column(tables[name], name, rules))
-    return _union(spark, parts).distinct()
+    out = _union(spark, parts)
+    return out.distinct() if distinct else out
 
 
-def check_not_null(tables: Mapping[str, DataFrame]) -> DataFrame:
+def check_not_null(tables: Mapping[str, DataFrame], distinct: bool = True) -> DataFrame:
     """NULLs in required columns; repeated identical rows give one result row."""
-    return _row_check(tables, [t for t in TABLE_NAMES if t in REQUIRED], not_null_rules)
+    return _row_check(tables, [t for t in TABLE_NAMES if t in REQUIRED], not_null_rules, distinct)
 
 
-def check_enums(tables: Mapping[str, DataFrame]) -> DataFrame:
+def check_enums(tables: Mapping[str, DataFrame], distinct: bool = True) -> DataFrame:
     """Enum values outside their lists, compared ignoring letter case; NULL is not reported."""
-    return _row_check(tables, sorted({t for t, _ in ENUMS}), enum_rules)
+    return _row_check(tables, sorted({t for t, _ in ENUMS}), enum_rules, distinct)
 
 
-def check_rating_range(product_reviews: DataFrame) -> DataFrame:
+def check_rating_range(product_reviews: DataFrame, distinct: bool = True) -> DataFrame:
     """Reviews whose non-NULL rating lies outside 1 to 5."""
-    return _row_check({"product_reviews": product_reviews}, ["product_reviews"], rating_rules)
+    return _row_check({"product_reviews": product_reviews}, ["product_reviews"], rating_rules, distinct)
 
 
-def check_types(tables: Mapping[str, DataFrame]) -> DataFrame:
+def check_types(tables: Mapping[str, DataFrame], distinct: bool = True) -> DataFrame:
     """Text longer than its column allows, in characters or (for long text) UTF-8 bytes."""
     names = sorted({t for t, _ in CHAR_LIMITS} | {t for t, _ in BYTE_LIMITS})
-    return _row_check(tables, [t for t in TABLE_NAMES if t in names], length_rules)
+    return _row_check(tables, [t for t in TABLE_NAMES if t in names], length_rules, distinct)
 
 
-def check_json(payments: DataFrame) -> DataFrame:
+def check_json(payments: DataFrame, distinct: bool = True) -> DataFrame:
     """Gateway responses that are not one complete, valid JSON text."""
-    return _row_check({"payments": payments}, ["payments"], json_rules)
+    return _row_check({"payments": payments}, ["payments"], json_rules, distinct)
 
 
 def check_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -191,7 +192,7 @@ def _key_expr(df: DataFrame, column: str) -> F.Column:
     return text_key(column) if is_text else F.col(column)
 
 
-def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
+def check_unique(tables: Mapping[str, DataFrame], distinct: bool = True) -> DataFrame:
     """Every member of a collision on one of the unique keys; NULL keys never collide."""
     parts = []
     spark = None
@@ -215,7 +216,8 @@ def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
                 "row_key",
             )
         )
-    return _union(spark, parts).distinct()
+    out = _union(spark, parts)
+    return out.distinct() if distinct else out
 
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
@@ -229,7 +231,7 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -
     return child.join(missing, child[column] == missing["_v"], "left_semi")
 
 
-def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+def check_foreign_keys(tables: Mapping[str, DataFrame], distinct: bool = True) -> DataFrame:
     """Child rows with a non-NULL reference to a missing parent, over every relationship."""
     parts = []
     spark = None
@@ -239,7 +241,8 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
         spark = tables[rel.child].sparkSession
         bad = orphans(tables[rel.child], rel.column, tables[rel.parent], rel.parent_key)
         parts.append(_violations(bad, rel.child, f"fk:{rel.column}"))
-    return _union(spark, parts).distinct()
+    out = _union(spark, parts)
+    return out.distinct() if distinct else out
 
 
 CHECKS = (
@@ -255,16 +258,19 @@ CHECKS = (
 
 
 def all_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The union of every check over one snapshot, one row per (table, rule, row key)."""
+    """The union of every check over one snapshot, one row per (table, rule, row key).
+
+    The checks skip their own de-duplication; one distinct over the union does it once.
+    """
     parts = [
-        check_not_null(tables),
+        check_not_null(tables, distinct=False),
         check_primary_keys(tables),
-        check_unique(tables),
-        check_foreign_keys(tables),
-        check_enums(tables),
-        check_rating_range(tables["product_reviews"]),
-        check_types(tables),
-        check_json(tables["payments"]),
+        check_unique(tables, distinct=False),
+        check_foreign_keys(tables, distinct=False),
+        check_enums(tables, distinct=False),
+        check_rating_range(tables["product_reviews"], distinct=False),
+        check_types(tables, distinct=False),
+        check_json(tables["payments"], distinct=False),
     ]
     out = parts[0]
     for p in parts[1:]:
