@@ -182,17 +182,8 @@ def recent_fulfilled_units(order_lines: DataFrame, shop_orders: DataFrame, since
     )
 
 
-def _views_and_sales(
-    products: DataFrame,
-    product_views: DataFrame,
-    order_lines: DataFrame,
-    shop_orders: DataFrame,
-    as_of: str | dt.datetime,
-    days: int,
-) -> DataFrame:
-    since = days_before(as_of, days)
-    views = recent_views(product_views, since)
-    sales = recent_fulfilled_units(order_lines, shop_orders, since).select("product_id", "qty")
+def views_with_sales(products: DataFrame, views: DataFrame, sales: DataFrame) -> DataFrame:
+    """Every product with its recent views and units (``views`` and ``qty`` columns), 0 if none."""
     return (
         _names(products)
         .join(views, "product_id", "left")
@@ -206,6 +197,24 @@ def _views_and_sales(
     )
 
 
+def rank_views_vs_sales(rows: DataFrame, limit: int = 50) -> DataFrame:
+    return rows.orderBy(F.desc("qty_sold_last_30d"), F.desc("views_last_30d"), F.asc("product_id")).limit(limit)
+
+
+def _views_and_sales(
+    products: DataFrame,
+    product_views: DataFrame,
+    order_lines: DataFrame,
+    shop_orders: DataFrame,
+    as_of: str | dt.datetime,
+    days: int,
+) -> DataFrame:
+    since = days_before(as_of, days)
+    views = recent_views(product_views, since)
+    sales = recent_fulfilled_units(order_lines, shop_orders, since).select("product_id", "qty")
+    return views_with_sales(products, views, sales)
+
+
 def views_vs_sales(
     products: DataFrame,
     product_views: DataFrame,
@@ -216,11 +225,7 @@ def views_vs_sales(
     limit: int = 50,
 ) -> DataFrame:
     """Recent views against recent fulfilled units for every product, zero-filled."""
-    return (
-        _views_and_sales(products, product_views, order_lines, shop_orders, as_of, days)
-        .orderBy(F.desc("qty_sold_last_30d"), F.desc("views_last_30d"), F.asc("product_id"))
-        .limit(limit)
-    )
+    return rank_views_vs_sales(_views_and_sales(products, product_views, order_lines, shop_orders, as_of, days), limit)
 
 
 def rating_stats(product_reviews: DataFrame) -> DataFrame:
@@ -578,3 +583,86 @@ def repeat_purchase_rate(shop_orders: DataFrame, days: int = 90) -> DataFrame:
         "repeat_customers",
         (e4.cast("decimal(20,0)") / F.lit(10000)).cast("decimal(7,4)").alias("repeat_rate"),
     ).orderBy("cohort_month")
+
+
+def sales_by_product(order_lines: DataFrame, shop_orders: DataFrame, since: F.Column) -> DataFrame:
+    """One pass over the order lines for every per-product sales figure the reports share.
+
+    Lines meet their order's status and date in one join (left, since lines of any status
+    count, even without an order), then one partially aggregated group-by yields per product:
+    all lines (count, units, stored and recomputed revenue), fulfilled lines (count, units)
+    and recent fulfilled lines (count, units, revenue). The result has one row per product
+    with a line, so it is small enough to materialise and reuse.
+    """
+    headers = shop_orders.select("order_id", fulfilled("status").alias("_ok"), F.col("order_date").alias("_d"))
+    lines = order_lines.select("order_id", "product_id", "qty", "unit_price", "total_price").join(headers, "order_id", "left")
+    ok = F.coalesce(F.col("_ok"), F.lit(False))
+    recent = ok & (F.col("_d") >= since)
+    return lines.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("lines_all"),
+        F.sum("qty").cast("long").alias("qty_all"),
+        F.sum("total_price").alias("revenue_all"),
+        F.sum(F.col("qty") * F.col("unit_price")).alias("gross_all"),
+        F.sum(ok.cast("long")).alias("lines_fulfilled"),
+        F.sum(F.when(ok, F.col("qty"))).cast("long").alias("qty_fulfilled"),
+        F.sum(recent.cast("long")).alias("lines_recent"),
+        F.sum(F.when(recent, F.col("qty"))).cast("long").alias("qty_recent"),
+        F.sum(F.when(recent, F.col("total_price"))).alias("revenue_recent"),
+    )
+
+
+def reports_from_sales(
+    sales: DataFrame, products: DataFrame, product_categories: DataFrame, limit: int = 10
+) -> dict[str, DataFrame]:
+    """Best sellers (all time and recent), category revenue over all lines, units by product
+    and recomputed revenue by category name, all derived from ``sales_by_product``."""
+    names = _names(products)
+    sold = sales.where(F.col("lines_fulfilled") > 0)
+    best = (
+        sold.join(names, "product_id")
+        .select("product_id", "product_name", F.col("qty_fulfilled").alias("qty_sold"))
+        .orderBy(F.desc("qty_sold"), F.asc("product_id"))
+        .limit(limit)
+    )
+    recent = (
+        sales.where(F.col("lines_recent") > 0)
+        .join(names, "product_id")
+        .select(
+            "product_id",
+            "product_name",
+            F.col("qty_recent").alias("total_qty_sold"),
+            F.col("revenue_recent").cast(REVENUE).alias("revenue"),
+        )
+        .orderBy(F.desc("total_qty_sold"), F.asc("product_id"))
+    )
+    per_category = (
+        sales.join(_product_categories(products), "product_id")
+        .groupBy("category_id")
+        .agg(F.sum("revenue_all").alias("revenue"))
+    )
+    by_category = (
+        product_categories.select("category_id", "category_name")
+        .join(per_category, "category_id", "left")
+        .select("category_id", "category_name", zero_if_null(F.col("revenue"), REVENUE).alias("revenue"))
+        .orderBy(F.desc("revenue"), F.asc("category_id"))
+    )
+    units = (
+        sales.join(names, "product_id")
+        .select("product_name", F.col("qty_all").alias("total_sold"))
+        .orderBy(F.desc("total_sold"))
+    )
+    gross = (
+        sales.join(_product_categories(products), "product_id")
+        .join(product_categories.select("category_id", "category_name"), "category_id")
+        .groupBy(text_key("category_name").alias("name_key"))
+        .agg(F.min("category_name").alias("category_name"), F.sum("gross_all").cast(REVENUE).alias("revenue"))
+        .select("category_name", "revenue")
+        .orderBy(F.desc("revenue"), F.asc("category_name"))
+    )
+    return {
+        "best_sellers": best,
+        "best_sellers_30d": recent,
+        "category_revenue_all": by_category,
+        "units_sold_by_product": units,
+        "gross_revenue_by_category": gross,
+    }

@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.functions.columns import days_before
 from shopflow.operators import integrity, reports
 from shopflow.sources.storage import SnapshotStore, shared_dir, write_tasks
 
@@ -32,29 +33,34 @@ def output_root(spark: SparkSession, job: str, source: str | None = None) -> str
 
 
 def standard_reports(tables: Mapping[str, DataFrame], as_of: str | dt.datetime, user_id: int) -> dict[str, DataFrame]:
-    """The standard reports with default parameters, all built on one input snapshot."""
+    """The standard reports with default parameters, all built on one input snapshot.
+
+    The per-product sales figures that six reports share come from one pass over the order
+    lines (``reports.sales_by_product``), materialised once; only the reports that need
+    other shapes (distinct orders per category, recent views, one user's lines) read the
+    lines again.
+    """
     t = tables
+    sales = reports.sales_by_product(t["order_lines"], t["shop_orders"], days_before(as_of, 30)).checkpoint()
+    shared = reports.reports_from_sales(sales, t["products"], t["product_categories"])
+    views = reports.recent_views(t["product_views"], days_before(as_of, 30))
+    recent_units = sales.select("product_id", F.col("qty_recent").alias("qty"))
+    versus = reports.rank_views_vs_sales(reports.views_with_sales(t["products"], views, recent_units))
     return {
-        "best_sellers": reports.best_sellers(t["order_lines"], t["shop_orders"], t["products"]),
-        "category_revenue_all": reports.category_revenue_all(
-            t["product_categories"], t["products"], t["order_lines"], t["shop_orders"]
-        ),
+        "best_sellers": shared["best_sellers"],
+        "category_revenue_all": shared["category_revenue_all"],
         "user_order_history": reports.user_order_history(t["shop_orders"], t["order_lines"], t["products"], user_id),
         "most_viewed_products": reports.most_viewed_products(t["product_views"], t["products"], as_of),
         "top_search_queries": reports.top_search_queries(t["search_logs"]),
-        "views_vs_sales": reports.views_vs_sales(
-            t["products"], t["product_views"], t["order_lines"], t["shop_orders"], as_of
-        ),
+        "views_vs_sales": versus,
         "product_ratings": reports.product_ratings(t["products"], t["product_reviews"]),
         "monthly_revenue": reports.monthly_revenue(t["shop_orders"], as_of),
-        "best_sellers_30d": reports.best_sellers_30d(t["order_lines"], t["shop_orders"], t["products"], as_of),
+        "best_sellers_30d": shared["best_sellers_30d"],
         "category_revenue_fulfilled": reports.category_revenue_fulfilled(
             t["order_lines"], t["products"], t["product_categories"], t["shop_orders"]
         ),
-        "units_sold_by_product": reports.units_sold_by_product(t["order_lines"], t["products"]),
-        "gross_revenue_by_category": reports.gross_revenue_by_category(
-            t["order_lines"], t["products"], t["product_categories"]
-        ),
+        "units_sold_by_product": shared["units_sold_by_product"],
+        "gross_revenue_by_category": shared["gross_revenue_by_category"],
         "low_stock_report": reports.low_stock_report(t["stock_levels"], t["products"]),
     }
 

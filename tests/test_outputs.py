@@ -72,3 +72,14 @@ def test_load_raw_tables(spark, sf0001, scratch):
     store = SnapshotStore(spark, os.path.join(scratch, "raw"))
     statuses = {r[0] for r in store.read("shop_orders", schema=TABLES["shop_orders"]).select("status").distinct().collect()}
     assert statuses <= {"Pending", "Processing", "Shipped", "Delivered", "Cancelled", "Refunded", None}
+
+
+def test_shared_sales_reports_equal_the_standalone_ones(spark, sf001):
+    t = Tables(spark, sf001)
+    shared = publish.standard_reports(t, jobs.REPORT_AS_OF, 1000000000001)
+    for name in ("best_sellers", "best_sellers_30d", "category_revenue_all", "units_sold_by_product", "gross_revenue_by_category", "views_vs_sales"):
+        alone = getattr(jobs, name)(spark, sf001)
+        assert shared[name].schema == alone.schema, name
+        if name != "units_sold_by_product":
+            assert [tuple(r) for r in shared[name].collect()] == [tuple(r) for r in alone.collect()], name
+        assert multiset(shared[name]) == multiset(alone), name
