@@ -249,13 +249,15 @@ DEFAULTS: dict[str, dict[str, object]] = {
 }
 
 # File layout by lookup key: (range-sort columns, optional day column to split folders by).
+# A trailing row key breaks ties, so a hot value (stock 0, the most frequent search, a
+# popular product) is split over several files instead of landing in one task.
 LAYOUTS: dict[str, tuple[tuple[str, ...], str | None]] = {
     "products": (("product_id", "category_id"), None),
-    "stock_levels": (("stock",), None),
-    "shop_orders": (("user_id", "order_date"), None),
-    "order_lines": (("order_id", "product_id"), None),
-    "payments": (("order_id",), None),
-    "product_reviews": (("product_id",), None),
-    "product_views": (("product_id", "viewed_at"), "viewed_at"),
-    "search_logs": (("query_text",), "searched_at"),
+    "stock_levels": (("stock", "product_id"), None),
+    "shop_orders": (("user_id", "order_date", "order_id"), None),
+    "order_lines": (("order_id", "product_id", "order_item_id"), None),
+    "payments": (("order_id", "payment_id"), None),
+    "product_reviews": (("product_id", "review_id"), None),
+    "product_views": (("product_id", "viewed_at", "view_id"), "viewed_at"),
+    "search_logs": (("query_text", "search_id"), "searched_at"),
 }
