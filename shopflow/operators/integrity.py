@@ -260,22 +260,19 @@ CHECKS = (
 def all_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The union of every check over one snapshot, one row per (table, rule, row key).
 
-    The checks skip their own de-duplication; one distinct over the union does it once.
+    Every rule decided by a row alone (required columns, enums, rating range, lengths, JSON)
+    is evaluated in one pass per table rather than one pass per check, and the checks skip
+    their own de-duplication; one distinct over the union does it once.
     """
+    spark = next(iter(tables.values())).sparkSession
+    row_level = _row_check(tables, [t for t in TABLE_NAMES if t in tables], row_rules, distinct=False)
     parts = [
-        check_not_null(tables, distinct=False),
+        row_level,
         check_primary_keys(tables),
         check_unique(tables, distinct=False),
         check_foreign_keys(tables, distinct=False),
-        check_enums(tables, distinct=False),
-        check_rating_range(tables["product_reviews"], distinct=False),
-        check_types(tables, distinct=False),
-        check_json(tables["payments"], distinct=False),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    return _union(spark, parts).distinct()
 
 
 def rule_counts(violations: DataFrame) -> DataFrame:
