@@ -24,7 +24,6 @@ from shopflow.schema import (
     RELATIONSHIPS,
     REQUIRED,
     TABLE_NAMES,
-    TABLES,
     UNIQUE_KEYS,
     primary_key,
 )
@@ -303,7 +302,3 @@ def normalize_enums(tables: Mapping[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def declared_columns(table: str) -> list[str]:
-    return TABLES[table].fieldNames()
