@@ -25,34 +25,63 @@ from shopflow.streaming.batches import BatchLog, run_available
 
 
 class StockStream:
-    """Stock levels following a stream of order lines; one committed snapshot per batch."""
-
-    def __init__(self, spark: SparkSession, opening: DataFrame, state_root: str, as_of: str | dt.datetime):
+    """Stock levels following a stream of order lines.
+
+    Each batch writes only the stock rows its lines changed, and every ``full_every``-th
+    batch also writes the whole table. The state before batch ``n`` is the newest full
+    snapshot below ``n`` with the newest changed row of each product since then laid over
+    it, so a batch's write and the replay it reads are bounded by what changed, not by the
+    catalogue.
+    """
+
+    def __init__(
+        self, spark: SparkSession, opening: DataFrame, state_root: str, as_of: str | dt.datetime, full_every: int = 16
+    ):
         self.spark = spark
         self.opening = opening
         self.log = BatchLog(spark, f"{state_root}/state")
         self.checkpoint = f"{state_root}/checkpoint"
         self.as_of = as_of
-
-    def snapshot_before(self, batch_id: int) -> DataFrame:
-        earlier = [b for b in self.log.committed_ids() if b < batch_id]
-        if not earlier:
-            return self.opening
-        return self.log.read_batch("stock", max(earlier), TABLES["stock_levels"])
+        self.full_every = max(1, full_every)
+
+    def state_before(self, batch_id: int | None = None) -> DataFrame:
+        committed = [b for b in self.log.committed_ids() if batch_id is None or b < batch_id]
+        fulls = [b for b in committed if b % self.full_every == 0]
+        base_id = max(fulls) if fulls else None
+        base = self.opening if base_id is None else self.log.read_batch("stock_full", base_id, STOCK_SCHEMA)
+        since = [b for b in committed if base_id is None or b > base_id]
+        if not since:
+            return base
+        changes = self.log.read("stock_changes", STOCK_SCHEMA).where(F.col("batch_id").isin(since))
+        newest = changes.groupBy("product_id").agg(
+            F.max_by(F.struct(*STOCK_SCHEMA.fieldNames()), F.col("batch_id")).alias("_row")
+        )
+        kept = base.join(newest.select("product_id"), "product_id", "left_anti")
+        return kept.unionByName(newest.select("_row.*"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.committed(batch_id) is not None:
             return
-        lines = batch.select("order_item_id", "product_id", "qty")
-        new = inventory_decrement(self.snapshot_before(batch_id), lines, self.as_of)
-        self.log.write(batch_id, {"stock": new})
+        lines = batch.select("order_item_id", "product_id", "qty").persist()
+        try:
+            new = inventory_decrement(self.state_before(batch_id), lines, self.as_of).persist()
+            touched = new.join(lines.select("product_id").distinct(), "product_id", "left_semi")
+            frames = {"stock_changes": touched}
+            if batch_id % self.full_every == 0:
+                frames["stock_full"] = new
+            self.log.write(batch_id, frames)
+            new.unpersist()
+        finally:
+            lines.unpersist()
 
     def run(self, lines: DataFrame) -> None:
         run_available(lines, self.checkpoint, self.handle)
 
     def current(self) -> DataFrame:
-        ids = self.log.committed_ids()
-        return self.log.read_batch("stock", max(ids), TABLES["stock_levels"]) if ids else self.opening
+        return self.state_before(None)
+
+
+STOCK_SCHEMA = TABLES["stock_levels"]
 
 
 VIEW_SCHEMA = TABLES["product_views"]

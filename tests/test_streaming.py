@@ -114,3 +114,15 @@ def test_stream_table_reads_single_file_tables(spark, sf0001, scratch):
     )
     q.awaitTermination()
     assert sum(counted) == spark.read.parquet(os.path.join(sf0001, "search_logs.parquet")).count()
+
+
+def test_stock_stream_with_frequent_and_rare_full_snapshots(spark, scratch):
+    stock = spark.createDataFrame([(1, 10, 3, OLD), (2, 50, None, OLD), (3, None, 8, OLD), (4, 1, 1, OLD)], TABLES["stock_levels"])
+    all_lines = lines(1, 50)
+    expected = sorted(tuple(r) for r in inventory_decrement(stock, spark.createDataFrame(all_lines, TABLES["order_lines"]), AS_OF).collect())
+    for every in (1, 2, 100):
+        job = streams.StockStream(spark, stock, os.path.join(scratch, f"s{every}"), AS_OF, full_every=every)
+        for n, start in enumerate(range(1, 50, 9)):
+            part = [r for r in all_lines if start <= r[0] < start + 9]
+            job.handle(spark.createDataFrame(part, TABLES["order_lines"]), n)
+        assert sorted(tuple(r) for r in job.current().collect()) == expected, every
