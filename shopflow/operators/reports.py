@@ -666,3 +666,24 @@ def reports_from_sales(
         "units_sold_by_product": units,
         "gross_revenue_by_category": gross,
     }
+
+
+def cohort_first_year_revenue(shop_orders: DataFrame, days: int = 365) -> DataFrame:
+    """Per cohort (month of a user's first fulfilled order): customers and the fulfilled header
+    revenue they brought within ``days`` of their first order (NULL amounts skipped)."""
+    orders = shop_orders.where(F.col("user_id").isNotNull() & fulfilled("status")).select(
+        "user_id", "order_date", "total_amount"
+    )
+    firsts = orders.groupBy("user_id").agg(F.min("order_date").alias("first_date"))
+    in_year = F.col("order_date") < F.col("first_date") + F.make_dt_interval(F.lit(days))
+    per_user = (
+        orders.join(firsts, "user_id")
+        .groupBy("user_id", "first_date")
+        .agg(F.sum(F.when(in_year, F.col("total_amount"))).alias("_rev"))
+    )
+    return (
+        per_user.groupBy(F.date_format("first_date", "yyyy-MM").alias("cohort_month"))
+        .agg(F.count(F.lit(1)).alias("customers"), F.sum("_rev").alias("_rev"))
+        .select("cohort_month", "customers", zero_if_null(F.col("_rev"), REVENUE).alias("first_year_revenue"))
+        .orderBy("cohort_month")
+    )

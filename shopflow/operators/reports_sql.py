@@ -273,3 +273,17 @@ SELECT cohort_month, CAST(customers AS BIGINT) AS customers, CAST(repeat_custome
             * CAST(0.0001 AS DECIMAL(5,4)) AS DECIMAL(7,4)) AS repeat_rate
 FROM c ORDER BY cohort_month
 """
+
+COHORT_FIRST_YEAR_REVENUE_SQL = f"""
+WITH o AS (
+  SELECT user_id, order_date, total_amount FROM shop_orders
+  WHERE user_id IS NOT NULL AND upper(status) IN {FULFILLED}),
+f AS (SELECT user_id, MIN(order_date) AS first_date FROM o GROUP BY user_id),
+u AS (
+  SELECT f.user_id, f.first_date,
+         SUM(o.total_amount) FILTER (WHERE o.order_date < f.first_date + INTERVAL 365 DAY) AS rev
+  FROM f JOIN o ON o.user_id = f.user_id GROUP BY f.user_id, f.first_date)
+SELECT strftime(first_date, '%Y-%m') AS cohort_month, CAST(COUNT(*) AS BIGINT) AS customers,
+       CAST(COALESCE(SUM(rev), 0) AS DECIMAL(22,2)) AS first_year_revenue
+FROM u GROUP BY 1 ORDER BY 1
+"""

@@ -120,6 +120,10 @@ def repeat_purchase_rate(spark: SparkSession, root: str, days: int = 90) -> Data
     return reports.repeat_purchase_rate(_t(spark, root)["shop_orders"], days)
 
 
+def cohort_first_year_revenue(spark: SparkSession, root: str, days: int = 365) -> DataFrame:
+    return reports.cohort_first_year_revenue(_t(spark, root)["shop_orders"], days)
+
+
 def payment_method_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.payment_method_summary(_t(spark, root)["payments"])
 

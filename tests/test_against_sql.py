@@ -28,6 +28,7 @@ CASES = {
     "abandoned_carts": (jobs.abandoned_carts, reports_sql.ABANDONED_CARTS_SQL),
     "payment_method_summary": (jobs.payment_method_summary, reports_sql.PAYMENT_METHOD_SUMMARY_SQL),
     "repeat_purchase_rate": (jobs.repeat_purchase_rate, reports_sql.REPEAT_PURCHASE_RATE_SQL),
+    "cohort_first_year_revenue": (jobs.cohort_first_year_revenue, reports_sql.COHORT_FIRST_YEAR_REVENUE_SQL),
     "restock_candidates": (jobs.restock_candidates, reports_sql.RESTOCK_CANDIDATES_SQL),
     "product_scorecard": (jobs.product_scorecard, reports_sql.PRODUCT_SCORECARD_SQL),
     "customer_order_summary": (jobs.customer_order_summary, reports_sql.CUSTOMER_ORDER_SUMMARY_SQL),

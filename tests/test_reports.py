@@ -211,3 +211,17 @@ def test_repeat_purchase_rate(spark):
     t = seed(spark, shop_orders=orders)
     got = [tuple(r) for r in reports.repeat_purchase_rate(t["shop_orders"]).collect()]
     assert got == [("2024-03", 3, 1, D("0.3333"))]
+
+
+def test_cohort_first_year_revenue(spark):
+    d0 = dt.datetime(2024, 1, 10)
+    orders = [
+        (1, U1, U1, d0, D("10.00"), D("0.00"), "Delivered"),
+        (2, U1, U1, d0 + dt.timedelta(days=364), D("5.00"), D("0.00"), "Delivered"),
+        (3, U1, U1, d0 + dt.timedelta(days=365), D("7.00"), D("0.00"), "Delivered"),
+        (4, 12, 12, d0 + dt.timedelta(days=40), None, D("0.00"), "Shipped"),
+        (5, 13, 13, d0, D("9.00"), D("0.00"), "Cancelled"),
+    ]
+    t = seed(spark, shop_orders=orders)
+    got = [tuple(r) for r in reports.cohort_first_year_revenue(t["shop_orders"]).collect()]
+    assert got == [("2024-01", 1, D("15.00")), ("2024-02", 1, D("0.00"))]
