@@ -83,3 +83,15 @@ def test_shared_sales_reports_equal_the_standalone_ones(spark, sf001):
         if name != "units_sold_by_product":
             assert [tuple(r) for r in shared[name].collect()] == [tuple(r) for r in alone.collect()], name
         assert multiset(shared[name]) == multiset(alone), name
+
+
+def test_a_failed_table_leaves_the_previous_version_in_place(spark, scratch):
+    import pytest
+
+    store = SnapshotStore(spark, os.path.join(scratch, "atomic"))
+    first = store.publish({"a": spark.range(3)})
+    broken = spark.range(5).select(F.when(F.col("id") == 4, F.raise_error(F.lit("boom"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception):
+        store.publish({"a": spark.range(7), "b": broken})
+    assert store.latest() == first
+    assert store.read("a").count() == 3
