@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import quality_ranking, quality_rules, sharding, url_filter
-from shopflow.llm.tables import read_corpus
+from shopflow.llm import decontamination, mixing, quality_ranking, quality_rules, sharding, url_filter
+from shopflow.llm.tables import read_corpus, stored
 
 
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,3 +34,19 @@ def shard_documents(spark: SparkSession, tables_dir: str, shards: int = 40) -> D
     checksum = F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary"))
     placed = sharding.assign_shards(docs.withColumn("text_crc32", checksum), shards)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is benchmark text, and a digest of the items found."""
+    docs = read_corpus(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_benchmark_passages(docs, read_corpus(spark, tables_dir, "benchmark"))
+    digest = F.sha2(F.concat_ws(",", "items").cast("binary"), 256)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"), digest.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document the mix of sources takes."""
+    docs = read_corpus(spark, tables_dir, "documents")
+    sized = stored(docs.select("doc_id", "source", mixing.count_words().alias("size")), "document_sizes")
+    mixed = mixing.mix_sources(sized)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
