@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import decontamination, mixing, quality_ranking, quality_rules, sharding, url_filter
+from shopflow.llm import decontamination, mixing, near_duplicates, quality_ranking, quality_rules, secret_scan, sharding, token_files, url_filter
 from shopflow.llm.tables import read_corpus, stored
+from shopflow.sources.storage import job_dir
 
 
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,3 +53,31 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     sized = stored(docs.select("doc_id", "source", mixing.count_words().alias("size")), "document_sizes")
     mixed = mixing.mix_sources(sized)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document by kind, with a digest of those that the patterns found."""
+    found = secret_scan.find_secrets(read_corpus(spark, tables_dir, "documents").select("doc_id", "text"))
+    of_kind = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
+    written = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+    by_pattern = written(F.filter("secrets", lambda s: s["kind"] != "novel"))
+    return found.select(
+        "doc_id",
+        *(of_kind(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex", "novel")),
+        F.sha2(by_pattern.cast("binary"), 256).alias("base_sha256"),
+        written(F.col("secrets")).alias("spans"),
+    )
+
+
+def tokenize_documents(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None, end_id: int = 2) -> DataFrame:
+    """Writes all documents as token files and returns what the files hold of each."""
+    path = job_dir(spark, "token_files")
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_tokens(read_corpus(spark, tables_dir, "documents"), path, tokenizer_file, end_id)
+    return token_files.read_tokens(spark.read.schema(token_files.FILE_SCHEMA).parquet(path))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates of every document, and whether it is the one kept of it."""
+    found = near_duplicates.find_near_duplicates(read_corpus(spark, tables_dir, "documents"), shingle_words=4)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
