@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import decontamination, mixing, near_duplicates, quality_ranking, quality_rules, secret_scan, sharding, token_files, url_filter
+from shopflow.llm import decontamination, mixing, near_duplicates, quality_ranking, quality_rules, repeated_passages, secret_scan, sharding, token_files, url_filter
 from shopflow.llm.tables import read_corpus, stored
 from shopflow.sources.storage import job_dir
 
@@ -81,3 +81,9 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates of every document, and whether it is the one kept of it."""
     found = near_duplicates.find_near_duplicates(read_corpus(spark, tables_dir, "documents"), shingle_words=4)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once earlier passages are cut, as counts and a digest."""
+    cut = repeated_passages.remove_repeated_passages(read_corpus(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopflow.sources.storage import job_dir
 
@@ -20,3 +21,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = job_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Ids that a broadcast may hold: some tens of MB.
+BROADCAST_ROWS = 2_000_000
+
+
+def small_broadcast(rows: DataFrame) -> DataFrame:
+    """``rows``, a stored table of ids, marked for broadcast if it has at most ``BROADCAST_ROWS``.
+
+    A longer one is left as it is, and Spark joins it by shuffling both sides.
+    """
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
