@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.components import connected_components
-from shopflow.llm.tables import stored
+from shopflow.llm.tables import small_broadcast, stored
 from shopflow.llm.textbytes import BLOCK_BYTES, LOWER, SpanCodes, Texts, as_texts, find_words, mix, pair, text_function
 
 SHINGLE_WORDS = 5
@@ -159,8 +159,8 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
     distinct = linked.select("doc_id", "bands").join(copies.where("a = b").select(F.col("a").alias("id")).distinct(), F.col("doc_id") == F.col("id"))
 
     pairs = stored(_stars(distinct.select("id", F.explode("bands").alias("bucket"))), "candidates")
-    members = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id")
-    compared = stored(texts.join(members, F.col("doc_id") == F.col("id"), "left_semi"), "compared_texts")
+    members = stored(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id"), "candidate_ids")
+    compared = stored(texts.join(small_broadcast(members), F.col("doc_id") == F.col("id"), "left_semi"), "compared_texts")
     similar = _similar(shingle_words, percent)
 
     def confirmed(candidates: DataFrame) -> DataFrame:
