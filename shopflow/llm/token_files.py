@@ -21,12 +21,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm import simple8b
-from shopflow.llm.textbytes import SpanCodes, Texts, as_texts, blocks, find_words
+from shopflow.llm.textbytes import LOWER, SpanCodes, Texts, Words, as_texts, blocks, find_words
 
 #: Text that one file part is made from.
 PART_BYTES = 64 << 20
 #: Words whose ids a worker process remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 500_000
+#: Words given to the tokenizer at once, whose results take much memory.
+BATCH_WORDS = 5_000
 
 FILE_SCHEMA = "part int, tokens_before bigint, doc_ids array<bigint>, lengths array<bigint>, words binary, block_words binary"
 
@@ -36,11 +38,16 @@ def _process_memory(name: str) -> dict:
     return sys.modules.setdefault(name, types.ModuleType(name)).__dict__
 
 
+_CODES = np.arange(256)
+_LETTER = ((_CODES >= 65) & (_CODES <= 90)) | ((_CODES >= 97) & (_CODES <= 122))
+_MARK = np.isin(_CODES, list(b".,;:!?"))
+
+
 class WordTokenizer:
     """Token ids of many texts, running the tokenizer once for each distinct word.
 
-    Fit for tokenizers that split at white space and drop it, so that a text's ids are those of
-    its words in a row.
+    Fit for tokenizers that ignore case, drop white space, and never put letters and punctuation
+    into one token, so that a text's ids are those of its words and marks in a row.
     """
 
     def __init__(self, definition: str):
@@ -57,6 +64,14 @@ class WordTokenizer:
         words = find_words(texts)
         if not len(words.start):
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
+        data = texts.data.tobytes()
+        if b"<|" not in data:  # the names of special tokens are case-sensitive
+            texts = Texts(LOWER[texts.data], texts.borders)
+        letter, mark = _LETTER[texts.data], _MARK[texts.data]
+        parts = np.flatnonzero((letter[1:] & mark[:-1]) | (mark[1:] & letter[:-1])) + 1
+        parts = parts[~np.isin(parts, texts.borders)]
+        start = np.sort(np.concatenate([words.start, parts]))
+        words = Words(start, np.sort(np.concatenate([words.end, parts])), texts.owner(start))
         codes = SpanCodes(texts.data).of(words.start, words.end)
         _, first, which = np.unique(codes, return_index=True, return_inverse=True)
         data = texts.data.tobytes()
@@ -65,8 +80,10 @@ class WordTokenizer:
         if len(self._ids) + len(new) > KNOWN_WORDS:
             self._ids.clear()
             new = distinct
-        encoded = self._tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word in new], add_special_tokens=False)
-        self._ids.update((word, np.array(found.ids, dtype=np.uint32).tobytes()) for word, found in zip(new, encoded, strict=True))
+        for at in range(0, len(new), BATCH_WORDS):
+            some = new[at : at + BATCH_WORDS]
+            encoded = self._tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word in some], add_special_tokens=False)
+            self._ids.update((word, np.array(found.ids, dtype=np.uint32).tobytes()) for word, found in zip(some, encoded, strict=True))
         ids = [self._ids[word] for word in distinct]
         sizes = np.array([len(found) // 4 for found in ids])
         flat, starts = np.frombuffer(b"".join(ids), dtype=np.uint32), np.cumsum(sizes) - sizes
