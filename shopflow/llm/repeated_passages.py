@@ -66,16 +66,18 @@ def find_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
 
 def _joined(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Overlapping and touching spans of the same owner made one; all sorted by owner and start."""
+    if not len(owner):
+        return owner, start, end
     order = np.lexsort((start, owner))
     owner, start, end = owner[order], start[order], end[order]
     # Spans all reach past their start, so a running maximum over shifted owners is enough.
-    shift = owner.astype(np.int64) * (int(end.max(initial=0)) + 2)
-    reach = np.maximum.accumulate(end + shift) if len(end) else end
+    shift = owner.astype(np.int64) * (int(end.max()) + 2)
+    reach = np.maximum.accumulate(end + shift)
     new = np.ones(len(owner), dtype=bool)
     new[1:] = start[1:] + shift[1:] > reach[:-1]
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(owner)) - 1
-    return owner[first], start[first], (reach - shift)[last] if len(last) else end
+    return owner[first], start[first], (reach - shift)[last]
 
 
 def _rank_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
