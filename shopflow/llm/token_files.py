@@ -12,7 +12,9 @@ import os
 import sys
 import types
 import zlib
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +26,9 @@ from shopflow.llm import simple8b
 from shopflow.llm.textbytes import LOWER, SpanCodes, Texts, Words, as_texts, blocks, find_words
 
 #: Text that one file part is made from.
-PART_BYTES = 64 << 20
+PART_BYTES = 32 << 20
 #: Words whose ids a worker process remembers.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 400_000
 #: Words given to the tokenizer at once, whose results take much memory.
 BATCH_WORDS = 5_000
 
@@ -43,11 +45,22 @@ _LETTER = ((_CODES >= 65) & (_CODES <= 90)) | ((_CODES >= 97) & (_CODES <= 122))
 _MARK = np.isin(_CODES, list(b".,;:!?"))
 
 
+class ByteLetters(dict):
+    """How byte-level vocabularies spell a character."""
+
+    def __missing__(self, point: int) -> str:
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self[point] = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(point))[0][0]
+        return self[point]
+
+
 class WordTokenizer:
     """Token ids of many texts, running the tokenizer once for each distinct word.
 
-    Fit for tokenizers that ignore case, drop white space, and never put letters and punctuation
-    into one token, so that a text's ids are those of its words and marks in a row.
+    Fit for byte-level tokenizers that ignore case, drop white space, keep a run of letters whole
+    and never put letters and punctuation into one token, so that a text's ids are those of its
+    words and marks in a row.
     """
 
     def __init__(self, definition: str):
@@ -57,7 +70,7 @@ class WordTokenizer:
         kept = _process_memory("_corpus_word_ids")
         if kept.get("definition") != definition:
             kept.update(definition=definition, tokenizer=Tokenizer.from_str(definition), ids={})
-        self._tokenizer, self._ids = kept["tokenizer"], kept["ids"]
+        self._tokenizer, self._ids, self._letters = kept["tokenizer"], kept["ids"], ByteLetters()
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the number of ids of each text."""
@@ -73,18 +86,13 @@ class WordTokenizer:
         start = np.sort(np.concatenate([words.start, parts]))
         words = Words(start, np.sort(np.concatenate([words.end, parts])), texts.owner(start))
         codes = SpanCodes(texts.data).of(words.start, words.end)
-        _, first, which = np.unique(codes, return_index=True, return_inverse=True)
-        data = texts.data.tobytes()
-        distinct = [data[a:b] for a, b in zip(words.start[first].tolist(), words.end[first].tolist(), strict=True)]
-        new = [word for word in distinct if word not in self._ids]
-        if len(self._ids) + len(new) > KNOWN_WORDS:
+        distinct, first, which = np.unique(codes, return_index=True, return_inverse=True)
+        distinct = distinct.tolist()
+        if len(self._ids) > KNOWN_WORDS:
             self._ids.clear()
-            new = distinct
-        for at in range(0, len(new), BATCH_WORDS):
-            some = new[at : at + BATCH_WORDS]
-            encoded = self._tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word in some], add_special_tokens=False)
-            self._ids.update((word, np.array(found.ids, dtype=np.uint32).tobytes()) for word, found in zip(some, encoded, strict=True))
-        ids = [self._ids[word] for word in distinct]
+        new = [k for k, code in enumerate(distinct) if code not in self._ids]
+        self._learn([distinct[k] for k in new], words.start[first[new]].tolist(), words.end[first[new]].tolist(), texts.data.tobytes())
+        ids = [self._ids[code] for code in distinct]
         sizes = np.array([len(found) // 4 for found in ids])
         flat, starts = np.frombuffer(b"".join(ids), dtype=np.uint32), np.cumsum(sizes) - sizes
         each = sizes[which]
@@ -92,6 +100,22 @@ class WordTokenizer:
         places = np.arange(int(each.sum())) + np.repeat(starts[which] - before, each)
         return flat[places], np.bincount(words.text, weights=each, minlength=len(texts)).astype(np.int64)
 
+    def _learn(self, codes: list[int], start: list[int], end: list[int], data: bytes) -> None:
+        """Keeps the ids of words under their codes."""
+        tokenize, other = self._tokenizer.model.tokenize, []
+        for code, a, b in zip(codes, start, end, strict=True):
+            word = data[a:b].decode("utf-8", "replace")
+            # A word of small letters is one piece, which the model takes without further steps.
+            if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
+                word = word if word.isascii() else word.translate(self._letters)
+                self._ids[code] = array("I", [token.id for token in tokenize(word)]).tobytes()
+            else:
+                other.append((code, word))
+        for at in range(0, len(other), BATCH_WORDS):
+            some = other[at : at + BATCH_WORDS]
+            encoded = self._tokenizer.encode_batch_fast([word for _, word in some], add_special_tokens=False)
+            self._ids.update((code, array("I", found.ids).tobytes()) for (code, _), found in zip(some, encoded, strict=True))
+
 
 def _with_end(ids: np.ndarray, lengths: np.ndarray, end_id: int) -> np.ndarray:
     return np.insert(ids, np.cumsum(lengths), end_id)
