@@ -1,38 +1,25 @@
-"""Order-preserving buckets of a key's value range, sized by row counts.
+"""Order-preserving ranges of rows, each small enough for one task.
 
-Level one cuts ``[min, max]`` into equal-width buckets. A bucket that still holds more than
-``rows_per_bucket`` rows (ids with large gaps put most rows in few buckets) is cut again into
-equal-width sub-buckets over its own ``[min, max]``. Ordering rows by ``(_b1, _b2)`` orders
-them by key, and each (``_b1``, ``_b2``) group is small enough for one task. The per-bucket
-table has at most ``max_buckets`` rows, which bounds what is broadcast.
+Rows are range-partitioned by the key itself, so any orderable type and any gaps between keys
+work, and every row lands in a range. The rows are checkpointed with the number of their range:
+later passes then see the same ranges, also after a lost executor.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BUCKET_COLUMNS = ("_b1", "_b2")
-
-
-def add_range_buckets(df: DataFrame, key: str, rows_per_bucket: int, max_buckets: int) -> DataFrame | None:
-    """``df`` with ``_b1`` and ``_b2`` added, or None when it has no rows with a key."""
-    stats = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(key).alias("n")).first()
-    if not stats or not stats["n"]:
-        return None
-    first = max(1, min(max_buckets, math.ceil(stats["n"] / rows_per_bucket)))
-    with_b1 = df.withColumn("_b1", F.width_bucket(F.col(key), F.lit(stats["lo"]), F.lit(stats["hi"] + 1), F.lit(first)))
-    per_b1 = (
-        with_b1.groupBy("_b1")
-        .agg(F.count(F.lit(1)).alias("_n1"), F.min(key).alias("_lo1"), F.max(key).alias("_hi1"))
-        .select(
-            "_b1",
-            "_lo1",
-            "_hi1",
-            F.least(F.lit(max_buckets), F.greatest(F.lit(1), F.ceil(F.col("_n1") / F.lit(rows_per_bucket)))).alias("_k1"),
-        )
-    )
-    b2 = F.width_bucket(F.col(key), F.col("_lo1"), F.col("_hi1") + 1, F.col("_k1"))
-    return with_b1.join(F.broadcast(per_b1), "_b1").withColumn("_b2", b2).drop("_lo1", "_hi1", "_k1")
+from shopflow.sources.storage import shared_dir
+
+RANGE_COLUMN = "_range"
+
+
+def add_ranges(df: DataFrame, keys: Sequence[str], rows_per_range: int) -> DataFrame:
+    """``df`` with ``_range``: ordering by it and then by ``keys`` orders all rows by ``keys``."""
+    shared_dir(df.sparkSession)
+    ranges = max(1, math.ceil(df.count() / rows_per_range))
+    return df.repartitionByRange(ranges, *keys).withColumn(RANGE_COLUMN, F.spark_partition_id()).checkpoint()

@@ -18,27 +18,23 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.buckets import BUCKET_COLUMNS, add_range_buckets
+from shopflow.functions.buckets import RANGE_COLUMN, add_ranges
 from shopflow.functions.columns import timestamp
 
 LINES_PER_CHUNK = 1_000_000
-MAX_CHUNKS = 1_000_000
 
 
 def line_effects(lines: DataFrame, key: str = "product_id", order: str = "order_item_id", qty: str = "qty") -> DataFrame:
     """Per product: ``total`` quantity and ``peak`` running total over its lines in order."""
-    chunked = add_range_buckets(lines.select(key, order, qty), order, LINES_PER_CHUNK, MAX_CHUNKS)
-    if chunked is None:
-        return lines.sparkSession.createDataFrame([], f"{key} long, total long, peak long")
-    chunk = list(BUCKET_COLUMNS)
-    within = Window.partitionBy(key, *chunk).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    chunked = add_ranges(lines.select(key, order, qty), [order], LINES_PER_CHUNK)
+    within = Window.partitionBy(key, RANGE_COLUMN).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     segments = (
         chunked.withColumn("_q", F.col(qty).cast("long"))
         .withColumn("_run", F.sum("_q").over(within))
-        .groupBy(key, *chunk)
+        .groupBy(key, RANGE_COLUMN)
         .agg(F.sum("_q").alias("_t"), F.max("_run").alias("_m"))
     )
-    earlier = Window.partitionBy(key).orderBy(*chunk).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(key).orderBy(RANGE_COLUMN).rowsBetween(Window.unboundedPreceding, -1)
     return (
         segments.withColumn("_before", F.coalesce(F.sum("_t").over(earlier), F.lit(0)))
         .groupBy(key)

@@ -12,14 +12,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.buckets import BUCKET_COLUMNS, add_range_buckets
+from shopflow.functions.buckets import RANGE_COLUMN, add_ranges
 from shopflow.functions.columns import timestamp
 from shopflow.operators import integrity
 from shopflow.schema import AS_OF, DEFAULTS, GENERATED_KEYS, RELATIONSHIPS, TABLES, UNIQUE_KEYS, primary_key
 
-# Rows per id bucket when ranking; one bucket is ranked by one task.
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 100_000
+# Rows per range when ranking; one range is ranked by one task.
+ROWS_PER_RANGE = 2_000_000
 
 
 def apply_defaults(rows: DataFrame, table: str, as_of: str | dt.datetime) -> DataFrame:
@@ -46,27 +45,24 @@ def apply_defaults(rows: DataFrame, table: str, as_of: str | dt.datetime) -> Dat
     return rows.select(cols)
 
 
-def rank_rows(rows: DataFrame, order_by: str, rank_col: str = "rank") -> DataFrame:
-    """Add the exact 1-based rank of each row by ``order_by`` (unique, non-NULL), in parallel.
+def rank_rows(rows: DataFrame, order_by: str | Sequence[str], rank_col: str = "rank") -> DataFrame:
+    """Add the exact 1-based rank of each row by ``order_by``, one or several columns, in parallel.
 
-    Rows fall into order-preserving key-range buckets, each bucket is ranked by one task, and
-    a bucket's offset is the row count of all lower buckets. The offsets table has one row
-    per non-empty bucket, about ``rows / ROWS_PER_BUCKET``, which bounds what is broadcast.
-    Ranks depend only on key values, so reruns, retries and other partitionings agree.
+    Each range of rows is ranked by one task, after the row count of all lower ranges. The table
+    of these counts has one row per range. NULLs come first, and every row gets a rank. Where
+    ``order_by`` tells all rows apart, reruns and other partitionings give the same ranks.
     """
-    keyed = add_range_buckets(rows, order_by, ROWS_PER_BUCKET, MAX_BUCKETS)
-    if keyed is None:
-        return rows.withColumn(rank_col, F.lit(None).cast("long")).limit(0)
-    buckets = list(BUCKET_COLUMNS)
-    counts = keyed.groupBy(*buckets).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(*buckets).rowsBetween(Window.unboundedPreceding, 0)
-    offsets = counts.select(*buckets, (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
-    local = F.row_number().over(Window.partitionBy(*buckets).orderBy(order_by))
+    keys = [order_by] if isinstance(order_by, str) else list(order_by)
+    ranged = add_ranges(rows, keys, ROWS_PER_RANGE)
+    earlier = Window.orderBy(RANGE_COLUMN).rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranged.groupBy(RANGE_COLUMN).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(RANGE_COLUMN, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy(RANGE_COLUMN).orderBy(*keys))
     return (
-        keyed.withColumn("_local", local)
-        .join(F.broadcast(offsets), buckets)
+        ranged.withColumn("_local", local)
+        .join(offsets, RANGE_COLUMN)
         .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop(*buckets, "_local", "_offset")
+        .drop(RANGE_COLUMN, "_local", "_offset")
     )
 
 
@@ -78,7 +74,7 @@ def next_id(existing: DataFrame, key: str) -> int:
 
 def assign_ids(
     rows: DataFrame,
-    order_by: str,
+    order_by: str | Sequence[str],
     id_col: str,
     start_id: int | None = None,
     existing: DataFrame | None = None,
@@ -196,10 +192,11 @@ def prepare_rows(
     order_by: str | None = None,
 ) -> DataFrame:
     """Rows for a subset of columns made whole: defaults filled and, when the table generates
-    its key and the rows lack it, new ids above the existing maximum in ``order_by`` order."""
+    its key and the rows lack it, new ids above the existing maximum in ``order_by`` order, by
+    default that of all columns."""
     key = primary_key(table)
     if table in GENERATED_KEYS and key not in rows.columns:
-        order_by = order_by or rows.columns[0]
+        order_by = order_by or rows.columns
         rows = assign_ids(rows, order_by, key, existing=existing, existing_key=key)
     return apply_defaults(rows, table, as_of)
 

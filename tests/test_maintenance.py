@@ -24,7 +24,7 @@ def test_apply_defaults_keeps_explicit_nulls(spark):
 
 @pytest.mark.parametrize("per_bucket,parts", [(1, 1), (3, 7), (1000, 3)])
 def test_rank_is_exact_and_independent_of_partitioning(spark, monkeypatch, per_bucket, parts):
-    monkeypatch.setattr(m, "ROWS_PER_BUCKET", per_bucket)
+    monkeypatch.setattr(m, "ROWS_PER_RANGE", per_bucket)
     keys = [5, 9, 1000, 17, 3, 250, 251, 999999, 42]
     rows = spark.createDataFrame([(k,) for k in keys], "k long").repartition(parts)
     got = sorted((r["k"], r["new_id"]) for r in m.assign_ids(rows, "k", "new_id", start_id=100).collect())
@@ -77,8 +77,20 @@ def test_insert_select_opens_stock_rows(spark):
 
 
 def test_rank_handles_keys_with_huge_gaps(spark, monkeypatch):
-    monkeypatch.setattr(m, "ROWS_PER_BUCKET", 4)
+    monkeypatch.setattr(m, "ROWS_PER_RANGE", 4)
     keys = list(range(1, 41)) + [10**15, 10**15 + 7, 2 * 10**15]
     rows = spark.createDataFrame([(k,) for k in reversed(keys)], "k long").repartition(5)
     got = sorted((r["k"], r["rank"]) for r in m.rank_rows(rows, "k").collect())
     assert got == [(k, i + 1) for i, k in enumerate(sorted(keys))]
+
+
+def test_ranks_of_large_close_and_single_keys(spark):
+    for keys in ([2**60], [2**60, 2**60 + 1, 2**60 + 2], [-(2**63), 0, 2**53 + 1, 2**53 + 2, 2**63 - 1]):
+        rows = spark.createDataFrame([(k,) for k in reversed(keys)], "k long")
+        assert sorted(tuple(r) for r in m.rank_rows(rows, "k").collect()) == [(k, n + 1) for n, k in enumerate(keys)]
+
+
+def test_rows_without_a_key_are_ranked_too(spark):
+    rows = spark.createDataFrame([("b", None), ("a", None), (None, 1)], "name string, n long")
+    ranked = m.rank_rows(rows, ["name", "n"]).collect()
+    assert sorted((r["rank"], r["name"]) for r in ranked) == [(1, None), (2, "a"), (3, "b")]

@@ -44,7 +44,7 @@ def test_respelling_rows_keeps_frequencies(spark, picks):
 @FAST
 @given(keys=st.lists(st.integers(-(10**15), 10**15), min_size=1, max_size=60, unique=True), parts=st.integers(1, 6))
 def test_ranks_are_exact_for_any_keys(spark, monkeypatch, keys, parts):
-    monkeypatch.setattr(m, "ROWS_PER_BUCKET", 3)
+    monkeypatch.setattr(m, "ROWS_PER_RANGE", 3)
     rows = spark.createDataFrame([(k,) for k in keys], "k long").repartition(parts)
     got = sorted((r["k"], r["rank"]) for r in m.rank_rows(rows, "k").collect())
     assert got == [(k, i + 1) for i, k in enumerate(sorted(keys))]
