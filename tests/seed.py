@@ -1,7 +1,8 @@
-"""A small hand-made shop, shaped like the classic seed: 3 users, 4 products, 4 orders.
+"""A small bakery: four customers, five products and five orders, one of them cancelled.
 
-All names, emails and texts are made up for the tests. Every timestamp is AS_OF unless a
-test says otherwise, so no date filter excludes anything.
+All names, figures and texts are made up for the tests. The baguette was never sold, and order
+305 charges 1.00 less than its line. Every timestamp is AS_OF unless a test says otherwise, so
+no date filter excludes anything.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from shopflow.schema import TABLES
 from shopflow.sources.tables import Tables
 
 AS_OF = dt.datetime(2024, 6, 15, 12, 0, 0)
-U1, U2, U3 = 11, 12, 13
+U1, U2, U3, U4 = 11, 12, 13, 14
 
 
 def rows(spark: SparkSession, table: str, data: list[tuple]):
@@ -27,62 +28,69 @@ def seed(spark: SparkSession, **overrides) -> Tables:
     data = {
         "accounts": [
             (U1, "User One", "u1@example.com", "0000000001", "h" * 60, t),
-            (U2, "User Two", "u2@example.com", "0000000002", "h" * 60, t),
-            (U3, "User Three", "u3@example.com", None, "h" * 60, t),
+            (U2, "User Two", "u2@example.com", None, "h" * 60, t),
+            (U3, "User Three", "u3@example.com", "0000000003", "h" * 60, t),
+            (U4, "User Four", "u4@example.com", None, "h" * 60, t),
         ],
-        "product_categories": [(1, "K1", None), (2, "K2", None), (3, "K3", None)],
+        "product_categories": [(1, "Bread", None), (2, "Cakes", None)],
         "products": [
-            (1, 1, "P1", "B", D("79999.00"), None, t),
-            (2, 1, "P2", "B", D("69999.00"), None, t),
-            (3, 2, "P3", "B", D("89999.00"), None, t),
-            (4, 3, "P4", "B", D("999.00"), None, t),
+            (1, 1, "Rye loaf", "B", D("4.50"), None, t),
+            (2, 1, "Seed roll", "B", D("0.80"), None, t),
+            (3, 2, "Plum cake", "B", D("18.00"), None, t),
+            (4, 2, "Almond tart", "B", D("6.25"), None, t),
+            (5, 1, "Baguette", "B", D("2.40"), None, t),
         ],
-        "stock_levels": [(1, 50, 0, t), (2, 40, 0, t), (3, 20, 0, t), (4, 200, 0, t)],
-        "carts": [(101, U1, t, t), (102, U2, t, t)],
+        "stock_levels": [(1, 12, 0, t), (2, 90, 6, t), (3, 5, 0, t), (4, 30, 0, t), (5, 7, 1, t)],
+        "carts": [(101, U3, t, t), (102, U1, t, t), (103, U4, t, t)],
         "cart_lines": [
-            (201, 101, 1, 1, D("79999.00"), t),
-            (202, 101, 2, 1, D("69999.00"), t),
-            (203, 102, 4, 2, D("999.00"), t),
+            (201, 101, 2, 10, D("0.80"), t),
+            (202, 101, 5, 1, D("2.40"), t),
+            (203, 102, 3, 1, D("18.00"), t),
+            (204, 103, 2, 4, D("0.80"), t),
         ],
         "shop_orders": [
-            (301, U1, U1, t, D("79999.00"), D("0.00"), "Delivered"),
-            (302, U1, U1, t, D("169998.00"), D("0.00"), "Delivered"),
-            (303, U2, U2, t, D("999.00"), D("0.00"), "Delivered"),
-            (304, U3, U3, t, D("89999.00"), D("0.00"), "Shipped"),
+            (301, U2, None, t, D("18.60"), D("0.00"), "Delivered"),
+            (302, U3, None, t, D("18.00"), D("2.50"), "Shipped"),
+            (303, U2, None, t, D("22.75"), D("0.00"), "Processing"),
+            (304, U1, None, t, D("27.00"), D("0.00"), "Cancelled"),
+            (305, U1, None, t, D("35.00"), D("2.50"), "Delivered"),
         ],
         "order_lines": [
-            (401, 301, 1, 1, D("79999.00"), D("79999.00")),
-            (402, 302, 1, 1, D("79999.00"), D("79999.00")),
-            (403, 302, 2, 1, D("69999.00"), D("69999.00")),
-            (404, 303, 4, 1, D("999.00"), D("999.00")),
-            (405, 304, 3, 1, D("89999.00"), D("89999.00")),
+            (401, 301, 2, 12, D("0.80"), D("9.60")),
+            (402, 301, 1, 2, D("4.50"), D("9.00")),
+            (403, 302, 3, 1, D("18.00"), D("18.00")),
+            (404, 303, 4, 3, D("6.25"), D("18.75")),
+            (405, 303, 2, 5, D("0.80"), D("4.00")),
+            (406, 304, 1, 6, D("4.50"), D("27.00")),
+            (407, 305, 3, 2, D("18.00"), D("36.00")),
         ],
         "payments": [
-            (501, 301, "Card", "SUCCESS", D("79999.00"), t, '{"ref": 1}'),
-            (502, 302, "Card", "SUCCESS", D("169998.00"), t, '{"ref": 2}'),
-            (503, 303, "COD", "SUCCESS", D("999.00"), t, None),
-            (504, 304, "UPI", "INITIATED", D("89999.00"), None, "{}"),
+            (501, 301, "UPI", "SUCCESS", D("18.60"), t, '{"ref": 1}'),
+            (502, 302, "Card", "FAILED", D("18.00"), None, "{}"),
+            (503, 302, "Card", "SUCCESS", D("18.00"), t, '{"ref": 3}'),
+            (504, 303, "COD", "INITIATED", D("22.75"), None, None),
+            (505, 305, "NetBanking", "SUCCESS", D("35.00"), t, None),
         ],
         "product_reviews": [
-            (601, 1, U1, 5, "t", "b", t),
-            (602, 2, U2, 4, "t", "b", t),
-            (603, 3, U3, 5, None, None, t),
-            (604, 4, U1, 3, None, None, t),
+            (601, 3, U1, 5, "t", "b", t),
+            (602, 2, U2, 2, None, None, t),
+            (603, 3, U3, 4, "t", None, t),
+            (604, 1, U3, 4, None, None, t),
         ],
         "product_views": [
-            (701, 1, U1, "s1", t),
-            (702, 1, U2, "s2", t),
-            (703, 1, U3, "s3", t),
-            (704, 2, U1, "s1", t),
-            (705, 3, U2, "s2", t),
+            (701, 3, U1, "s1", t),
+            (702, 3, U3, "s2", t),
+            (703, 5, U1, "s1", t),
+            (704, 4, U2, "s3", t),
+            (705, 3, None, "s4", t),
+            (706, 5, U3, "s2", t),
         ],
         "search_logs": [
-            (801, U1, "q1", 10, t),
-            (802, U1, "q2", 8, t),
-            (803, U2, "q3", 5, t),
-            (804, U3, "q4", 12, t),
-            (805, U3, "q5", 4, t),
-            (806, U1, "q1", 10, t),
+            (801, U2, "rolls", 2, t),
+            (802, U1, "cake", 1, t),
+            (803, None, "rolls", 2, t),
+            (804, U3, "tart", 1, t),
+            (805, U3, "bagel", 0, t),
         ],
     }
     data.update(overrides)

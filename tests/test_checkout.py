@@ -7,7 +7,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from seed import AS_OF, U1, U2, seed
+from seed import AS_OF, U1, U2, U3, seed
 from shopflow.operators import checkout as co
 from shopflow.operators.inventory import inventory_decrement
 
@@ -22,26 +22,26 @@ def loaded(spark):
 
 def test_loading_applies_the_trigger(spark):
     t = loaded(spark)
-    assert sorted((r["product_id"], r["stock"]) for r in t["stock_levels"].collect()) == [(1, 48), (2, 39), (3, 19), (4, 199)]
+    assert sorted((r["product_id"], r["stock"]) for r in t["stock_levels"].collect()) == [(1, 4), (2, 73), (3, 2), (4, 27), (5, 7)]
 
 
 def test_cart_totals(spark):
     t = seed(spark)
-    carts = spark.createDataFrame([(101, U1, None, None), (102, U2, None, None), (103, U2, None, None)], "cart_id long, user_id long, created_at timestamp_ntz, updated_at timestamp_ntz")
+    carts = spark.createDataFrame([(101, U3, None, None), (102, U1, None, None), (109, U2, None, None)], "cart_id long, user_id long, created_at timestamp_ntz, updated_at timestamp_ntz")
     got = {r["cart_id"]: r["total_amount"] for r in co.cart_totals(carts, t["cart_lines"]).collect()}
-    assert got == {101: D("149998.00"), 102: D("1998.00"), 103: None}
+    assert got == {101: D("10.40"), 102: D("18.00"), 109: None}
 
 
 def test_checkout_two_carts(spark):
     t = loaded(spark)
-    requests = spark.createDataFrame([(101, U1, U1), (102, U2, U2), (999, U2, None)], REQ)
+    requests = spark.createDataFrame([(101, U3, 31), (102, U1, 32), (999, U2, None)], REQ)
     r = co.checkout(requests, t["cart_lines"], t["products"], t["shop_orders"], t["order_lines"], t["stock_levels"], AS_OF)
-    assert sorted(tuple(x) for x in r.outcome.collect()) == [(101, 305), (102, 306), (999, None)]
+    assert sorted(tuple(x) for x in r.outcome.collect()) == [(101, 306), (102, 307), (999, None)]
     new = sorted((x["order_id"], x["status"], x["total_amount"]) for x in r.new_orders.collect())
-    assert new == [(305, "Pending", D("149998.00")), (306, "Pending", D("1998.00"))]
-    assert sorted(x["order_item_id"] for x in r.new_lines.collect()) == [406, 407, 408]
-    assert sorted((x["product_id"], x["stock"]) for x in r.stock_levels.collect()) == [(1, 47), (2, 38), (3, 19), (4, 197)]
-    assert r.cart_lines.count() == 0
+    assert new == [(306, "Pending", D("10.40")), (307, "Pending", D("18.00"))]
+    assert sorted(x["order_item_id"] for x in r.new_lines.collect()) == [408, 409, 410]
+    assert sorted((x["product_id"], x["stock"]) for x in r.stock_levels.collect()) == [(1, 4), (2, 63), (3, 1), (4, 27), (5, 6)]
+    assert [x["cart_item_id"] for x in r.cart_lines.collect()] == [204]
     total = r.new_orders.agg(F.sum("total_amount")).first()[0]
     assert total == r.new_lines.agg(F.sum("total_price")).first()[0]
     again = co.checkout(requests, r.cart_lines, t["products"], r.shop_orders, r.order_lines, r.stock_levels, AS_OF)
@@ -70,12 +70,12 @@ def test_published_checkout_feeds_the_next_jobs(spark, scratch):
     from shopflow.sources.storage import SnapshotStore
 
     t = loaded(spark)
-    requests = spark.createDataFrame([(101, U1, U1), (102, U2, U2)], REQ)
+    requests = spark.createDataFrame([(101, U3, 31), (102, U1, 32)], REQ)
     root = os.path.join(scratch, "out")
     outcome, store, version = run_checkout(spark, t, requests, AS_OF, root)
     after = t.overlay(SnapshotStore(spark, root))
-    assert after["cart_lines"].count() == 0 and after["shop_orders"].count() == 6
-    assert after["accounts"].count() == 3
+    assert after["cart_lines"].count() == 1 and after["shop_orders"].count() == 7
+    assert after["accounts"].count() == 4
     before = [tuple(r) for r in reports.best_sellers(t["order_lines"], t["shop_orders"], t["products"]).collect()]
     assert [tuple(r) for r in reports.best_sellers(after["order_lines"], after["shop_orders"], after["products"]).collect()] == before
-    assert sorted((r["product_id"], r["stock"]) for r in after["stock_levels"].collect()) == [(1, 47), (2, 38), (3, 19), (4, 197)]
+    assert sorted((r["product_id"], r["stock"]) for r in after["stock_levels"].collect()) == [(1, 4), (2, 63), (3, 1), (4, 27), (5, 6)]

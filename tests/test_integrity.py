@@ -30,18 +30,18 @@ def test_planted_faults(spark):
         (14, "Four", "u4@example.com", None, "h" * 60, T),
     ]
     reviews = [tuple(r) for r in base["product_reviews"].collect()] + [(605, 1, U1, 0, None, None, T), (606, 1, U1, 6, None, None, T)]
-    orders = [tuple(r) for r in base["shop_orders"].collect()] + [(305, U1, U1, T, D("1.00"), D("0.00"), "Lost"), (306, 77, U1, T, D("1.00"), D("0.00"), "pending")]
-    payments = [tuple(r) for r in base["payments"].collect()] + [(505, 301, "card", "SUCCESS", D("1.00"), T, "{x"), (506, 301, "Card", "SUCCESS", D("1.00"), T, '{"a": 1, "a": 2}'), (507, 301, "Card", "SUCCESS", D("1.00"), T, "{} x")]
+    orders = [tuple(r) for r in base["shop_orders"].collect()] + [(306, U1, U1, T, D("1.00"), D("0.00"), "Lost"), (307, 77, U1, T, D("1.00"), D("0.00"), "pending")]
+    payments = [tuple(r) for r in base["payments"].collect()] + [(506, 301, "card", "SUCCESS", D("1.00"), T, "{x"), (507, 301, "Card", "SUCCESS", D("1.00"), T, '{"a": 1, "a": 2}'), (508, 301, "Card", "SUCCESS", D("1.00"), T, "{} x")]
     views = [tuple(r) for r in base["product_views"].collect()] + [(701, 1, U1, "s1", T)]
     t = seed(spark, accounts=accounts, product_reviews=reviews, shop_orders=orders, payments=payments, product_views=views)
     assert found(integrity.check_unique(t)) == [("accounts", "unique:email", U1), ("accounts", "unique:email", U2)]
     assert found(integrity.check_rating_range(t["product_reviews"])) == [("product_reviews", "rating_range", 605), ("product_reviews", "rating_range", 606)]
-    assert found(integrity.check_enums(t)) == [("shop_orders", "enum:status", 305)]
+    assert found(integrity.check_enums(t)) == [("shop_orders", "enum:status", 306)]
     assert found(integrity.check_types(t)) == [("accounts", "length:phone", U2)]
-    assert found(integrity.check_json(t["payments"])) == [("payments", "json", 505), ("payments", "json", 507)]
+    assert found(integrity.check_json(t["payments"])) == [("payments", "json", 506), ("payments", "json", 508)]
     assert found(integrity.check_not_null(t)) == [("accounts", "not_null:full_name", U3)]
     assert found(integrity.check_primary_keys(t)) == [("product_views", "primary_key", 701)]
-    assert found(integrity.check_foreign_keys(t)) == [("shop_orders", "fk:user_id", 306)]
+    assert found(integrity.check_foreign_keys(t)) == [("shop_orders", "fk:user_id", 307)]
 
 
 def test_two_null_phones_do_not_collide_and_null_keys_are_reported(spark):
@@ -50,7 +50,7 @@ def test_two_null_phones_do_not_collide_and_null_keys_are_reported(spark):
     t = seed(spark, carts=carts)
     assert found(integrity.check_unique(t)) == []
     assert found(integrity.check_primary_keys(t)) == [("carts", "primary_key", None)]
-    assert base["accounts"].where("phone is null").count() == 1
+    assert base["accounts"].where("phone is null").count() == 2
 
 
 def test_normalize_enums(spark):

@@ -8,7 +8,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from seed import AS_OF, U1, seed
+from seed import AS_OF, U1, U2, seed
 from shopflow.operators import maintenance as m
 
 NEW = dt.datetime(2025, 1, 1)
@@ -34,7 +34,7 @@ def test_rank_is_exact_and_independent_of_partitioning(spark, monkeypatch, per_b
 def test_assign_ids_continue_above_existing(spark):
     t = seed(spark)
     got = m.assign_ids(t["cart_lines"].select("cart_item_id"), "cart_item_id", "id", existing=t["order_lines"], existing_key="order_item_id")
-    assert sorted(r["id"] for r in got.collect()) == [406, 407, 408]
+    assert sorted(r["id"] for r in got.collect()) == [408, 409, 410, 411]
 
 
 def test_touch_updated_at(spark):
@@ -48,19 +48,19 @@ def test_touch_updated_at(spark):
 def test_null_predicate_neither_updates_nor_deletes(spark):
     views = seed(spark)["product_views"].union(spark.createDataFrame([(709, 1, None, "s", AS_OF)], seed(spark)["product_views"].schema))
     kept = m.delete_where(views, F.col("user_id") == U1)
-    assert kept.count() == 4 and kept.where("user_id is null").count() == 1
+    assert kept.count() == 5 and kept.where("user_id is null").count() == 2
     updated = m.update_where(views, F.col("user_id") == U1, {"session_id": F.lit("x")})
-    assert updated.where("session_id = 'x'").count() == 2 and updated.count() == 6
+    assert updated.where("session_id = 'x'").count() == 2 and updated.count() == 7
 
 
 def test_insert_rows_defaults_ids_and_rejection(spark):
     t = seed(spark)
-    new = spark.createDataFrame([(13,)], "user_id long")
+    new = spark.createDataFrame([(U2,)], "user_id long")
     carts = m.insert_rows(new, "carts", t["carts"], NEW, parents={"accounts": t["accounts"]})
-    added = carts.where("user_id = 13").first()
-    assert (added["cart_id"], added["created_at"], added["updated_at"]) == (103, NEW, NEW)
+    added = carts.where(F.col("user_id") == U2).first()
+    assert (added["cart_id"], added["created_at"], added["updated_at"]) == (104, NEW, NEW)
     with pytest.raises(m.RejectedBatch):
-        m.insert_rows(spark.createDataFrame([(13,), (U1,)], "user_id long"), "carts", t["carts"], NEW)
+        m.insert_rows(spark.createDataFrame([(U2,), (U1,)], "user_id long"), "carts", t["carts"], NEW)
     with pytest.raises(m.RejectedBatch):
         m.insert_rows(spark.createDataFrame([(77,)], "user_id long"), "carts", t["carts"], NEW, parents={"accounts": t["accounts"]})
     # A made-up review with a rating outside 1 to 5.
@@ -73,7 +73,7 @@ def test_insert_select_opens_stock_rows(spark):
     t = seed(spark, stock_levels=[(1, 3, 0, AS_OF)])
     missing = t["products"].select("product_id").join(t["stock_levels"], "product_id", "left_anti")
     got = m.insert_select(missing, "stock_levels", t["stock_levels"], NEW)
-    assert sorted(tuple(r) for r in got.collect()) == [(1, 3, 0, AS_OF), (2, 0, 0, NEW), (3, 0, 0, NEW), (4, 0, 0, NEW)]
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 3, 0, AS_OF), (2, 0, 0, NEW), (3, 0, 0, NEW), (4, 0, 0, NEW), (5, 0, 0, NEW)]
 
 
 def test_rank_handles_keys_with_huge_gaps(spark, monkeypatch):

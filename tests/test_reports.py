@@ -7,7 +7,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from seed import AS_OF, U1, seed
+from seed import AS_OF, U1, U2, seed
 from shopflow.operators import reports
 
 T = AS_OF
@@ -20,49 +20,51 @@ def names(df, *cols):
 def test_best_sellers_and_units(spark):
     t = seed(spark)
     assert names(reports.best_sellers(t["order_lines"], t["shop_orders"], t["products"]), "product_name", "qty_sold") == [
-        ("P1", 2), ("P2", 1), ("P3", 1), ("P4", 1)
+        ("Seed roll", 17), ("Plum cake", 3), ("Almond tart", 3), ("Rye loaf", 2)
     ]
     units = sorted(names(reports.units_sold_by_product(t["order_lines"], t["products"]), "product_name", "total_sold"))
-    assert units == [("P1", 2), ("P2", 1), ("P3", 1), ("P4", 1)]
+    assert units == [("Almond tart", 3), ("Plum cake", 3), ("Rye loaf", 8), ("Seed roll", 17)]
 
 
 def test_category_reports(spark):
     t = seed(spark)
-    expected = [("K1", D("229997.00")), ("K2", D("89999.00")), ("K3", D("999.00"))]
+    expected = [("Cakes", D("72.75")), ("Bread", D("49.60"))]
     all_status = reports.category_revenue_all(t["product_categories"], t["products"], t["order_lines"], t["shop_orders"])
     assert names(all_status, "category_name", "revenue") == expected
     gross = reports.gross_revenue_by_category(t["order_lines"], t["products"], t["product_categories"])
     assert names(gross, "category_name", "revenue") == expected
     ful = reports.category_revenue_fulfilled(t["order_lines"], t["products"], t["product_categories"], t["shop_orders"])
     assert names(ful, "category_name", "revenue", "orders_count") == [
-        ("K1", D("229997.00"), 2), ("K2", D("89999.00"), 1), ("K3", D("999.00"), 1)
+        ("Cakes", D("72.75"), 3), ("Bread", D("22.60"), 2)
     ]
 
 
 def test_cancelled_order_counts_only_in_all_status_reports(spark):
     base = seed(spark)
-    orders = [tuple(r) for r in base["shop_orders"].collect()] + [(305, U1, U1, T, D("999.00"), D("0.00"), "Cancelled")]
-    lines = [tuple(r) for r in base["order_lines"].collect()] + [(406, 305, 4, 1, D("999.00"), D("999.00"))]
-    t = seed(spark, shop_orders=orders, order_lines=lines, product_categories=[(1, "K1", None), (2, "K2", None), (3, "K3", None), (4, "Empty", None)])
+    orders = [tuple(r) for r in base["shop_orders"].collect()] + [(306, U1, None, T, D("6.25"), D("0.00"), "Cancelled")]
+    lines = [tuple(r) for r in base["order_lines"].collect()] + [(408, 306, 4, 1, D("6.25"), D("6.25"))]
+    t = seed(spark, shop_orders=orders, order_lines=lines, product_categories=[(1, "Bread", None), (2, "Cakes", None), (3, "Empty", None)])
     all_status = dict(names(reports.category_revenue_all(t["product_categories"], t["products"], t["order_lines"], t["shop_orders"]), "category_name", "revenue"))
-    assert all_status["K3"] == D("1998.00") and all_status["Empty"] == D("0.00")
+    assert all_status["Cakes"] == D("79.00") and all_status["Empty"] == D("0.00")
     only = dict(names(reports.category_revenue_all(t["product_categories"], t["products"], t["order_lines"], t["shop_orders"], fulfilled_only=True), "category_name", "revenue"))
-    assert only["K3"] == D("999.00")
+    assert only["Cakes"] == D("72.75")
     ful = dict(names(reports.category_revenue_fulfilled(t["order_lines"], t["products"], t["product_categories"], t["shop_orders"]), "category_name", "revenue"))
-    assert ful["K3"] == D("999.00") and "Empty" not in ful
+    assert ful["Cakes"] == D("72.75") and "Empty" not in ful
     gross = dict(names(reports.gross_revenue_by_category(t["order_lines"], t["products"], t["product_categories"]), "category_name", "revenue"))
-    assert gross["K3"] == D("1998.00") and "Empty" not in gross
+    assert gross["Cakes"] == D("79.00") and "Empty" not in gross
 
 
 def test_user_history_and_views(spark):
     t = seed(spark)
-    hist = reports.user_order_history(t["shop_orders"], t["order_lines"], t["products"], U1)
-    assert sorted(names(hist, "order_id", "order_item_id", "product_name")) == [(301, 401, "P1"), (302, 402, "P1"), (302, 403, "P2")]
+    hist = reports.user_order_history(t["shop_orders"], t["order_lines"], t["products"], U2)
+    assert sorted(names(hist, "order_id", "order_item_id", "product_name")) == [
+        (301, 401, "Seed roll"), (301, 402, "Rye loaf"), (303, 404, "Almond tart"), (303, 405, "Seed roll")
+    ]
     viewed = reports.most_viewed_products(t["product_views"], t["products"], AS_OF)
-    assert names(viewed, "product_name", "views") == [("P1", 3), ("P2", 1), ("P3", 1)]
+    assert names(viewed, "product_name", "views") == [("Plum cake", 3), ("Baguette", 2), ("Almond tart", 1)]
     vs = reports.views_vs_sales(t["products"], t["product_views"], t["order_lines"], t["shop_orders"], AS_OF)
     assert names(vs, "product_name", "views_last_30d", "qty_sold_last_30d") == [
-        ("P1", 3, 2), ("P2", 1, 1), ("P3", 1, 1), ("P4", 0, 1)
+        ("Seed roll", 0, 17), ("Plum cake", 3, 3), ("Almond tart", 1, 3), ("Rye loaf", 0, 2), ("Baguette", 2, 0)
     ]
 
 
@@ -82,9 +84,11 @@ def test_view_cut_off_is_inclusive_and_open_ended(spark):
 def test_ratings_and_monthly_revenue(spark):
     t = seed(spark)
     ratings = names(reports.product_ratings(t["products"], t["product_reviews"]), "product_name", "avg_rating", "reviews_count")
-    assert ratings == [("P1", D("5.0000"), 1), ("P3", D("5.0000"), 1), ("P2", D("4.0000"), 1), ("P4", D("3.0000"), 1)]
+    assert ratings == [
+        ("Plum cake", D("4.5000"), 2), ("Rye loaf", D("4.0000"), 1), ("Seed roll", D("2.0000"), 1), ("Almond tart", None, 0), ("Baguette", None, 0)
+    ]
     months = names(reports.monthly_revenue(t["shop_orders"], AS_OF), "year_month", "revenue")
-    assert months == [("2024-06", D("340995.00"))]
+    assert months == [("2024-06", D("94.35"))]
 
 
 def test_rating_mean_rounds_half_up_and_skips_bad_ratings(spark):
@@ -97,7 +101,7 @@ def test_rating_mean_rounds_half_up_and_skips_bad_ratings(spark):
     assert got[2] == (D("1.6667"), 3)
     assert got[3] == (None, 0)
     order = [r["product_id"] for r in reports.product_ratings(t["products"], t["product_reviews"]).collect()]
-    assert order[-2:] == [3, 4]
+    assert order[-3:] == [3, 4, 5]
 
 
 def test_month_cut_off_clamps_to_month_end(spark):
@@ -130,33 +134,34 @@ def test_same_name_products_stay_separate(spark):
                 (3, 2, "P3", "B", D("1.00"), None, T), (4, 3, "P4", "B", D("1.00"), None, T)]
     t = seed(spark, products=products)
     assert sorted(names(reports.units_sold_by_product(t["order_lines"], t["products"]), "product_name", "total_sold")) == [
-        ("P3", 1), ("P4", 1), ("Same", 1), ("Same", 2)
+        ("P3", 3), ("P4", 3), ("Same", 8), ("Same", 17)
     ]
 
 
 def test_low_stock_and_restock(spark):
     t = seed(spark)
-    assert reports.low_stock_report(t["stock_levels"], t["products"], 10).count() == 0
-    stock = [(1, 48, 0, T), (2, 39, None, T), (3, 19, 0, T), (4, 199, 0, T), (9, -1, 0, T), (5, None, 0, T)]
+    assert reports.low_stock_report(t["stock_levels"], t["products"], 4).count() == 0
+    assert names(reports.low_stock_report(t["stock_levels"], t["products"], 10), "product_name", "stock") == [("Plum cake", 5), ("Baguette", 7)]
+    stock = [(1, 31, 0, T), (2, 24, None, T), (3, 8, 0, T), (4, 75, 0, T), (9, -1, 0, T), (5, None, 0, T)]
     t = seed(spark, stock_levels=stock)
-    assert names(reports.low_stock_report(t["stock_levels"], t["products"], 20), "product_name", "stock") == [("P3", 19)]
-    assert names(reports.low_stock_report(t["stock_levels"], t["products"], 40), "product_id", "reserved") == [(3, 0), (2, None)]
-    restock = reports.restock_candidates(t["stock_levels"], t["products"], t["order_lines"], t["shop_orders"], AS_OF, 40)
-    assert names(restock, "product_id", "qty_sold_30d") == [(3, 1), (2, 1)]
+    assert names(reports.low_stock_report(t["stock_levels"], t["products"], 20), "product_name", "stock") == [("Plum cake", 8)]
+    assert names(reports.low_stock_report(t["stock_levels"], t["products"], 25), "product_id", "reserved") == [(3, 0), (2, None)]
+    restock = reports.restock_candidates(t["stock_levels"], t["products"], t["order_lines"], t["shop_orders"], AS_OF, 25)
+    assert names(restock, "product_id", "qty_sold_30d") == [(2, 17), (3, 3)]
 
 
 def test_summaries(spark):
     t = seed(spark)
     pay = {r["order_id"]: r for r in reports.order_payment_summary(t["shop_orders"], t["payments"]).collect()}
-    assert pay[304]["paid_amount"] == D("0.00") and pay[304]["attempts"] == 1
-    assert pay[302]["paid_amount"] == D("169998.00")
+    assert pay[303]["paid_amount"] == D("0.00") and pay[303]["attempts"] == 1
+    assert pay[302]["paid_amount"] == D("18.00") and pay[302]["attempts"] == 2
     cust = {r["user_id"]: r for r in reports.customer_order_summary(t["accounts"], t["shop_orders"]).collect()}
-    assert (cust[U1]["orders"], cust[U1]["fulfilled_orders"], cust[U1]["fulfilled_revenue"]) == (2, 2, D("249997.00"))
+    assert (cust[U1]["orders"], cust[U1]["fulfilled_orders"], cust[U1]["fulfilled_revenue"]) == (2, 1, D("35.00"))
     recon = names(reports.order_total_reconciliation(t["shop_orders"], t["order_lines"]), "order_id", "difference")
-    assert recon == [(302, D("20000.00"))]
+    assert recon == [(305, D("-1.00"))]
     card = reports.product_scorecard(t["products"], t["product_views"], t["order_lines"], t["shop_orders"], t["product_reviews"], t["stock_levels"], AS_OF)
-    row = {r["product_id"]: r for r in card.collect()}[1]
-    assert (row["views_last_30d"], row["qty_sold_last_30d"], row["reviews_count"], row["stock"]) == (3, 2, 1, 50)
+    row = {r["product_id"]: r for r in card.collect()}[3]
+    assert (row["views_last_30d"], row["qty_sold_last_30d"], row["reviews_count"], row["stock"]) == (3, 3, 2, 5)
 
 
 def test_fulfilled_status_ignores_case_only(spark):
@@ -164,7 +169,7 @@ def test_fulfilled_status_ignores_case_only(spark):
               (303, U1, U1, T, D("1.00"), D("0.00"), None), (304, U1, U1, T, D("1.00"), D("0.00"), "Lost")]
     t = seed(spark, shop_orders=orders)
     got = names(reports.best_sellers(t["order_lines"], t["shop_orders"], t["products"]), "product_id", "qty_sold")
-    assert got == [(1, 1)]
+    assert got == [(2, 12), (1, 2)]
     assert t["shop_orders"].where(F.col("status").isNull()).count() == 1
 
 

@@ -24,7 +24,7 @@ def test_category_order_counts_match_exact_below_the_sketch_size(spark):
     exact = sorted(tuple(r) for r in reports.category_revenue_fulfilled(t["order_lines"], t["products"], t["product_categories"], t["shop_orders"]).collect())
     est = sorted(tuple(r) for r in approx.approx_category_order_counts(t["order_lines"], t["products"], t["product_categories"], t["shop_orders"]).collect())
     assert est == exact
-    assert exact[0][2] == D("229997.00")
+    assert exact[0][2] == D("22.60")
 
 
 def test_heavy_hitters_keep_groups_above_the_share(spark):
