@@ -92,25 +92,62 @@ def _json_validator():
 
     Python's parser is strict where RFC 8259 is (one value, no trailing text, no NaN, no
     leading zeros, no raw control characters) and, unlike Spark's variant parser, accepts
-    repeated names.
+    repeated names. Numbers stay text, so their length doesn't matter. Values nested too deep
+    for that parser are checked token by token. Each distinct text of a batch is parsed once.
     """
 
     def valid(values: pd.Series) -> pd.Series:
         import json
+        import re
+
+        token = re.compile(
+            r"""[ \t\n\r]*(?:([\[\]{},:])|("(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*")"""
+            r"""|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)"""
+        )
 
         def reject(name: str):
             raise ValueError(f"{name} is not JSON")
 
-        def ok(text: str | None) -> bool | None:
-            if text is None:
-                return None
+        def well_nested(text: str) -> bool:
+            text = text.rstrip(" \t\n\r")
+            at, opened, expected = 0, [], "value"
+            while at < len(text):
+                found = token.match(text, at)
+                if not found or expected == "end":
+                    return False
+                at, mark, inside = found.end(), found[1], opened[-1] if opened else None
+                if mark in ("[", "{") and expected in ("value", "value or ]"):
+                    opened.append(mark)
+                    expected = "value or ]" if mark == "[" else "name or }"
+                    continue
+                if mark == ":" and expected == ":":
+                    expected = "value"
+                    continue
+                if mark == "," and expected == "more":
+                    expected = "value" if inside == "[" else "name"
+                    continue
+                if found[2] and expected in ("name", "name or }"):
+                    expected = ":"
+                    continue
+                if mark in ("]", "}"):
+                    if inside != {"]": "[", "}": "{"}[mark] or expected not in ("more", f"value or {mark}", f"name or {mark}"):
+                        return False
+                    opened.pop()
+                elif mark or expected not in ("value", "value or ]"):
+                    return False
+                expected = "more" if opened else "end"
+            return expected == "end"
+
+        def ok(text: str) -> bool:
             try:
-                json.loads(text, parse_constant=reject)
-            except (ValueError, RecursionError):
+                json.loads(text, parse_constant=reject, parse_int=str, parse_float=str)
+            except RecursionError:
+                return well_nested(text)
+            except ValueError:
                 return False
             return True
 
-        return values.map(ok).astype("object")
+        return values.map({text: ok(text) for text in values.dropna().unique()}).astype("object")
 
     return valid
 

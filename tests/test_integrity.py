@@ -61,3 +61,15 @@ def test_normalize_enums(spark):
     assert got[("shop_orders", "status", "delivered")] == ("Delivered", 2)
     assert got[("shop_orders", "status", "Lost")] == (None, 1)
     assert got[("payments", "payment_method", "COD")] == ("COD", 1)
+
+
+def test_long_numbers_and_deep_nesting_are_valid_json():
+    import pandas as pd
+
+    deep = 50_000
+    good = ["9" * 5000, "[" * deep + "]" * deep, '{"a":' * deep + "[1, {}, []]" + "}" * deep + " ", '{"a": 1, "a": 2}', '"\\u00e9"']
+    bad = ["[" * deep + "]" * (deep - 1), "[" * deep + "1 2" + "]" * deep, "[" * deep + "1," + "]" * deep, "[" * deep + '{"a"}' + "]" * deep,
+           "[" * deep + "]" * deep + "x", "[" * deep + "}" + "]" * deep, "{} x", "NaN", "01", ""]
+    valid = integrity._json_validator()
+    assert valid(pd.Series([*good, None, *bad])).tolist()[: len(good)] == [True] * len(good)
+    assert not any(valid(pd.Series(bad)))
