@@ -201,7 +201,7 @@ def prepare_rows(
     return apply_defaults(rows, table, as_of)
 
 
-def insert_rows(
+def accepted_rows(
     rows: DataFrame,
     table: str,
     existing: DataFrame,
@@ -209,16 +209,28 @@ def insert_rows(
     order_by: str | None = None,
     parents: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Append rows given for some of the columns: defaults, new ids, then validation.
+    """Whole rows to add, made from some of their columns: defaults, new ids, then validation.
 
-    One bad row rejects the batch (``RejectedBatch``). Returns the table with the new rows.
-    The prepared rows are checkpointed so the ids that were validated are the ids appended.
+    One bad row rejects the batch (``RejectedBatch``). The prepared rows are checkpointed so the
+    ids that were validated are the ids returned.
     """
     prepared = prepare_rows(rows, table, existing, as_of, order_by).checkpoint()
     sample = insert_violations(prepared, table, existing, parents).limit(20).collect()
     if sample:
         raise RejectedBatch(table, [tuple(r) for r in sample])
-    return existing.unionByName(prepared)
+    return prepared
+
+
+def insert_rows(
+    rows: DataFrame,
+    table: str,
+    existing: DataFrame,
+    as_of: str | dt.datetime,
+    order_by: str | None = None,
+    parents: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """The table with ``accepted_rows`` added; ``changes.run_insert`` also stores them."""
+    return existing.unionByName(accepted_rows(rows, table, existing, as_of, order_by, parents))
 
 
 def insert_select(

@@ -23,7 +23,6 @@ from shopflow.functions.columns import (
     text_key,
     zero_if_null,
 )
-from shopflow.functions.keys import keep_keys
 from shopflow.schema import RATING_RANGE
 
 REVENUE = "decimal(22,2)"
@@ -117,13 +116,12 @@ def order_history(shop_orders: DataFrame, order_lines: DataFrame, products: Data
 def user_order_history(shop_orders: DataFrame, order_lines: DataFrame, products: DataFrame, user_id: int) -> DataFrame:
     """One user's order lines in any status, newest order first, then by line id.
 
-    The user's order ids are pushed to the line scan when there are few of them, so the
-    lines table is not read in full for one user.
+    The user filter reaches the scan of the orders, and the few orders left meet the lines in
+    one join, which adaptive execution broadcasts when they are measured to be small.
     """
     mine = shop_orders.where(F.col("user_id") == F.lit(user_id))
-    lines = keep_keys(order_lines, "order_id", mine.select("order_id"))
     return (
-        order_history(mine, lines, products)
+        order_history(mine, order_lines, products)
         .select(*HISTORY_COLUMNS)
         .orderBy(F.desc("order_date"), F.asc("order_item_id"))
     )
@@ -156,10 +154,19 @@ def most_viewed_products(
 
 
 def search_text_groups(search_logs: DataFrame) -> DataFrame:
-    """Search texts grouped ignoring case and accents; the label is the smallest spelling."""
-    return search_logs.groupBy(text_key("query_text").alias("text_key")).agg(
-        F.min("query_text").alias("query_text"),
-        F.count(F.lit(1)).alias("freq"),
+    """Search texts grouped ignoring case and accents; the label is the smallest spelling.
+
+    Grouping by a collated key sorts its input, so equal texts are counted first, by hash, and
+    only the distinct ones are grouped by that key.
+    """
+    texts = search_logs.groupBy("query_text").agg(F.count(F.lit(1)).alias("freq"))
+    return merge_text_groups(texts)
+
+
+def merge_text_groups(texts: DataFrame) -> DataFrame:
+    """Counted texts (``query_text``, ``freq``) added up ignoring case and accents."""
+    return texts.groupBy(text_key("query_text").alias("text_key")).agg(
+        F.min("query_text").alias("query_text"), F.sum("freq").cast("long").alias("freq")
     )
 
 
@@ -561,18 +568,18 @@ def repeat_purchase_rate(shop_orders: DataFrame, days: int = 90) -> DataFrame:
     """Per cohort (month of a user's first fulfilled order): customers, those with another
     fulfilled order within ``days`` after the first, and their share rounded half up to 4 places.
 
-    No window runs per user, so a user with very many orders is never one task's partition:
-    first dates come from a partially aggregated group-by, orders meet them in a join that
-    adaptive execution can split by skew, and the repeat test is a second group-by.
+    Orders are first counted per user and day, with the day's earliest time, so that a user with
+    very many orders brings one row per day to the join. That is enough: a second order on the
+    first day is within any window of a day or more, and a later day counts by its earliest order.
     """
-    orders = shop_orders.where(F.col("user_id").isNotNull() & fulfilled("status")).select("user_id", "order_date")
-    firsts = orders.groupBy("user_id").agg(F.min("order_date").alias("first_date"))
-    window_end = F.col("first_date") + F.make_dt_interval(F.lit(days))
-    per_user = (
-        orders.join(firsts, "user_id")
-        .groupBy("user_id", "first_date")
-        .agg(F.sum((F.col("order_date") <= window_end).cast("long")).alias("_n"))
+    orders = shop_orders.where(F.col("user_id").isNotNull() & fulfilled("status"))
+    per_day = orders.groupBy("user_id", F.to_date("order_date").alias("_day")).agg(
+        F.min("order_date").alias("_earliest"), F.count(F.lit(1)).alias("_orders")
     )
+    firsts = per_day.groupBy("user_id").agg(F.min("_earliest").alias("first_date"))
+    window_end = F.col("first_date") + F.make_dt_interval(F.lit(days))
+    near = F.when(F.col("_earliest") == F.col("first_date"), F.col("_orders")).when(F.col("_earliest") <= window_end, F.lit(1))
+    per_user = per_day.join(firsts, "user_id").groupBy("user_id", "first_date").agg(F.sum(near).alias("_n"))
     cohorts = per_user.groupBy(F.date_format("first_date", "yyyy-MM").alias("cohort_month")).agg(
         F.count(F.lit(1)).alias("customers"), F.sum((F.col("_n") >= 2).cast("long")).alias("repeat_customers")
     )

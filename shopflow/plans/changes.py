@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from shopflow.operators import checkout as co
 from shopflow.operators import deletes
-from shopflow.schema import TABLES
-from shopflow.sources.storage import SnapshotStore
+from shopflow.operators.maintenance import accepted_rows
+from shopflow.schema import RELATIONSHIPS, TABLES
+from shopflow.sources.storage import ADDED, SnapshotStore
 
 COUNT_SCHEMA = "table_name string, rows_before long, rows_after long"
 
@@ -30,6 +31,7 @@ def run_checkout(
 ) -> tuple[DataFrame, SnapshotStore, str]:
     """Check out every request and publish orders, lines, stock and cart lines together.
 
+    Of orders and their lines only the new ones are written, however long the history is.
     Returns the request outcome (cart_id, order_id or NULL), the store and the new version.
     """
     t = tables
@@ -39,8 +41,8 @@ def run_checkout(
     store = SnapshotStore(spark, out_root)
     version = store.publish(
         {
-            "shop_orders": result.shop_orders,
-            "order_lines": result.order_lines,
+            f"{ADDED}shop_orders": result.new_orders.select(*t["shop_orders"].columns),
+            f"{ADDED}order_lines": result.new_lines.select(*t["order_lines"].columns),
             "stock_levels": result.stock_levels,
             "cart_lines": result.cart_lines,
             "checkout_outcome": result.outcome,
@@ -49,6 +51,26 @@ def run_checkout(
     return store.read("checkout_outcome", schema="cart_id long, order_id long", version=version), store, version
 
 
+def run_insert(
+    spark: SparkSession,
+    rows: DataFrame,
+    table: str,
+    tables: Mapping[str, DataFrame],
+    as_of: str | dt.datetime,
+    out_root: str,
+    order_by: str | None = None,
+) -> DataFrame:
+    """Validate rows or a query's result, store them as additions to a table, and return it with them.
+
+    The table's present rows are not written again. A rejected batch stores nothing.
+    """
+    parents = {rel.parent: tables[rel.parent] for rel in RELATIONSHIPS if rel.child == table}
+    new = accepted_rows(rows, table, tables[table], as_of, order_by, parents)
+    store = SnapshotStore(spark, out_root)
+    version = store.publish({f"{ADDED}{table}": new})
+    return tables[table].unionByName(store.read(f"{ADDED}{table}", schema=TABLES[table], version=version))
+
+
 def _counts(spark: SparkSession, before: Mapping[str, DataFrame], store: SnapshotStore, version: str) -> list[tuple]:
     return [(name, df.count(), store.read(name, schema=TABLES[name], version=version).count()) for name, df in before.items()]
 

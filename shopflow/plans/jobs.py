@@ -23,6 +23,8 @@ from shopflow.streaming import jobs as streams
 from shopflow.streaming.batches import stream_table
 
 REPORT_AS_OF = dt.datetime(2025, 1, 1)
+#: Account ids start here.
+FIRST_USER = 1_000_000_000_001
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -212,14 +214,10 @@ def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
     return publish.integrity_audit(spark, _t(spark, root), publish.output_root(spark, "integrity_audit", root))
 
 
-def publish_reports(spark: SparkSession, root: str, as_of=REPORT_AS_OF, user_id: int | None = None) -> DataFrame:
+def publish_reports(spark: SparkSession, root: str, as_of=REPORT_AS_OF, user_id: int = FIRST_USER) -> DataFrame:
     """Write the standard reports, one folder each, as one version; the user history is
-    for ``user_id`` (by default the first account)."""
-    t = _t(spark, root)
-    if user_id is None:
-        first = t["accounts"].agg({"user_id": "min"}).first()[0]
-        user_id = int(first) if first is not None else 0
-    return publish.publish_reports(spark, t, publish.output_root(spark, "publish_reports", root), as_of, user_id)
+    for ``user_id`` (by default the first account ever opened)."""
+    return publish.publish_reports(spark, _t(spark, root), publish.output_root(spark, "publish_reports", root), as_of, user_id)
 
 
 def register_views(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:

@@ -17,13 +17,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.columns import days_before
 from shopflow.operators import integrity, reports
-from shopflow.sources.storage import SnapshotStore, shared_dir, write_tasks
-
-HISTORY_SCHEMA = (
-    "user_id long, order_id long, order_date timestamp_ntz, status string, total_amount decimal(12,2), "
-    "order_item_id long, product_id long, product_name string, qty int, unit_price decimal(12,2), "
-    "total_price decimal(12,2)"
-)
+from shopflow.sources.storage import SnapshotStore, shared_dir, stored, write_tasks
 
 
 def output_root(spark: SparkSession, job: str, source: str | None = None) -> str:
@@ -105,16 +99,16 @@ def order_history_export(spark: SparkSession, tables: Mapping[str, DataFrame], o
 
     Rows are range-partitioned on (user, date, line) so that a user with very many orders is
     split over several tasks while most users land in one file; each file is sorted newest
-    order first.
+    order first. The joined rows are stored before, which gives their size and saves the range
+    sampling a second join. They are returned by user, newest order first, from there, since
+    listing a folder per user would take the driver long.
     """
-    history = reports.order_history(tables["shop_orders"], tables["order_lines"], tables["products"])
-    laid_out = history.repartitionByRange(
-        write_tasks(history), "user_id", F.desc("order_date"), "order_item_id"
-    ).sortWithinPartitions("user_id", F.desc("order_date"), "order_item_id")
+    history = stored(reports.order_history(tables["shop_orders"], tables["order_lines"], tables["products"]), "order_history")
+    order = ["user_id", F.desc("order_date"), F.asc("order_item_id")]
+    laid_out = history.repartitionByRange(write_tasks(history), *order).sortWithinPartitions(*order)
     store = SnapshotStore(spark, out_root)
-    version = store.publish({"order_history": laid_out}, partition_by={"order_history": ["user_id"]})
-    written = store.read("order_history", schema=HISTORY_SCHEMA, version=version)
-    return written.select(*[c.split(" ")[0] for c in HISTORY_SCHEMA.split(", ")])
+    store.publish({"order_history": laid_out}, partition_by={"order_history": ["user_id"]})
+    return history.orderBy(*order)
 
 
 def integrity_audit(spark: SparkSession, tables: Mapping[str, DataFrame], out_root: str) -> DataFrame:

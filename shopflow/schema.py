@@ -229,10 +229,6 @@ RELATIONSHIPS: tuple[Relationship, ...] = (
 )
 
 
-def children_of(parent: str) -> tuple[Relationship, ...]:
-    return tuple(r for r in RELATIONSHIPS if r.parent == parent)
-
-
 # Column defaults. "as_of" stands for the insert time supplied by the caller.
 AS_OF = "as_of"
 DEFAULTS: dict[str, dict[str, object]] = {

@@ -41,14 +41,6 @@ def canonical(df: DataFrame, table: str) -> DataFrame:
     return out
 
 
-def split_rows(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows, canonical and de-duplicated; rejected rows with their rules)."""
-    ruled = with_row_rules(df, table)
-    accepted = canonical(ruled.where(F.size(RULES_COLUMN) == 0).drop(RULES_COLUMN), table).distinct()
-    rejected = ruled.where(F.size(RULES_COLUMN) > 0)
-    return accepted, rejected
-
-
 def load_raw_tables(spark: SparkSession, raw: Mapping[str, DataFrame], out_root: str) -> DataFrame:
     """Ingest every raw table into one committed snapshot; per-table read/loaded/quarantined counts.
 

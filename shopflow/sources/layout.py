@@ -24,10 +24,10 @@ def clustered(df: DataFrame, table: str) -> tuple[DataFrame, list[str]]:
     """The table arranged for its layout, and the folder-partition columns to write by."""
     keys, day_of = LAYOUTS[table]
     if day_of is None:
-        return df.repartitionByRange(*keys).sortWithinPartitions(*keys), []
+        return df.repartitionByRange(write_tasks(df), *keys).sortWithinPartitions(*keys), []
     with_day = df.withColumn(DAY_COLUMN, F.to_date(day_of))
     order = [DAY_COLUMN, *keys]
-    return with_day.repartitionByRange(write_tasks(with_day), *order).sortWithinPartitions(*order), [DAY_COLUMN]
+    return with_day.repartitionByRange(write_tasks(df), *order).sortWithinPartitions(*order), [DAY_COLUMN]
 
 
 def clustered_write(

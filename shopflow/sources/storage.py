@@ -50,22 +50,18 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 BYTES_PER_WRITE_TASK = 256 * 1024 * 1024
-MAX_WRITE_TASKS = 100_000
 
 
-def write_tasks(df: DataFrame) -> int:
-    """Tasks for a write split into many folders: at least two per core, more for big data.
+def write_tasks(table: DataFrame, bytes_each: int = BYTES_PER_WRITE_TASK) -> int:
+    """Tasks for laying out a stored table by key: one per ``bytes_each`` of its files, and at
+    least two per core.
 
     Adaptive execution would merge a small shuffle into one task, which then writes every
-    folder's file alone; folder-partitioned writes fix the count instead, from the cluster's
-    cores and the plan's size estimate.
+    folder's file alone, so such writes fix the count instead. Spark knows the size of stored
+    tables from their files; its estimates for joins are far too high, so store those first.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        size = 0
-    return int(max(2 * cores, min(MAX_WRITE_TASKS, -(-size // BYTES_PER_WRITE_TASK))))
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(2 * table.sparkSession.sparkContext.defaultParallelism, -(-size // bytes_each))
 
 
 def new_run_id() -> str:
@@ -78,6 +74,13 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/shopflow/{job}/{new_run_id()}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """The same rows, written once under the shared folder and read back from there."""
+    path = job_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     _, fs, hpath = _hadoop(spark, path)
     return bool(fs.exists(hpath))
@@ -111,6 +114,10 @@ def glob_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in found) if found else []
 
 
+#: Before a table's name in a version: rows added to that table, which is not written again.
+ADDED = "added/"
+
+
 class SnapshotStore:
     """Versioned multi-table snapshots: ``<root>/v=<version>/<table>`` plus commit markers."""
 
@@ -149,9 +156,9 @@ class SnapshotStore:
             raise RuntimeError(f"version {version} was committed twice")
         return version
 
-    def tables(self, version: str) -> list[str]:
-        """Names of the tables written in one version."""
-        return list_names(self.spark, f"{self.root}/v={version}")
+    def tables(self, version: str, kind: str = "") -> list[str]:
+        """Names of the tables written in one version; with ``ADDED``, of those it adds rows to."""
+        return list_names(self.spark, self.table_path(version, kind).rstrip("/"))
 
     def latest(self) -> str | None:
         versions = list_names(self.spark, f"{self.root}/{COMMITS}")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.schema import TABLE_NAMES, TABLES
+from shopflow.sources.storage import ADDED
 
 
 def table_path(root: str, name: str) -> str:
@@ -24,11 +25,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
-    """Select a table's declared columns in declared order, cast to their declared types."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLES[name].fields])
-
-
 class Tables(Mapping[str, DataFrame]):
     """One input snapshot: each table is read once and the same DataFrame is reused.
 
@@ -64,14 +60,18 @@ class Tables(Mapping[str, DataFrame]):
         return {n: self[n] for n in names}
 
     def overlay(self, store, version: str | None = None) -> Tables:
-        """This snapshot with every table that a published version holds read from there.
+        """This snapshot after the change that a version of the store holds.
 
-        Change jobs (checkout, deletes, ingest) publish only the tables they changed; reading
-        the rest from the base gives the whole state after the change.
+        Change jobs publish only the tables they changed, and for inserts only the new rows.
+        So this must be the snapshot that the change was made from; lay several changes over
+        the first one in turn.
         """
         version = version or store.latest()
-        written = set(store.tables(version))
-        return self.replace(**{n: store.read(n, schema=TABLES[n], version=version) for n in TABLES if n in written})
+        written, added = set(store.tables(version)), set(store.tables(version, ADDED))
+        changed = {n: store.read(n, schema=TABLES[n], version=version) for n in TABLES if n in written}
+        for n in added & set(TABLES):
+            changed[n] = self[n].unionByName(store.read(f"{ADDED}{n}", schema=TABLES[n], version=version))
+        return self.replace(**changed)
 
 
 def scan_tables(tables: Mapping[str, DataFrame], names: Iterable[str] = TABLE_NAMES) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
-from shopflow.functions.columns import text_key
 from shopflow.operators.inventory import inventory_decrement
+from shopflow.operators.reports import merge_text_groups, search_text_groups
 from shopflow.schema import TABLES
 from shopflow.streaming.batches import BatchLog, run_available
 
@@ -174,21 +174,13 @@ class SearchCounts:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.committed(batch_id) is not None:
             return
-        deltas = batch.groupBy(text_key("query_text").alias("_k")).agg(
-            F.min("query_text").alias("query_text"), F.count(F.lit(1)).alias("freq")
-        )
-        self.log.write(batch_id, {"deltas": deltas.select("query_text", "freq")})
+        self.log.write(batch_id, {"deltas": search_text_groups(batch).select("query_text", "freq")})
 
     def run(self, searches: DataFrame) -> None:
         run_available(searches, self.checkpoint, self.handle)
 
     def counts(self) -> DataFrame:
-        return (
-            self.log.read("deltas", SEARCH_DELTA_SCHEMA)
-            .groupBy(text_key("query_text").alias("_k"))
-            .agg(F.min("query_text").alias("query_text"), F.sum("freq").cast("long").alias("freq"))
-            .select("query_text", "freq")
-        )
+        return merge_text_groups(self.log.read("deltas", SEARCH_DELTA_SCHEMA)).select("query_text", "freq")
 
 
 LINE_SCHEMA = TABLES["order_lines"]

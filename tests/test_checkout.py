@@ -73,6 +73,8 @@ def test_published_checkout_feeds_the_next_jobs(spark, scratch):
     requests = spark.createDataFrame([(101, U3, 31), (102, U1, 32)], REQ)
     root = os.path.join(scratch, "out")
     outcome, store, version = run_checkout(spark, t, requests, AS_OF, root)
+    assert store.read("added/shop_orders", version=version).count() == outcome.where("order_id IS NOT NULL").count()
+    assert "order_lines" not in store.tables(version)  # earlier lines are not written again
     after = t.overlay(SnapshotStore(spark, root))
     assert after["cart_lines"].count() == 1 and after["shop_orders"].count() == 7
     assert after["accounts"].count() == 4

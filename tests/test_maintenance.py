@@ -94,3 +94,22 @@ def test_rows_without_a_key_are_ranked_too(spark):
     rows = spark.createDataFrame([("b", None), ("a", None), (None, 1)], "name string, n long")
     ranked = m.rank_rows(rows, ["name", "n"]).collect()
     assert sorted((r["rank"], r["name"]) for r in ranked) == [(1, None), (2, "a"), (3, "b")]
+
+
+def test_inserted_rows_are_stored_as_additions(spark, scratch):
+    from shopflow.plans.changes import run_insert
+    from shopflow.sources.storage import ADDED, SnapshotStore
+    from shopflow.sources.tables import Tables
+
+    t = Tables(spark, frames=seed(spark))
+    searches = spark.createDataFrame([("rye", None), ("rye", U1), ("oat", None)], "query_text string, user_id long")
+    count = t["search_logs"].count()
+    assert run_insert(spark, searches, "search_logs", t, NEW, scratch).count() == count + 3
+    store = SnapshotStore(spark, scratch)
+    assert store.read(f"{ADDED}search_logs").count() == 3
+    stored = t.overlay(store)["search_logs"]
+    assert stored.count() == stored.select(stored.columns[0]).distinct().count() == count + 3
+    version = store.latest()
+    with pytest.raises(m.RejectedBatch):
+        run_insert(spark, spark.createDataFrame([(77,)], "user_id long"), "carts", t, NEW, scratch)
+    assert store.latest() == version

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shopflow.plans import jobs, publish
 from shopflow.schema import LAYOUTS, TABLES
 from shopflow.sources import layout
-from shopflow.sources.storage import SnapshotStore
+from shopflow.sources.storage import SnapshotStore, write_tasks
 from shopflow.sources.tables import Tables
 
 
@@ -38,12 +38,37 @@ def test_clustered_write_round_trip(spark, sf0001, scratch):
     assert plan.count() == t["product_views"].where(F.col("viewed_at") >= "2024-12-01").where("product_id = 7").count()
 
 
+def test_write_tasks_grow_with_the_files(spark, scratch):
+    path = os.path.join(scratch, "ids")
+    spark.range(200_000).write.parquet(path)
+    table = spark.read.parquet(path)
+    few = write_tasks(table)
+    assert few == 2 * spark.sparkContext.defaultParallelism
+    assert write_tasks(table, bytes_each=10_000) > 2 * few
+    spark.range(200_000).write.mode("append").parquet(path)
+    assert write_tasks(spark.read.parquet(path), bytes_each=10_000) > 1.8 * write_tasks(table, bytes_each=10_000)
+
+
+def test_clustered_files_hold_narrow_key_ranges(spark, sf0001, scratch):
+    t = Tables(spark, sf0001)
+    store, version = layout.clustered_write(spark, t, os.path.join(scratch, "lay"), ["order_lines"])
+    key = LAYOUTS["order_lines"][0][0]
+    ranges = store.read("order_lines", version=version).groupBy(F.input_file_name()).agg(F.min(key), F.max(key)).collect()
+    some = t["order_lines"].where(F.col(key).isNotNull()).first()[key]
+    assert len(ranges) > 4 and sum(r[1] <= some <= r[2] for r in ranges if r[1] is not None) <= 2
+
+
 def test_order_history_export(spark, sf0001, scratch):
     t = Tables(spark, sf0001)
     out = os.path.join(scratch, "hist")
-    written = publish.order_history_export(spark, t, out)
+    returned = publish.order_history_export(spark, t, out)
     direct = publish.reports.order_history(t["shop_orders"], t["order_lines"], t["products"])
-    assert multiset(written) == multiset(direct.select(*written.columns))
+    assert multiset(returned) == multiset(direct)
+    written = SnapshotStore(spark, out).read("order_history", schema=returned.schema)
+    assert multiset(written.select(*returned.columns)) == multiset(returned)
+    rows = [(r["user_id"], r["order_date"], r["order_item_id"]) for r in returned.collect()]
+    for earlier, later in zip(rows, rows[1:]):
+        assert earlier[0] < later[0] or (earlier[0] == later[0] and (earlier[1] > later[1] or (earlier[1] == later[1] and earlier[2] < later[2])))
     users = [n for n in os.listdir(os.path.join(out, f"v={SnapshotStore(spark, out).latest()}", "order_history")) if n.startswith("user_id=")]
     assert len(users) == direct.select("user_id").distinct().count()
 

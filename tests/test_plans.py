@@ -35,6 +35,12 @@ def test_filters_and_projection_reach_the_scan(spark, sf0001):
     assert "EqualTo(user_id,1000000000001)" in history
 
 
+def test_searches_are_counted_by_text_before_the_collated_grouping(spark, sf0001):
+    plan = plan_of(jobs.top_search_queries(spark, sf0001))
+    first = [line for line in plan.splitlines() if "Aggregate(" in line][-1]
+    assert "HashAggregate(keys=[query_text" in first
+
+
 def test_top_k_does_not_sort_everything(spark, sf0001):
     assert "TakeOrderedAndProject" in plan_of(jobs.best_sellers(spark, sf0001))
 
