@@ -4,8 +4,12 @@ Texts are compared as sets of word shingles. One permutation of the hash range,
 parts, gives a signature of minima, and bands of the signature deal the texts into buckets.
 Texts with equal sets count as one. In each bucket every text is linked to the smallest id
 alone, so candidates grow with the number of texts, not with its square; each candidate is
-confirmed on the full sets. Texts of a bucket that are still apart then meet again in buckets of
-several bands, where their partners are more alike.
+confirmed on the full sets.
+
+Two texts may be alike and both differ from the texts they were linked to, as copies of one
+letter on a common template do. So where a bucket is still split, its texts meet again by their
+rarest shingles: similar texts share at least one of these, and every such pair from different
+groups is compared.
 """
 
 from __future__ import annotations
@@ -19,15 +23,15 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.components import connected_components
 from shopflow.llm.tables import small_broadcast, stored
-from shopflow.llm.textbytes import BLOCK_BYTES, LOWER, SpanCodes, Texts, as_texts, find_words, mix, pair, text_function
+from shopflow.llm.textbytes import BLOCK_BYTES, LOWER, SpanCodes, Texts, as_texts, blocks, find_words, mix, pair, text_function
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 #: With these, texts of that similarity share no band in one of 20 million cases.
 BINS = 128
 BAND_ROWS = 4
-#: Neighbouring bands that make up the finer buckets.
-FINER_BANDS = (2, 3, 4, 6, 8)
+#: Shingles are counted in 2 to this power cells. Shared cells cost comparisons, not links.
+COUNT_BITS = 22
 
 
 def shingles(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,6 +137,65 @@ def _similar(length: int, percent: int):
     return F.arrow_udf(compare, "boolean").asNondeterministic()
 
 
+def _cells(codes: np.ndarray) -> np.ndarray:
+    return (mix(codes) >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
+def _count_shingles(texts: DataFrame, length: int) -> np.ndarray:
+    """In how many texts the shingles of each cell occur."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+        for batch in batches:
+            for block in blocks(as_texts(batch.column("text"))):
+                cells, n = np.unique(_cells(shingles(block, length)[1]), return_counts=True)
+                total[cells] += n
+        cells = np.flatnonzero(total)
+        for at in range(0, len(cells), 1 << 16):
+            some = cells[at : at + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["cell", "n"])
+
+    found = texts.select("text").mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(1 << COUNT_BITS, dtype=np.uint32)
+    total[found["cell"].to_numpy()] = np.minimum(found["n"].to_numpy(), np.iinfo(np.uint32).max)
+    return total
+
+
+def rarest_shingles(texts: Texts, length: int, percent: int, counts: np.ndarray) -> dict[str, object]:
+    """Size of each text's set, and its rarest shingles, the rarest first.
+
+    They are as many as a text that is ``percent`` similar can't all lack. That holds for any
+    order that is the same for all texts; with rare ones first, few other texts share them.
+    """
+    owner, codes = shingles(texts, length)
+    order = np.lexsort((codes, counts[_cells(codes)], owner))
+    codes = codes[order]
+    size = np.bincount(owner, minlength=len(texts))
+    left = size[owner] - (np.arange(len(owner)) - (np.cumsum(size) - size)[owner])
+    rare = 100 * left >= percent * size[owner]
+    borders = np.concatenate([[0], np.cumsum(np.bincount(owner[rare], minlength=len(texts)))])
+    return {"size": size, "rare": pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(codes[rare].view(np.int64)))}
+
+
+def _across(rare: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` from different components that share a rare shingle and may be similar.
+
+    ``rare`` has ``id``, ``component``, ``size`` and ``rare`` of every text. In each bucket, only
+    the texts outside its most frequent component are paired with all others.
+    """
+    members = rare.select("id", "component", "size", F.posexplode("rare").alias("place", "bucket"))
+    members = members.select("id", "component", "size", "bucket", (F.col("size") - F.col("place")).alias("left"))
+    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    split = parts.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    split = stored(split.select("bucket", "main"), "split_buckets")
+    members = stored(members.join(small_broadcast(split), "bucket"), "split_members")
+    others = members.where("component <> main").select("bucket", *(F.col(name).alias(f"_{name}") for name in ("id", "component", "size", "left")))
+    # Both sets hold at most what is left from the shared shingle on, if it is the first they share.
+    alike = (F.least("left", "_left") * (100 + percent) >= percent * (F.col("size") + F.col("_size"))) & (F.col("component") != F.col("_component"))
+    found = members.join(small_broadcast(stored(others, "split_members")), "bucket").where(alike)
+    return found.select(F.greatest("id", "_id").alias("a"), F.least("id", "_id").alias("b")).distinct()
+
+
 def _stars(members: DataFrame) -> DataFrame:
     """Links from every member (``id``, ``bucket``) to the smallest id of its bucket."""
     hubs = members.groupBy("bucket").agg(F.min("id").alias("b"), F.max("id").alias("_last")).where("b < _last")
@@ -168,20 +231,24 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
         right = compared.select(F.col("doc_id").alias("b"), F.col("text").alias("right"))
         return candidates.join(left, "a").join(right, "b").select("a", "b", similar("left", "right").alias("similar")).where("similar").select("a", "b")
 
-    links = stored(confirmed(pairs), "links")
-    found = stored(connected_components(links), "found_components")
+    found = stored(connected_components(stored(confirmed(pairs), "links")), "found_components")
 
-    bands = BINS // BAND_ROWS
-    around = F.concat("bands", "bands")
-    finer = F.flatten(F.array(*(F.transform(F.sequence(F.lit(1), F.lit(bands)), lambda k, n=n: F.xxhash64(k, F.slice(around, k, n))) for n in FINER_BANDS)))
-    again = distinct.join(members.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi").select("id", F.explode(finer).alias("bucket"))
-    apart = _stars(again).join(pairs, ["a", "b"], "left_anti")
+    # A pair never compared shares a bucket whose smallest id is apart from one of the two.
+    grouped = pairs
     for end in ("a", "b"):
-        apart = apart.join(found.select(F.col("id").alias(end), F.col("component").alias(f"of_{end}")), end, "left")
-    apart = stored(apart.where("NOT coalesce(of_a, a) <=> coalesce(of_b, b)").select("a", "b"), "candidates")
-    more = stored(confirmed(apart), "links")
+        grouped = grouped.join(found.select(F.col("id").alias(end), F.col("component").alias(f"of_{end}")), end, "left")
+    split = grouped.groupBy("b").agg(F.count("*").alias("n"), F.max(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).alias("split"))
+    split = stored(split.where("n > 1 AND split").select("b"), "split_ids")
+    still = stored(pairs.join(small_broadcast(split), "b").select(F.col("a").alias("doc_id")).distinct(), "open_ids")
+    still = compared.join(small_broadcast(still), "doc_id", "left_semi")
+    counts = _count_shingles(still, shingle_words)
+    rare = text_function(lambda block: rarest_shingles(block, shingle_words, percent, counts), "size bigint, rare array<bigint>")
+    rare = still.select("doc_id", rare("text").alias("s")).join(found, F.col("doc_id") == F.col("id"), "left")
+    rare = stored(rare.select(F.col("doc_id").alias("id"), F.coalesce("component", "doc_id").alias("component"), "s.*"), "rare_shingles")
+    last = stored(_across(rare, percent).join(pairs, ["a", "b"], "left_anti"), "candidates")
+    more = stored(confirmed(last), "links")
 
     # Texts with equal sets hang on their smallest id, and so add no chains.
-    found = connected_components(links.union(more))
+    found = connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
     ids = copies.join(found, F.col("b") == F.col("id"), "left").groupBy("a").agg(F.min(F.coalesce("component", "b")).alias("component_id"))
     return summary.join(ids, F.col("doc_id") == F.col("a"), "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
