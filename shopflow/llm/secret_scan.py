@@ -3,13 +3,16 @@
 Three patterns find assigned passwords and tokens, access keys and long hexadecimal strings.
 Other strings are judged by how new they are: behind a word like "key" or "secret", a string
 that zstandard can't shorten although it knows common identifiers and the text around is random
-enough to be a secret.
+enough to be a secret. Lines of a wrapped string, such as a private key, are judged together, and lines that follow on a string
+are looked at too.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +30,13 @@ MIN_ASSIGNED = 12
 MIN_ACCESS = 18
 
 _SENSITIVE = re.compile(rb"password|passwd|passphrase|secret|token|api.?key|credential|private.?key|bearer|authorization|signature|akia")
-_CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=~-]{20,}")
+#: The n of an escaped line break is no part of the string.
+_CANDIDATE = re.compile(rb"(?<!\\)[A-Za-z0-9+/_=~-]{20,}")
+#: A string that fills the next line, but for quotes and marks; line breaks may be escaped.
+_NEXT_LINE = re.compile(
+    rb"[\x20\t\"'\\,+]*(?:\r?\n|(?:\\r)?\\n)[\x20\t\"'>#*]*([A-Za-z0-9+/_~-]++={0,2}+)(?=[\x20\t\"'`,;+]*(?:[\r\n\\]|\Z))"
+)
+MIN_CANDIDATE = 20
 #: Bytes after a sensitive word in which a string is looked at.
 REACH = 64
 #: Bytes of text on both sides that the compressor knows.
@@ -61,6 +70,39 @@ class Novelty:
         return (len(self._compressor.compress(around + string)) - len(self._compressor.compress(around))) / len(string)
 
 
+def _wrapped(text: bytes, start: int) -> list[tuple[int, int]]:
+    """The string at ``start`` and the lines it goes on in: all equally long, but for a shorter last one."""
+    lines = [_CANDIDATE.match(text, start).span()]
+    width = lines[0][1] - start
+    while lines[-1][1] - lines[-1][0] == width and (more := _NEXT_LINE.match(text, lines[-1][1])):
+        if len(more[1]) > width or len(more[1]) < MIN_CANDIDATE and len(lines) == 1:
+            break
+        lines.append(more.span(1))
+    return lines
+
+
+def _mixed(string: bytes) -> bool:
+    return bool(re.search(rb"[0-9]", string) and re.search(rb"[A-Za-z]", string))
+
+
+def _novel(text: bytes, lines: list[tuple[int, int]], known: list[bool], novelty: Novelty, least: float) -> list[tuple[int, int]]:
+    """Spans of a string's lines that are random enough: all that aren't known if they are on the whole, else single ones."""
+    if all(known):
+        return []
+    start, end = lines[0][0], lines[-1][1]
+    around = text[max(0, start - AROUND) : start] + text[end : end + AROUND]
+    new = [0.0 if k else novelty.of(text[a:b], around) * (b - a) for (a, b), k in zip(lines, known, strict=True)]
+    size = sum(b - a for (a, b), k in zip(lines, known, strict=True) if not k)
+    if sum(new) < least * size or not _mixed(text[lines[0][0] : lines[-1][1]]):
+        return [(a, b) for (a, b), n in zip(lines, new, strict=True) if b - a >= MIN_CANDIDATE and n >= least * (b - a) and _mixed(text[a:b])]
+    spans, joined = [], False
+    for (a, b), k in zip(lines, known, strict=True):
+        if not k:
+            spans.append((spans.pop()[0] if joined else a, b))
+        joined = not k
+    return spans
+
+
 def find_spans(text: bytes, novelty: Novelty, least: float = MIN_NOVELTY) -> list[tuple[int, int, int]]:
     """Start, kind and end of every secret in UTF-8 text, in bytes, sorted."""
     lower = text.lower()
@@ -70,17 +112,20 @@ def find_spans(text: bytes, novelty: Novelty, least: float = MIN_NOVELTY) -> lis
     if b"AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if len(m[0]) >= MIN_ACCESS]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    plain = sorted(found)
+    found.sort()
+    starts, ends = [a for a, _, _ in found], list(accumulate((b for _, _, b in found), max))
     reached = 0
     for word in _SENSITIVE.finditer(lower):
-        for m in _CANDIDATE.finditer(text, max(word.start(), reached), min(len(text), word.end() + REACH)):
-            end = _CANDIDATE.match(text, m.start()).end()
-            string = text[m.start() : end]
-            reached = max(reached, end)
-            if any(a < end and m.start() < b for a, _, b in plain) or not (re.search(rb"[0-9]", string) and re.search(rb"[A-Za-z]", string)):
-                continue
-            if novelty.of(string, text[max(0, m.start() - AROUND) : m.start()] + text[end : end + AROUND]) >= least:
-                found.append((m.start(), 3, end))
+        reached, stop = max(word.start(), reached), word.end() + REACH
+        while m := _CANDIDATE.search(text, reached, stop):
+            lines = _wrapped(text, m.start())
+            before = [bisect_left(starts, b) for _, b in lines]
+            known = [k > 0 and ends[k - 1] > a for (a, _), k in zip(lines, before, strict=True)]
+            found += [(a, 3, b) for a, b in _novel(text, lines, known, novelty, least)]
+            reached = lines[-1][1]
+            # What follows on a string is looked at however far the word is.
+            more = _NEXT_LINE.match(text, reached)
+            stop = max(stop, more.end() if more else 0)
     return sorted(found)
 
 
