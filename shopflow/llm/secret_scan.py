@@ -3,7 +3,7 @@
 Three patterns find assigned passwords and tokens, access keys and long hexadecimal strings.
 Other strings are judged by how new they are: behind a word like "key" or "secret", a string
 that zstandard can't shorten although it knows common identifiers and the text around is random
-enough to be a secret. Lines of a wrapped string, such as a private key, are judged together, and lines that follow on a string
+enough to be a secret. Further copies of the string don't count. Lines of a wrapped string, such as a private key, are judged together, and lines that follow on a string
 are looked at too.
 """
 
@@ -81,6 +81,19 @@ def _wrapped(text: bytes, start: int) -> list[tuple[int, int]]:
     return lines
 
 
+def _around(text: bytes, lines: list[tuple[int, int]]) -> bytes:
+    """The text on both sides of a string, without other copies of its lines."""
+    start, end = lines[0][0], lines[-1][1]
+    width = lines[0][1] - start
+    # Copies may reach over the border of what is known.
+    before, after = text[max(0, start - AROUND - width) : start], text[end : end + AROUND + width]
+    for a, b in lines:
+        if b - a >= MIN_CANDIDATE:
+            copy = text[a:b].rstrip(b"=")
+            before, after = (side.replace(copy, bytes(len(copy))) for side in (before, after))
+    return (before[-AROUND:] + after[:AROUND]).replace(b"\0", b"")
+
+
 def _mixed(string: bytes) -> bool:
     return bool(re.search(rb"[0-9]", string) and re.search(rb"[A-Za-z]", string))
 
@@ -89,8 +102,7 @@ def _novel(text: bytes, lines: list[tuple[int, int]], known: list[bool], novelty
     """Spans of a string's lines that are random enough: all that aren't known if they are on the whole, else single ones."""
     if all(known):
         return []
-    start, end = lines[0][0], lines[-1][1]
-    around = text[max(0, start - AROUND) : start] + text[end : end + AROUND]
+    around = _around(text, lines)
     new = [0.0 if k else novelty.of(text[a:b], around) * (b - a) for (a, b), k in zip(lines, known, strict=True)]
     size = sum(b - a for (a, b), k in zip(lines, known, strict=True) if not k)
     if sum(new) < least * size or not _mixed(text[lines[0][0] : lines[-1][1]]):
