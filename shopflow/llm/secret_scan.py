@@ -3,7 +3,8 @@
 Three patterns find assigned passwords and tokens, access keys and long hexadecimal strings.
 Other strings are judged by how new they are: behind a word like "key" or "secret", a string
 that zstandard can't shorten although it knows common identifiers and the text around is random
-enough to be a secret. Further copies of the string don't count. Lines of a wrapped string, such as a private key, are judged together, and lines that follow on a string
+enough to be a secret. Names before a "=" and further copies of the string don't count. Lines of
+a wrapped string, such as a private key, are judged together, and lines that follow on a string
 are looked at too.
 """
 
@@ -30,8 +31,8 @@ MIN_ASSIGNED = 12
 MIN_ACCESS = 18
 
 _SENSITIVE = re.compile(rb"password|passwd|passphrase|secret|token|api.?key|credential|private.?key|bearer|authorization|signature|akia")
-#: The n of an escaped line break is no part of the string.
-_CANDIDATE = re.compile(rb"(?<!\\)[A-Za-z0-9+/_=~-]{20,}")
+#: A "=" belongs to the string only as padding at its end. The n of an escaped line break doesn't.
+_CANDIDATE = re.compile(rb"(?<!\\)[A-Za-z0-9+/_~-]{20,}(?:={1,2}(?![A-Za-z0-9+/_=~-]))?")
 #: A string that fills the next line, but for quotes and marks; line breaks may be escaped.
 _NEXT_LINE = re.compile(
     rb"[\x20\t\"'\\,+]*(?:\r?\n|(?:\\r)?\\n)[\x20\t\"'>#*]*([A-Za-z0-9+/_~-]++={0,2}+)(?=[\x20\t\"'`,;+]*(?:[\r\n\\]|\Z))"
@@ -135,8 +136,8 @@ def find_spans(text: bytes, novelty: Novelty, least: float = MIN_NOVELTY) -> lis
             known = [k > 0 and ends[k - 1] > a for (a, _), k in zip(lines, before, strict=True)]
             found += [(a, 3, b) for a, b in _novel(text, lines, known, novelty, least)]
             reached = lines[-1][1]
-            # What follows on a string is looked at however far the word is.
-            more = _NEXT_LINE.match(text, reached)
+            # What follows on a string is looked at however far the word is: its value or the next line.
+            more = _CANDIDATE.match(text, reached + 1) if text[reached : reached + 1] == b"=" else _NEXT_LINE.match(text, reached)
             stop = max(stop, more.end() if more else 0)
     return sorted(found)
 
