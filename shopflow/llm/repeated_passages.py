@@ -1,14 +1,14 @@
 """Removing passages that a corpus has already had, to the byte.
 
 A byte goes if a string of ``LENGTH`` bytes covers it that also starts earlier in the corpus.
-Positions are ranked by the strings that start there, first short ones and then, by pairs of
-ranks at a growing offset, the full length; positions drop out as soon as their string is unique.
+Strings are compared by 64-bit hashes of their bytes, first short ones and then, where these
+occur more than once, the full length.
 
-The first ranking needs one position in about 35 only: every full-length string is represented
+The first comparison needs one position in about 35 only: every full-length string is represented
 by the short string in it with the least hash, which is the same wherever the string occurs.
 Neighbouring positions with the same representative form a run. Runs with equal bytes are
 settled as a whole: all but the first are repeats. Only runs that share their representative
-and differ otherwise are ranked position by position.
+and differ otherwise are compared position by position.
 """
 
 from __future__ import annotations
