@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import decontamination, mixing, near_duplicates, quality_ranking, quality_rules, repeated_passages, secret_scan, sharding, token_files, url_filter
+from shopflow.llm import (
+    decontamination,
+    mixing,
+    near_duplicates,
+    nearest_neighbours,
+    periodic_runs,
+    quality_ranking,
+    quality_rules,
+    repeated_passages,
+    secret_scan,
+    sharding,
+    token_files,
+    url_filter,
+    whitening,
+)
 from shopflow.llm.tables import read_corpus, stored
 from shopflow.sources.storage import job_dir
 
@@ -87,3 +101,33 @@ def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document once earlier passages are cut, as counts and a digest."""
     cut = repeated_passages.remove_repeated_passages(read_corpus(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on its four strongest components, each scaled to variance 1."""
+    return whitening.whiten(read_corpus(spark, tables_dir, "embeddings"))
+
+
+def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest_neighbours.find_nearest(read_corpus(spark, tables_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def summarise_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Per document: its runs of repeated words, the one repeated most often, and digests.
+
+    ``exponent_milli`` is how often that run repeats its period, in thousandths. The digests are of
+    all runs, a line each, and of the text that keeps one period of every run.
+    """
+    found = periodic_runs.find_periodic_runs(docs)
+    oftener = lambda most, run: F.when(run["length"] * most["period"] > most["length"] * run["period"], run).otherwise(most)
+    found = found.withColumn("most", F.aggregate("runs", F.try_element_at("runs", F.lit(1)), oftener))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "most.*",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", lines).cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
