@@ -60,15 +60,23 @@ def checkable_carts(requests: DataFrame, cart_lines: DataFrame, products: DataFr
     )
 
 
+def with_delivery_address(requests: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Requests that name no address get their user's oldest one, NULL if there is none."""
+    oldest = addresses.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.min("address_id").alias("_oldest"))
+    chosen = F.coalesce("address_id", "_oldest").alias("address_id")
+    return requests.join(oldest, "user_id", "left").select(*[chosen if c == "address_id" else c for c in requests.columns])
+
+
 def checkout_orders(
     requests: DataFrame,
     cart_lines: DataFrame,
     products: DataFrame,
     shop_orders: DataFrame,
+    addresses: DataFrame,
     as_of: str | dt.datetime,
 ) -> DataFrame:
     """New Pending headers, one per checkable cart, ids above the largest order id by cart id."""
-    carts = checkable_carts(requests, cart_lines, products)
+    carts = with_delivery_address(checkable_carts(requests, cart_lines, products), addresses)
     with_ids = assign_ids(carts, "cart_id", "order_id", start_id=next_id(shop_orders, "order_id"))
     return with_ids.select(
         "cart_id",
@@ -121,6 +129,7 @@ def checkout(
     shop_orders: DataFrame,
     order_lines: DataFrame,
     stock_levels: DataFrame,
+    addresses: DataFrame,
     as_of: str | dt.datetime,
 ) -> CheckoutResult:
     """Headers, lines, stock decrement and emptied carts for every checkable request.
@@ -129,7 +138,7 @@ def checkout(
     headers, the lines and the outcome written by separate actions share the same ids.
     """
     reject_repeated_carts(requests)
-    new_orders = checkout_orders(requests, cart_lines, products, shop_orders, as_of).checkpoint()
+    new_orders = checkout_orders(requests, cart_lines, products, shop_orders, addresses, as_of).checkpoint()
     new_lines = checkout_order_items(cart_lines, new_orders, order_lines).checkpoint()
     outcome = requests.select("cart_id").join(new_orders.select("cart_id", "order_id"), "cart_id", "left")
     headers = new_orders.drop("cart_id").select(*shop_orders.columns)

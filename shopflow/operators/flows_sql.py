@@ -47,3 +47,24 @@ STREAM_ORDER_LINE_INGEST_SQL = """
 SELECT * FROM order_lines
 WHERE order_id IN (SELECT order_id FROM shop_orders) AND product_id IN (SELECT product_id FROM products)
 """
+
+# The first request of a cart that names a known account and address wins it.
+STREAM_CHECKOUT_SQL = """
+WITH asked AS (SELECT DISTINCT * FROM checkout_requests),
+valid AS (
+  SELECT cart_id, SUM(quantity * unit_price) AS total
+  FROM cart_lines l
+  GROUP BY cart_id
+  HAVING COUNT(*) FILTER (quantity IS NULL OR unit_price IS NULL OR product_id NOT IN (SELECT product_id FROM products)) = 0),
+won AS (
+  SELECT r.cart_id, MIN(r.request_id) AS request_id
+  FROM asked r
+  WHERE r.cart_id IN (SELECT cart_id FROM carts) AND r.cart_id IN (SELECT cart_id FROM valid)
+    AND r.user_id IN (SELECT user_id FROM accounts) AND r.address_id IN (SELECT address_id FROM addresses)
+  GROUP BY r.cart_id),
+orders AS (
+  SELECT w.request_id, v.total, (SELECT MAX(order_id) FROM shop_orders) + ROW_NUMBER() OVER (ORDER BY w.request_id) AS order_id
+  FROM won w JOIN valid v ON v.cart_id = w.cart_id)
+SELECT a.request_id, a.cart_id, CAST(o.order_id AS BIGINT) AS order_id, CAST(o.total AS DECIMAL(12,2)) AS total_amount
+FROM asked a LEFT JOIN orders o ON o.request_id = a.request_id
+"""

@@ -185,7 +185,7 @@ def check_not_null(tables: Mapping[str, DataFrame], distinct: bool = True) -> Da
 
 def check_enums(tables: Mapping[str, DataFrame], distinct: bool = True) -> DataFrame:
     """Enum values outside their lists, compared ignoring letter case; NULL is not reported."""
-    return _row_check(tables, sorted({t for t, _ in ENUMS}), enum_rules, distinct)
+    return _row_check(tables, sorted({t for t, _ in ENUMS if t in TABLE_NAMES}), enum_rules, distinct)
 
 
 def check_rating_range(product_reviews: DataFrame, distinct: bool = True) -> DataFrame:
@@ -321,7 +321,7 @@ def rule_counts(violations: DataFrame) -> DataFrame:
 def normalize_enums(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each distinct raw enum spelling with its declared spelling (or NULL) and row count."""
     parts = []
-    for (table, column), _values in ENUMS.items():
+    for table, column in (key for key in ENUMS if key[0] in TABLE_NAMES):
         df = tables[table]
         parts.append(
             df.where(F.col(column).isNotNull())

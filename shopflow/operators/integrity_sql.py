@@ -203,6 +203,9 @@ CREATE_TABLES_SQL = """
 SELECT table_name, row_count FROM (
 """ + SCAN_TABLES_SQL + """
 )
+UNION ALL SELECT 'addresses', COUNT(*) FROM addresses
+UNION ALL SELECT 'shipments', COUNT(*) FROM shipments
+UNION ALL SELECT 'product_images', COUNT(*) FROM product_images
 """
 
 # Every check over one snapshot, one row per (table, rule, row key).

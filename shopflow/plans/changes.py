@@ -36,7 +36,7 @@ def run_checkout(
     """
     t = tables
     result = co.checkout(
-        requests, t["cart_lines"], t["products"], t["shop_orders"], t["order_lines"], t["stock_levels"], as_of
+        requests, t["cart_lines"], t["products"], t["shop_orders"], t["order_lines"], t["stock_levels"], t["addresses"], as_of
     )
     store = SnapshotStore(spark, out_root)
     version = store.publish(

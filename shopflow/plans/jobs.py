@@ -21,6 +21,7 @@ from shopflow.sources.storage import job_dir
 from shopflow.sources.tables import Tables, scan_tables as _scan_tables
 from shopflow.streaming import jobs as streams
 from shopflow.streaming.batches import stream_table
+from shopflow.streaming.checkout import CheckoutStream
 
 REPORT_AS_OF = dt.datetime(2025, 1, 1)
 #: Account ids start here.
@@ -249,6 +250,13 @@ def stream_inventory_decrement(spark: SparkSession, root: str, as_of=REPORT_AS_O
     return job.current()
 
 
+def stream_checkout(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    """What became of every checkout request, after streaming them all."""
+    job = CheckoutStream(spark, _t(spark, root), state_root or job_dir(spark, "stream_checkout"))
+    job.run(stream_table(spark, root, "checkout_requests"))
+    return job.outcome()
+
+
 def stream_view_ingest(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
     job = streams.ViewIngest(spark, state_root or job_dir(spark, "stream_view_ingest"))
     job.run(stream_table(spark, root, "product_views"))

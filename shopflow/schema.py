@@ -1,4 +1,4 @@
-"""The shop's twelve tables: column types, keys, defaults, enums and relationships.
+"""The shop's tables: column types, keys, defaults, enums and relationships.
 
 Everything here is plain data. The operators read it to decide which columns to check,
 which relationships to follow on delete and how to lay files out; nothing in this module
@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
+    BooleanType,
     ByteType,
     DecimalType,
     IntegerType,
@@ -121,9 +122,50 @@ TABLES: dict[str, StructType] = {
         ("result_count", IntegerType()),
         ("searched_at", TS),
     ),
+    "addresses": _struct(
+        ("address_id", LongType()),
+        ("user_id", LongType()),
+        ("house_no", StringType()),
+        ("street", StringType()),
+        ("city", StringType()),
+        ("state", StringType()),
+        ("pincode", StringType()),
+        ("country", StringType()),
+        ("address_type", StringType()),
+    ),
+    "shipments": _struct(
+        ("shipment_id", LongType()),
+        ("order_id", LongType()),
+        ("carrier", StringType()),
+        ("tracking_number", StringType()),
+        ("shipped_at", TS),
+        ("delivered_at", TS),
+        ("status", StringType()),
+    ),
+    "product_images": _struct(
+        ("image_id", LongType()),
+        ("product_id", LongType()),
+        ("image_url", StringType()),
+        ("is_primary", BooleanType()),
+    ),
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(TABLES)
+# Delivery and display tables have a load of their own, which also checks their references.
+DELIVERY_TABLES: tuple[str, ...] = ("addresses", "shipments", "product_images")
+
+# The tables that the integrity audit and the raw ingest cover.
+TABLE_NAMES: tuple[str, ...] = tuple(t for t in TABLES if t not in DELIVERY_TABLES)
+
+# Feeds that other systems deliver; they are read, but aren't tables of the shop.
+FEEDS: dict[str, StructType] = {
+    "checkout_requests": _struct(
+        ("request_id", LongType()),
+        ("cart_id", LongType()),
+        ("user_id", LongType()),
+        ("address_id", LongType()),
+        ("requested_at", TS),
+    ),
+}
 
 
 def primary_key(table: str) -> str:
@@ -146,6 +188,7 @@ ENUMS: dict[tuple[str, str], tuple[str, ...]] = {
     ),
     ("payments", "payment_method"): ("UPI", "Card", "NetBanking", "COD"),
     ("payments", "payment_status"): ("INITIATED", "SUCCESS", "FAILED", "REFUNDED"),
+    ("addresses", "address_type"): ("Home", "Office"),
 }
 
 # Order statuses that count as a sale in the sales reports.
@@ -164,6 +207,9 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "payments": ("order_id", "payment_method", "amount"),
     "product_reviews": ("product_id", "user_id", "rating"),
     "product_views": ("product_id",),
+    "addresses": ("user_id",),
+    "shipments": ("order_id",),
+    "product_images": ("product_id", "image_url"),
 }
 
 # Text limits in characters (Unicode code points).
@@ -179,6 +225,16 @@ CHAR_LIMITS: dict[tuple[str, str], int] = {
     ("product_reviews", "title"): 255,
     ("product_views", "session_id"): 255,
     ("search_logs", "query_text"): 500,
+    ("addresses", "house_no"): 100,
+    ("addresses", "street"): 255,
+    ("addresses", "city"): 100,
+    ("addresses", "state"): 100,
+    ("addresses", "pincode"): 10,
+    ("addresses", "country"): 50,
+    ("shipments", "carrier"): 100,
+    ("shipments", "tracking_number"): 200,
+    ("shipments", "status"): 50,
+    ("product_images", "image_url"): 1024,
 }
 
 # Text limits in UTF-8 bytes (the 64 KiB text columns).
@@ -228,6 +284,13 @@ RELATIONSHIPS: tuple[Relationship, ...] = (
     Relationship("product_views", "product_id", "products", "product_id", "cascade"),
 )
 
+# References from and to the delivery and display tables.
+DELIVERY_RELATIONSHIPS: tuple[Relationship, ...] = (
+    Relationship("addresses", "user_id", "accounts", "user_id", "cascade"),
+    Relationship("shop_orders", "address_id", "addresses", "address_id", "set_null"),
+    Relationship("shipments", "order_id", "shop_orders", "order_id", "cascade"),
+    Relationship("product_images", "product_id", "products", "product_id", "cascade"),
+)
 
 # Column defaults. "as_of" stands for the insert time supplied by the caller.
 AS_OF = "as_of"

@@ -20,7 +20,7 @@ _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
 def create_tables(spark: SparkSession, database: str, tables_dir: str) -> list[str]:
-    """Define the twelve typed tables in ``database`` over ``tables_dir``; returns their names."""
+    """Define the typed tables in ``database`` over ``tables_dir``; returns their names."""
     if not _NAME.match(database):
         raise ValueError(f"not a plain database name: {database!r}")
     location = f"{shared_dir(spark)}/shopflow/catalog/{database}.db"

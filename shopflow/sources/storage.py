@@ -50,6 +50,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 BYTES_PER_WRITE_TASK = 256 * 1024 * 1024
+#: Spark estimates rows that it knows nothing about at this many bytes or more.
+UNKNOWN_SIZE = 1 << 62
 
 
 def write_tasks(table: DataFrame, bytes_each: int = BYTES_PER_WRITE_TASK) -> int:
@@ -59,9 +61,11 @@ def write_tasks(table: DataFrame, bytes_each: int = BYTES_PER_WRITE_TASK) -> int
     Adaptive execution would merge a small shuffle into one task, which then writes every
     folder's file alone, so such writes fix the count instead. Spark knows the size of stored
     tables from their files; its estimates for joins are far too high, so store those first.
+    Rows of unknown size get as many tasks as other shuffles.
     """
     size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return max(2 * table.sparkSession.sparkContext.defaultParallelism, -(-size // bytes_each))
+    tasks = -(-size // bytes_each) if size < UNKNOWN_SIZE else int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(2 * table.sparkSession.sparkContext.defaultParallelism, tasks)
 
 
 def new_run_id() -> str:

@@ -18,19 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from shopflow.schema import TABLES
+from shopflow.schema import FEEDS, TABLES
 from shopflow.sources.storage import exists, glob_names, list_names, write_marker, write_tasks
 from shopflow.sources.tables import table_path
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table read as a file stream with its declared schema.
+    """A table or feed read as a file stream with its declared schema.
 
     A table stored as one file is picked out of its folder by name; a table stored as a
     folder of part files is streamed file by file as files arrive.
     """
     path = table_path(root, name)
-    reader = spark.readStream.schema(TABLES[name])
+    reader = spark.readStream.schema((TABLES | FEEDS)[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     jvm = spark.sparkContext._jvm

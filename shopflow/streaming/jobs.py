@@ -18,78 +18,67 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
-from shopflow.operators.inventory import inventory_decrement
+from shopflow.functions.columns import text_key, timestamp
+from shopflow.operators.inventory import apply_effects, combined_effects, segment_effects
 from shopflow.operators.reports import merge_text_groups, search_text_groups
 from shopflow.schema import TABLES
 from shopflow.streaming.batches import BatchLog, run_available
+from shopflow.streaming.ledger import Ledger
+
+
+STOCK_SCHEMA = TABLES["stock_levels"]
+ORDERED_SCHEMA = StructType([TABLES["order_lines"][c] for c in ("order_item_id", "product_id", "qty")])
+EFFECT_SCHEMA = "product_id long, id_range long, total long, peak long"
+#: Order lines whose ids share a range are summed up together.
+IDS_PER_RANGE = 1_000_000
 
 
 class StockStream:
-    """Stock levels following a stream of order lines.
+    """Stock levels following a stream of order lines, whatever the order they arrive in.
 
-    Each batch writes only the stock rows its lines changed, and every ``full_every``-th
-    batch also writes the whole table. The state before batch ``n`` is the newest full
-    snapshot below ``n`` with the newest changed row of each product since then laid over
-    it, so a batch's write and the replay it reads are bounded by what changed, not by the
-    catalogue.
+    Stock is floored at zero after every line in order of their ids, so a late line can change
+    what later ones did. The effect of a product's lines is kept for each range of ids, and the
+    effects combine in the order of the ranges. Lines are stored by range: a batch reads back
+    only the ranges that it adds to, sums them up again and combines them with the others.
     """
 
     def __init__(
-        self, spark: SparkSession, opening: DataFrame, state_root: str, as_of: str | dt.datetime, full_every: int = 16
+        self, spark: SparkSession, opening: DataFrame, state_root: str, as_of: str | dt.datetime, full_every: int = 16, ids_per_range: int = IDS_PER_RANGE
     ):
-        self.spark = spark
         self.opening = opening
         self.log = BatchLog(spark, f"{state_root}/state")
         self.checkpoint = f"{state_root}/checkpoint"
         self.as_of = as_of
-        self.full_every = max(1, full_every)
-
-    def state_before(self, batch_id: int | None = None) -> DataFrame:
-        committed = [b for b in self.log.committed_ids() if batch_id is None or b < batch_id]
-        fulls = [b for b in committed if b % self.full_every == 0]
-        base_id = max(fulls) if fulls else None
-        base = self.opening if base_id is None else self.log.read_batch("stock_full", base_id, STOCK_SCHEMA)
-        since = [b for b in committed if base_id is None or b > base_id]
-        if not since:
-            return base
-        changes = self.log.read("stock_changes", STOCK_SCHEMA).where(F.col("batch_id").isin(since))
-        newest = changes.groupBy("product_id").agg(
-            F.max_by(F.struct(*STOCK_SCHEMA.fieldNames()), F.col("batch_id")).alias("_row")
-        )
-        kept = base.join(newest.select("product_id"), "product_id", "left_anti")
-        return kept.unionByName(newest.select("_row.*"))
+        self.ids_per_range = ids_per_range
+        self.stock = Ledger(self.log, "stock", opening, ["product_id"], full_every)
+        self.effects = Ledger(self.log, "effects", spark.createDataFrame([], EFFECT_SCHEMA), ["product_id", "id_range"], full_every)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.committed(batch_id) is not None:
             return
-        lines = batch.select("order_item_id", "product_id", "qty").persist()
-        try:
-            new = inventory_decrement(self.state_before(batch_id), lines, self.as_of).persist()
-            touched = new.join(lines.select("product_id").distinct(), "product_id", "left_semi")
-            frames = {"stock_changes": touched}
-            if batch_id % self.full_every == 0:
-                frames["stock_full"] = new
-            self.log.write(batch_id, frames)
-            new.unpersist()
-        finally:
-            lines.unpersist()
+        lines = batch.select(*ORDERED_SCHEMA.fieldNames(), F.expr(f"order_item_id div {self.ids_per_range}").alias("id_range"))
+        ranges = [row[0] for row in lines.select("id_range").distinct().collect()]
+        stored = self.log.read_folders("lines", ORDERED_SCHEMA, "id_range", ranges, extra=[("id_range", LongType())]).where(F.col("batch_id") < batch_id)
+        again = self.effects.only(stored.drop("batch_id"), lines.select("product_id", "id_range").distinct()).unionByName(lines)
+        changed = segment_effects(again, ["product_id", "id_range"]).select("product_id", "id_range", "total", "peak").checkpoint()
+        products = changed.select("product_id").distinct()
+        others = self.effects.only(self.effects.before(batch_id), changed, "left_anti").join(products, "product_id", "left_semi")
+        effects = combined_effects(others.unionByName(changed), "product_id", "id_range")
+        stock = apply_effects(self.opening.join(products, "product_id", "left_semi"), effects, timestamp(self.as_of)).checkpoint()
+        frames = {"lines": lines} | self.effects.frames(batch_id, changed) | self.stock.frames(batch_id, stock)
+        self.log.write(batch_id, frames, partition_by={"lines": ["id_range"]})
 
     def run(self, lines: DataFrame) -> None:
         run_available(lines, self.checkpoint, self.handle)
 
     def current(self) -> DataFrame:
-        return self.state_before(None)
-
-
-STOCK_SCHEMA = TABLES["stock_levels"]
+        return self.stock.before()
 
 
 VIEW_SCHEMA = TABLES["product_views"]
 VIEW_KEY_SCHEMA = StructType([VIEW_SCHEMA["view_id"]])
-DELTA_SCHEMA = StructType(
-    [StructField("product_id", LongType()), StructField("view_date", DateType()), StructField("views", LongType())]
-)
-SEARCH_DELTA_SCHEMA = StructType([StructField("query_text", StringType()), StructField("freq", LongType())])
+VIEW_COUNT_SCHEMA = "product_id long, view_date date, views long"
+SEARCH_COUNT_SCHEMA = "query_text string, freq long"
 
 
 def _new_views(log: BatchLog, name: str, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -131,56 +120,51 @@ class ViewIngest:
 
 
 class ViewCounts:
-    """Daily distinct views per product, kept as per-batch count deltas; late views included."""
+    """A table of daily distinct views per product, brought up to date by every batch."""
 
-    def __init__(self, spark: SparkSession, state_root: str):
+    def __init__(self, spark: SparkSession, state_root: str, full_every: int = 16):
         self.log = BatchLog(spark, f"{state_root}/state")
         self.checkpoint = f"{state_root}/checkpoint"
+        self.totals = Ledger(self.log, "totals", spark.createDataFrame([], VIEW_COUNT_SCHEMA), ["product_id", "view_date"], full_every)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.committed(batch_id) is not None:
             return
-        batch.persist()
-        try:
-            new = _new_views(self.log, "seen", batch, batch_id).persist()
-            deltas = new.groupBy("product_id", "view_date").agg(F.count(F.lit(1)).alias("views"))
-            self.log.write(
-                batch_id,
-                {"seen": new.select("view_id", "view_date"), "deltas": deltas},
-                partition_by={"seen": ["view_date"]},
-            )
-            new.unpersist()
-        finally:
-            batch.unpersist()
+        new = _new_views(self.log, "seen", batch, batch_id).select("view_id", "product_id", "view_date").checkpoint()
+        added = new.groupBy("product_id", "view_date").agg(F.count(F.lit(1)).alias("views"))
+        earlier = self.totals.only(self.totals.before(batch_id), added)
+        totals = earlier.unionByName(added).groupBy("product_id", "view_date").agg(F.sum("views").alias("views")).checkpoint()
+        frames = {"seen": new.select("view_id", "view_date")} | self.totals.frames(batch_id, totals)
+        self.log.write(batch_id, frames, partition_by={"seen": ["view_date"]})
 
     def run(self, views: DataFrame) -> None:
         run_available(views, self.checkpoint, self.handle)
 
     def counts(self) -> DataFrame:
-        return (
-            self.log.read("deltas", DELTA_SCHEMA)
-            .groupBy("product_id", "view_date")
-            .agg(F.sum("views").cast("long").alias("views"))
-        )
+        return self.totals.before()
 
 
 class SearchCounts:
-    """Running frequency of every search-text group, kept as per-batch group deltas."""
+    """A table of how often every search text was used, brought up to date by every batch."""
 
-    def __init__(self, spark: SparkSession, state_root: str):
+    def __init__(self, spark: SparkSession, state_root: str, full_every: int = 16):
         self.log = BatchLog(spark, f"{state_root}/state")
         self.checkpoint = f"{state_root}/checkpoint"
+        self.totals = Ledger(self.log, "totals", spark.createDataFrame([], SEARCH_COUNT_SCHEMA), [text_key("query_text")], full_every)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.committed(batch_id) is not None:
             return
-        self.log.write(batch_id, {"deltas": search_text_groups(batch).select("query_text", "freq")})
+        added = search_text_groups(batch).select("query_text", "freq").checkpoint()
+        earlier = self.totals.only(self.totals.before(batch_id), added)
+        totals = merge_text_groups(earlier.unionByName(added)).select("query_text", "freq").checkpoint()
+        self.log.write(batch_id, self.totals.frames(batch_id, totals))
 
     def run(self, searches: DataFrame) -> None:
         run_available(searches, self.checkpoint, self.handle)
 
     def counts(self) -> DataFrame:
-        return merge_text_groups(self.log.read("deltas", SEARCH_DELTA_SCHEMA)).select("query_text", "freq")
+        return self.totals.before()
 
 
 LINE_SCHEMA = TABLES["order_lines"]

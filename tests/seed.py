@@ -85,6 +85,12 @@ def seed(spark: SparkSession, **overrides) -> Tables:
             (705, 3, None, "s4", t),
             (706, 5, U3, "s2", t),
         ],
+        "addresses": [
+            (34, U3, "4", "Mill Lane", "Leeds", "Yorks", "LS1", "UK", "Home"),
+            (33, U3, "9", "High Street", "leeds", "Yorks", "LS2", "UK", "Office"),
+            (32, U1, "1", "Quay", "Hull", "Yorks", "HU1", "UK", "Home"),
+            (31, U2, "7", "Rue Verte", "Lyon", None, "69001", "France", "Home"),
+        ],
         "search_logs": [
             (801, U2, "rolls", 2, t),
             (802, U1, "cake", 1, t),

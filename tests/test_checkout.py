@@ -7,7 +7,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from seed import AS_OF, U1, U2, U3, seed
+from seed import AS_OF, U1, U2, U3, U4, seed
 from shopflow.operators import checkout as co
 from shopflow.operators.inventory import inventory_decrement
 
@@ -35,7 +35,7 @@ def test_cart_totals(spark):
 def test_checkout_two_carts(spark):
     t = loaded(spark)
     requests = spark.createDataFrame([(101, U3, 31), (102, U1, 32), (999, U2, None)], REQ)
-    r = co.checkout(requests, t["cart_lines"], t["products"], t["shop_orders"], t["order_lines"], t["stock_levels"], AS_OF)
+    r = co.checkout(requests, t["cart_lines"], t["products"], t["shop_orders"], t["order_lines"], t["stock_levels"], t["addresses"], AS_OF)
     assert sorted(tuple(x) for x in r.outcome.collect()) == [(101, 306), (102, 307), (999, None)]
     new = sorted((x["order_id"], x["status"], x["total_amount"]) for x in r.new_orders.collect())
     assert new == [(306, "Pending", D("10.40")), (307, "Pending", D("18.00"))]
@@ -44,22 +44,29 @@ def test_checkout_two_carts(spark):
     assert [x["cart_item_id"] for x in r.cart_lines.collect()] == [204]
     total = r.new_orders.agg(F.sum("total_amount")).first()[0]
     assert total == r.new_lines.agg(F.sum("total_price")).first()[0]
-    again = co.checkout(requests, r.cart_lines, t["products"], r.shop_orders, r.order_lines, r.stock_levels, AS_OF)
+    again = co.checkout(requests, r.cart_lines, t["products"], r.shop_orders, r.order_lines, r.stock_levels, t["addresses"], AS_OF)
     assert all(x["order_id"] is None for x in again.outcome.collect())
 
 
+def test_orders_without_an_address_go_to_the_oldest_one(spark):
+    t = loaded(spark)
+    requests = spark.createDataFrame([(101, U3, None), (102, U1, 32), (103, U4, None)], REQ)
+    orders = co.checkout_orders(requests, t["cart_lines"], t["products"], t["shop_orders"], t["addresses"], AS_OF)
+    assert {x["cart_id"]: x["address_id"] for x in orders.collect()} == {101: 33, 102: 32, 103: None}
+
+
 def test_invalid_cart_is_not_checked_out(spark):
     lines = [(201, 101, 1, None, D("1.00"), AS_OF), (202, 102, 77, 1, D("1.00"), AS_OF), (203, 102, 4, 1, D("1.00"), AS_OF)]
     t = seed(spark, cart_lines=lines)
     requests = spark.createDataFrame([(101, U1, None), (102, U2, None)], REQ)
-    assert co.checkout_orders(requests, t["cart_lines"], t["products"], t["shop_orders"], AS_OF).count() == 0
+    assert co.checkout_orders(requests, t["cart_lines"], t["products"], t["shop_orders"], t["addresses"], AS_OF).count() == 0
 
 
 def test_repeated_cart_is_rejected(spark):
     t = loaded(spark)
     requests = spark.createDataFrame([(101, U1, None), (101, U1, None)], REQ)
     with pytest.raises(co.DuplicateRequestError):
-        co.checkout(requests, t["cart_lines"], t["products"], t["shop_orders"], t["order_lines"], t["stock_levels"], AS_OF)
+        co.checkout(requests, t["cart_lines"], t["products"], t["shop_orders"], t["order_lines"], t["stock_levels"], t["addresses"], AS_OF)
 
 
 def test_published_checkout_feeds_the_next_jobs(spark, scratch):

@@ -47,6 +47,28 @@ def test_stock_stream_equals_batch_across_splits_and_restart(spark, scratch):
     assert sorted(tuple(r) for r in job.current().collect()) == expected
 
 
+def test_late_lines_take_their_place(spark, scratch):
+    """Batches in any order give what the lines give in order of their ids."""
+    stock = spark.createDataFrame([(1, 5, 5, OLD), (2, 3, None, OLD), (3, 9, 0, OLD), (4, 1, 1, OLD)], TABLES["stock_levels"])
+    all_lines = [(1, 9, 1, 10, D("1.00"), D("1.00")), (2, 9, 1, -3, D("1.00"), D("1.00")), *lines(3, 60, qty=lambda i: 5 if i % 4 else -9)]
+    expected = sorted(tuple(r) for r in inventory_decrement(stock, spark.createDataFrame(all_lines, TABLES["order_lines"]), AS_OF).collect())
+    orders = {"reversed": all_lines[::-1], "interleaved": all_lines[1::2] + all_lines[::2]}
+    for name, delivered in orders.items():
+        job = streams.StockStream(spark, stock, os.path.join(scratch, name), AS_OF, full_every=3, ids_per_range=10)
+        for n, start in enumerate(range(0, len(delivered), 13)):
+            job.handle(spark.createDataFrame(delivered[start : start + 13], TABLES["order_lines"]), n)
+        assert sorted(tuple(r) for r in job.current().collect()) == expected, name
+
+
+def test_counts_are_written_as_totals(spark, scratch):
+    when = dt.datetime(2024, 12, 1)
+    job = streams.SearchCounts(spark, os.path.join(scratch, "s"), full_every=100)
+    for n, text in enumerate(["cafe", "Café", "tea", None, None]):
+        job.handle(spark.createDataFrame([(n, None, text, 1, when)], TABLES["search_logs"]), n)
+    assert [tuple(r) for r in job.log.read_batch("totals_changes", 1).collect()] == [("Café", 2)]
+    assert [tuple(r) for r in job.log.read_batch("totals_changes", 4).collect()] == [(None, 2)]
+
+
 def test_replayed_batch_changes_nothing(spark, scratch):
     stock = spark.createDataFrame([(1, 10, 3, OLD)], TABLES["stock_levels"])
     job = streams.StockStream(spark, stock, os.path.join(scratch, "s"), AS_OF)
