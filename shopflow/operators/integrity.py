@@ -256,14 +256,22 @@ def check_unique(tables: Mapping[str, DataFrame], distinct: bool = True) -> Data
     return out.distinct() if distinct else out
 
 
+def missing_values(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """Non-NULL values (``_v``) of a child column that match no parent key, each once.
+
+    Distinct child values are found first (partial aggregation absorbs hot values), and only
+    those are compared with the parent.
+    """
+    values = child.where(F.col(column).isNotNull()).select(F.col(column).alias("_v")).distinct()
+    return values.join(parent.select(F.col(parent_key).alias("_v")), "_v", "left_anti")
+
+
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Child rows whose non-NULL ``column`` matches no parent key.
 
-    Distinct child values are found first (partial aggregation absorbs hot values), only
-    those are compared with the parent, and the orphan values, usually few, pick the rows.
+    The missing values, usually few, pick the rows.
     """
-    values = child.where(F.col(column).isNotNull()).select(F.col(column).alias("_v")).distinct()
-    missing = values.join(parent.select(F.col(parent_key).alias("_v")), "_v", "left_anti")
+    missing = missing_values(child, column, parent, parent_key)
     return child.join(missing, child[column] == missing["_v"], "left_semi")
 
 

@@ -259,3 +259,46 @@ LOAD_RAW_TABLES_SQL = (
         for t, k in _TABLE_KEYS
     )
 )
+
+def _broken(table: str, rule: str, condition: str) -> str:
+    """Rows of a table that meet a condition, as rows of violations; the key is the first column."""
+    key = {"addresses": "address_id", "shipments": "shipment_id", "product_images": "image_id", "shop_orders": "order_id"}[table]
+    return f"SELECT '{table}' AS table_name, '{rule}' AS rule, {key} AS row_key FROM {table} WHERE {condition}"
+
+
+LOAD_DELIVERY_TABLES_SQL = " UNION ALL ".join(
+    [
+        _broken("addresses", "not_null:user_id", "user_id IS NULL"),
+        _broken("shipments", "not_null:order_id", "order_id IS NULL"),
+        _broken("product_images", "not_null:product_id", "product_id IS NULL"),
+        _broken("product_images", "not_null:image_url", "image_url IS NULL"),
+        _broken("addresses", "enum:address_type", "UPPER(address_type) NOT IN ('HOME', 'OFFICE')"),
+        _broken("addresses", "length:house_no", "LENGTH(house_no) > 100"),
+        _broken("addresses", "length:street", "LENGTH(street) > 255"),
+        _broken("addresses", "length:city", "LENGTH(city) > 100"),
+        _broken("addresses", "length:state", "LENGTH(state) > 100"),
+        _broken("addresses", "length:pincode", "LENGTH(pincode) > 10"),
+        _broken("addresses", "length:country", "LENGTH(country) > 50"),
+        _broken("shipments", "length:carrier", "LENGTH(carrier) > 100"),
+        _broken("shipments", "length:tracking_number", "LENGTH(tracking_number) > 200"),
+        _broken("shipments", "length:status", "LENGTH(status) > 50"),
+        _broken("product_images", "length:image_url", "LENGTH(image_url) > 1024"),
+        _broken("addresses", "fk:user_id", "user_id NOT IN (SELECT user_id FROM accounts)"),
+        _broken("shipments", "fk:order_id", "order_id NOT IN (SELECT order_id FROM shop_orders)"),
+        _broken("product_images", "fk:product_id", "product_id NOT IN (SELECT product_id FROM products)"),
+        _broken("shop_orders", "fk:address_id", "address_id NOT IN (SELECT address_id FROM addresses)"),
+    ]
+)
+
+# Groups grow by their links until the smallest id has reached every account of them.
+MERGE_DUPLICATE_ACCOUNTS_SQL = """
+WITH RECURSIVE keyed AS (
+  SELECT user_id, LOWER(STRIP_ACCENTS(email)) AS email, LOWER(STRIP_ACCENTS(phone)) AS phone FROM accounts),
+links AS (
+  SELECT a.user_id AS a, b.user_id AS b FROM keyed a JOIN keyed b ON a.email = b.email
+  UNION SELECT a.user_id, b.user_id FROM keyed a JOIN keyed b ON a.phone = b.phone),
+reached AS (
+  SELECT user_id, user_id AS other FROM accounts
+  UNION SELECT r.user_id, l.b FROM reached r JOIN links l ON l.a = r.other)
+SELECT user_id, MIN(other) AS kept_user_id FROM reached GROUP BY user_id
+"""

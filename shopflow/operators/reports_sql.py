@@ -287,3 +287,75 @@ SELECT strftime(first_date, '%Y-%m') AS cohort_month, CAST(COUNT(*) AS BIGINT) A
        CAST(COALESCE(SUM(rev), 0) AS DECIMAL(22,2)) AS first_year_revenue
 FROM u GROUP BY 1 ORDER BY 1
 """
+
+DELIVERY_TRACKING_SQL = """
+SELECT o.order_id, o.status AS order_status, ANY_VALUE(a.city) AS city, COUNT(s.shipment_id) AS shipments,
+       COUNT(*) FILTER (UPPER(s.status) = 'DELIVERED') AS delivered_shipments,
+       COUNT(s.shipment_id) > 0 AND COUNT(s.shipment_id) = COUNT(*) FILTER (UPPER(s.status) = 'DELIVERED') AS fully_delivered,
+       MIN(s.shipped_at) AS first_shipped_at, MAX(s.delivered_at) FILTER (UPPER(s.status) = 'DELIVERED') AS last_delivered_at,
+       COALESCE(LIST(s.tracking_number ORDER BY s.shipment_id) FILTER (s.tracking_number IS NOT NULL), []) AS tracking_numbers
+FROM shop_orders o
+LEFT JOIN addresses a ON a.address_id = o.address_id
+LEFT JOIN shipments s ON s.order_id = o.order_id
+GROUP BY o.order_id, o.status
+"""
+
+_PLACED = """
+placed AS (
+  SELECT country, state, city, o.user_id, total_amount,
+         LOWER(STRIP_ACCENTS(country)) AS kc, LOWER(STRIP_ACCENTS(state)) AS ks, LOWER(STRIP_ACCENTS(city)) AS kt
+  FROM shop_orders o LEFT JOIN addresses a ON a.address_id = o.address_id
+  WHERE UPPER(o.status) IN ('PROCESSING', 'SHIPPED', 'DELIVERED'))
+"""
+_SOLD = "COUNT(*) AS orders, COUNT(DISTINCT user_id) AS customers, CAST(COALESCE(SUM(total_amount), 0) AS DECIMAL(22,2)) AS revenue"
+
+# One statement per level, as each groups by other columns.
+REGIONAL_SALES_SQL = f"""
+WITH {_PLACED}
+SELECT 'city' AS level, MIN(country) AS country, MIN(state) AS state, MIN(city) AS city, {_SOLD} FROM placed GROUP BY kc, ks, kt
+UNION ALL SELECT 'state', MIN(country), MIN(state), NULL, {_SOLD} FROM placed GROUP BY kc, ks
+UNION ALL SELECT 'country', MIN(country), NULL, NULL, {_SOLD} FROM placed GROUP BY kc
+UNION ALL SELECT 'all', NULL, NULL, NULL, {_SOLD} FROM placed
+"""
+
+BOUGHT_TOGETHER_SQL = """
+WITH baskets AS (
+  SELECT DISTINCT l.order_id, l.product_id
+  FROM order_lines l JOIN shop_orders o ON o.order_id = l.order_id
+  WHERE UPPER(o.status) IN ('PROCESSING', 'SHIPPED', 'DELIVERED') AND l.product_id IN (SELECT product_id FROM products)),
+pairs AS (
+  SELECT a.product_id, b.product_id AS companion_id, COUNT(*) AS orders
+  FROM baskets a JOIN baskets b ON b.order_id = a.order_id AND b.product_id <> a.product_id
+  GROUP BY a.product_id, b.product_id)
+SELECT * FROM (
+  SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY orders DESC, companion_id) AS INTEGER) AS rank FROM pairs)
+WHERE rank <= 10
+"""
+
+VIEW_CONVERSION_SQL = """
+WITH first_views AS (
+  SELECT product_id, user_id, MIN(viewed_at) AS viewed_at FROM product_views WHERE user_id IS NOT NULL GROUP BY product_id, user_id),
+counted AS (
+  SELECT v.product_id, COUNT(*) AS viewers,
+         COUNT(*) FILTER (EXISTS (
+           SELECT 1 FROM order_lines l JOIN shop_orders o ON o.order_id = l.order_id
+           WHERE l.product_id = v.product_id AND o.user_id = v.user_id AND o.order_date >= v.viewed_at
+             AND UPPER(o.status) IN ('PROCESSING', 'SHIPPED', 'DELIVERED'))) AS buyers
+  FROM first_views v GROUP BY v.product_id)
+SELECT p.product_id, COALESCE(c.viewers, 0) AS viewers, COALESCE(c.buyers, 0) AS buyers, c.buyers / c.viewers AS conversion
+FROM products p LEFT JOIN counted c ON c.product_id = p.product_id
+"""
+
+CATALOG_EXPORT_SQL = f"""
+WITH rated AS ({PRODUCT_RATINGS_SQL}),
+images AS (
+  SELECT product_id, MIN_BY(image_url, image_id) FILTER (is_primary) AS primary_image_url, LIST(image_url ORDER BY image_id) AS image_urls
+  FROM product_images WHERE image_url IS NOT NULL GROUP BY product_id)
+SELECT p.product_id, p.product_name, p.brand, c.category_name, p.price, COALESCE(s.stock > 0, FALSE) AS in_stock,
+       r.avg_rating, r.reviews_count, i.primary_image_url, COALESCE(i.image_urls, []) AS image_urls
+FROM products p
+LEFT JOIN product_categories c ON c.category_id = p.category_id
+LEFT JOIN stock_levels s ON s.product_id = p.product_id
+LEFT JOIN rated r ON r.product_id = p.product_id
+LEFT JOIN images i ON i.product_id = p.product_id
+"""

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from shopflow.operators import checkout as co
 from shopflow.operators import deletes
+from shopflow.operators.accounts import kept_accounts, merge_accounts
 from shopflow.operators.maintenance import accepted_rows
 from shopflow.schema import RELATIONSHIPS, TABLES
-from shopflow.sources.storage import ADDED, SnapshotStore
+from shopflow.sources.storage import ADDED, SnapshotStore, stored
 
 COUNT_SCHEMA = "table_name string, rows_before long, rows_after long"
 
@@ -71,6 +72,16 @@ def run_insert(
     return tables[table].unionByName(store.read(f"{ADDED}{table}", schema=TABLES[table], version=version))
 
 
+def run_merge_accounts(spark: SparkSession, tables: Mapping[str, DataFrame], out_root: str) -> DataFrame:
+    """Merge accounts that share an email or phone; publish the seven changed tables together.
+
+    Returns the account that each one became.
+    """
+    kept = stored(kept_accounts(tables["accounts"]), "kept_accounts")
+    SnapshotStore(spark, out_root).publish(merge_accounts(tables, kept))
+    return kept
+
+
 def _counts(spark: SparkSession, before: Mapping[str, DataFrame], store: SnapshotStore, version: str) -> list[tuple]:
     return [(name, df.count(), store.read(name, schema=TABLES[name], version=version).count()) for name, df in before.items()]
 
@@ -99,6 +110,39 @@ def run_delete_accounts(spark: SparkSession, tables: Mapping[str, DataFrame], us
     return spark.createDataFrame(rows, "table_name string, rows_before long, rows_after long, rows_cleared long")
 
 
+def _split_files(table: DataFrame, column: str, keys: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The rows of all files in which ``column`` has one of ``keys``, and the other files' paths."""
+    placed = table.select(F.col(column).alias("_key"), F.col("_metadata.file_path").alias("path"))
+    hit = placed.join(keys.select(F.col(keys.columns[0]).alias("_key")), "_key", "left_semi")
+    paths, all_paths = ({row["path"] for row in rows.select("path").distinct().collect()} for rows in (hit, placed))
+    spark = table.sparkSession
+    rows = spark.read.schema(table.schema).parquet(*sorted(paths)) if paths else spark.createDataFrame([], table.schema)
+    return rows, sorted(all_paths - paths)
+
+
+def run_delete_addresses(spark: SparkSession, tables: Mapping[str, DataFrame], user_keys: DataFrame, out_root: str) -> DataFrame:
+    """Remove the addresses of some accounts and clear them from all orders; per-table counts.
+
+    The new snapshot keeps every file without such rows as it is and writes only the others
+    again. The tables must be stored ones.
+    """
+    addresses, orders = tables["addresses"], tables["shop_orders"]
+    removed = stored(deletes.matching(addresses, "user_id", user_keys).select("address_id"), "removed_addresses")
+    address_rows, address_files = _split_files(addresses, "address_id", removed)
+    order_rows, order_files = _split_files(orders, "address_id", removed)
+    store = SnapshotStore(spark, out_root)
+    version = store.publish(
+        {
+            "addresses": deletes.remove(address_rows, "address_id", removed),
+            "shop_orders": _without_flag(deletes.clear(order_rows, "address_id", removed)[0]),
+        },
+        kept_files={"addresses": address_files, "shop_orders": order_files},
+    )
+    cleared = {"addresses": 0, "shop_orders": deletes.matching(orders, "address_id", removed).count()}
+    rows = [(*counts, cleared[counts[0]]) for counts in _counts(spark, {"addresses": addresses, "shop_orders": orders}, store, version)]
+    return spark.createDataFrame(rows, f"{COUNT_SCHEMA}, rows_cleared long")
+
+
 def run_delete_orders(spark: SparkSession, tables: Mapping[str, DataFrame], order_keys: DataFrame, out_root: str) -> DataFrame:
     """Remove orders with their lines and payments; stock stays as it is."""
     keys = order_keys.checkpoint()

@@ -14,8 +14,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.operators import approx, checkout, integrity, inventory, reports
-from shopflow.plans import publish
+from shopflow.operators import approx, checkout, delivery, integrity, inventory, reports, shopping
+from shopflow.plans import changes, publish
 from shopflow.sources import catalog, ingest, layout
 from shopflow.sources.storage import job_dir
 from shopflow.sources.tables import Tables, scan_tables as _scan_tables
@@ -159,6 +159,35 @@ def approx_category_order_counts(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_category_order_counts(t["order_lines"], t["products"], t["product_categories"], t["shop_orders"])
 
 
+def delivery_tracking(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return delivery.delivery_tracking(t["shop_orders"], t["shipments"], t["addresses"])
+
+
+def regional_sales(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return delivery.regional_sales(t["shop_orders"], t["addresses"])
+
+
+def bought_together(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
+    t = _t(spark, root)
+    return shopping.bought_together(t["order_lines"], t["shop_orders"], t["products"], limit)
+
+
+def view_conversion(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return shopping.view_conversion(t["products"], t["product_views"], t["order_lines"], t["shop_orders"])
+
+
+def catalog_export(spark: SparkSession, root: str) -> DataFrame:
+    return publish.catalog_export(spark, _t(spark, root), publish.output_root(spark, "catalog_export", root))
+
+
+def merge_duplicate_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the shop's tables with duplicate accounts merged; the account each one became."""
+    return changes.run_merge_accounts(spark, _t(spark, root), publish.output_root(spark, "merge_duplicate_accounts", root))
+
+
 def cart_totals(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return checkout.cart_totals(t["carts"], t["cart_lines"])
@@ -242,6 +271,10 @@ def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     return ingest.load_raw_tables(spark, _t(spark, root), publish.output_root(spark, "load_raw_tables", root))
 
 
+def load_delivery_tables(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.load_delivery_tables(spark, _t(spark, root), publish.output_root(spark, "load_delivery_tables", root))
+
+
 def stream_inventory_decrement(spark: SparkSession, root: str, as_of=REPORT_AS_OF, state_root: str | None = None) -> DataFrame:
     """Stock levels after streaming every order line through the decrement."""
     state_root = state_root or job_dir(spark, "stream_inventory_decrement")

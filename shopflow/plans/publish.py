@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.columns import days_before
 from shopflow.operators import integrity, reports
+from shopflow.operators.catalogue import catalogue_documents
 from shopflow.sources.storage import SnapshotStore, shared_dir, stored, write_tasks
 
 
@@ -111,6 +112,17 @@ def order_history_export(spark: SparkSession, tables: Mapping[str, DataFrame], o
     return history.orderBy(*order)
 
 
+def catalog_export(spark: SparkSession, tables: Mapping[str, DataFrame], out_root: str) -> DataFrame:
+    """Write the storefront's feed, a document per product, and return it.
+
+    Readers see the earlier feed until the new one is complete.
+    """
+    names = ("products", "product_categories", "stock_levels", "product_reviews", "product_images")
+    feed = catalogue_documents(*(tables[name] for name in names))
+    store = SnapshotStore(spark, out_root)
+    return store.read("catalogue", schema=feed.schema, version=store.publish({"catalogue": feed}))
+
+
 def integrity_audit(spark: SparkSession, tables: Mapping[str, DataFrame], out_root: str) -> DataFrame:
     """Write every violation of every check, with per-rule counts; return the violations."""
     violations = integrity.all_violations(tables).checkpoint()

@@ -320,3 +320,6 @@ LAYOUTS: dict[str, tuple[tuple[str, ...], str | None]] = {
     "product_views": (("product_id", "viewed_at", "view_id"), "viewed_at"),
     "search_logs": (("query_text", "search_id"), "searched_at"),
 }
+
+# Tables whose first two layout keys are interleaved, so that a filter on either skips files.
+INTERLEAVED: frozenset[str] = frozenset({"order_lines"})

@@ -120,6 +120,8 @@ def glob_names(spark: SparkSession, pattern: str) -> list[str]:
 
 #: Before a table's name in a version: rows added to that table, which is not written again.
 ADDED = "added/"
+#: Before a table's name in a version: the files outside of the version that belong to the table.
+KEPT = "_kept/"
 
 
 class SnapshotStore:
@@ -138,14 +140,21 @@ class SnapshotStore:
         partition_by: Mapping[str, list[str]] | None = None,
         max_records_per_file: int = 5_000_000,
         parallel: int = 4,
+        kept_files: Mapping[str, list[str]] | None = None,
     ) -> str:
         """Write every frame into one new version, then commit it. Returns the version.
 
+        ``kept_files`` names, for some of the tables, files that stay part of them as they are:
+        the frame then holds only the rows of the other files.
+
         Tables are written by concurrent Spark jobs (up to ``parallel``), so small tables share
         the cluster; the commit marker is created only after every write succeeded.
         """
         version = new_run_id()
         partition_by = partition_by or {}
+        for name, paths in (kept_files or {}).items():
+            kept = self.spark.createDataFrame([(path,) for path in paths], "path string")
+            kept.coalesce(1).write.parquet(self.table_path(version, f"{KEPT}{name}"))
 
         def write(name: str) -> None:
             writer = frames[name].write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
@@ -175,4 +184,6 @@ class SnapshotStore:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.table_path(version, table))
+        kept = self.table_path(version, f"{KEPT}{table}")
+        paths = [row[0] for row in self.spark.read.parquet(kept).collect()] if exists(self.spark, kept) else []
+        return reader.parquet(self.table_path(version, table), *paths)

@@ -33,6 +33,14 @@ CASES = {
     "product_scorecard": (jobs.product_scorecard, reports_sql.PRODUCT_SCORECARD_SQL),
     "customer_order_summary": (jobs.customer_order_summary, reports_sql.CUSTOMER_ORDER_SUMMARY_SQL),
     "order_total_reconciliation": (jobs.order_total_reconciliation, reports_sql.ORDER_TOTAL_RECONCILIATION_SQL),
+    "delivery_tracking": (jobs.delivery_tracking, reports_sql.DELIVERY_TRACKING_SQL),
+    "regional_sales": (jobs.regional_sales, reports_sql.REGIONAL_SALES_SQL),
+    "bought_together": (jobs.bought_together, reports_sql.BOUGHT_TOGETHER_SQL),
+    "view_conversion": (jobs.view_conversion, reports_sql.VIEW_CONVERSION_SQL),
+    "catalog_export": (jobs.catalog_export, reports_sql.CATALOG_EXPORT_SQL),
+    "merge_duplicate_accounts": (jobs.merge_duplicate_accounts, integrity_sql.MERGE_DUPLICATE_ACCOUNTS_SQL),
+    "load_delivery_tables": (jobs.load_delivery_tables, integrity_sql.LOAD_DELIVERY_TABLES_SQL),
+    "stream_checkout": (jobs.stream_checkout, flows_sql.STREAM_CHECKOUT_SQL),
     "cart_totals": (jobs.cart_totals, flows_sql.CART_TOTALS_SQL),
     "inventory_decrement": (jobs.inventory_decrement, flows_sql.INVENTORY_DECREMENT_SQL),
     "stream_inventory_decrement": (jobs.stream_inventory_decrement, flows_sql.INVENTORY_DECREMENT_SQL),
