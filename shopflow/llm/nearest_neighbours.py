@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from shopflow.llm.tables import stored
 from shopflow.llm.vectors import as_matrix, finite_vectors, norms
@@ -34,14 +35,18 @@ TABLES = 2
 #: Rows that a bucket should hold on average sets how many hashes make a bucket.
 ROWS_PER_BUCKET = 500
 #: Most buckets of a table that a query may visit; wider cells are taken where more are needed.
-MOST_PROBES = 1024
+#: Every visit sends the query's vector to a bucket.
+MOST_PROBES = 64
 #: Queries whose true neighbours are found by brute force to set the number of visits.
 SAMPLE_QUERIES = 200
-ROWS_PER_BLOCK = 4096
+#: Rows that tell each query which scores are too low to be looked at further: at most so many,
+#: and one of four.
+GUIDE_ROWS = 4096
+ROWS_PER_BLOCK = 1024
 #: Products of blocks differ from exact ones by less than this share of both norms.
 ROUNDING = 1e-9
 
-BLOCKS = "hash_table int, bucket bigint, ids binary, vectors binary"
+BLOCKS = "hash_table int, bucket bigint, ids binary, vectors binary, least binary"
 FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -149,27 +154,42 @@ def _best(query: np.ndarray, row: np.ndarray, score: np.ndarray, k: int) -> np.n
     return order[np.arange(len(order)) - first < k]
 
 
-def _compare(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions of the queries and rows of two blocks that are nearest, and exact scores.
-
-    Fast products pick all rows that could be among the ``k`` best; exact ones decide.
-    """
+def _scores(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rounded products of all queries and rows, and for each query what its ``k`` best rows reach."""
     scores = queries @ rows.T
     scores[query_ids[:, None] == row_ids[None, :]] = -np.inf
     least = np.full(len(queries), -np.finfo(np.float64).max)
     if len(rows) > k:
         least = np.maximum(least, np.partition(scores, len(rows) - k, axis=1)[:, len(rows) - k] - ROUNDING * norms(queries) * norms(rows).max())
-    query, row = np.nonzero(scores >= least[:, None])
+    return scores, least
+
+
+def _compare(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, k: int, known: np.ndarray | float = -np.inf) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of the queries and rows of two blocks that are nearest, and exact scores.
+
+    Rounded products pick all rows that could be among the ``k`` best; exact ones decide. Scores
+    below ``known`` are of no use to their query.
+    """
+    scores, least = _scores(queries, query_ids, rows, row_ids, k)
+    query, row = np.nonzero(scores >= np.maximum(least, known)[:, None])
     return query, row, inner_products(queries[query], rows[row])
 
 
+def _unpacked(vectors: pa.Scalar, length: int, count: int) -> np.ndarray:
+    """A block's vectors as doubles, whether they were stored in four bytes an entry or in eight."""
+    stored_as = np.float32 if len(vectors.as_buffer()) == 4 * length * count else np.float64
+    return np.frombuffer(vectors.as_buffer(), stored_as).reshape(count, length).astype(np.float64)
+
+
 def _packed(hashed: DataFrame, length: int, name: str) -> DataFrame:
-    """Rows ``(hash_table, bucket, id, vector)`` as blocks, each from one bucket."""
+    """Rows ``(hash_table, bucket, id, vector, least)`` as blocks, each from one bucket."""
+
+    kind = np.float32 if hashed.schema["vector"].dataType == ArrayType(FloatType()) else np.float64
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            table, bucket, ids = (batch.column(k).to_numpy() for k in range(3))
-            vectors = as_matrix(batch.column(3), length)
+            table, bucket, ids, least = (batch.column(k).to_numpy() for k in (0, 1, 2, 4))
+            vectors = as_matrix(batch.column(3), length).astype(kind)
             starts = np.flatnonzero(np.concatenate([[True], (table[1:] != table[:-1]) | (bucket[1:] != bucket[:-1])]))
             starts = np.unique(np.concatenate([starts, np.arange(0, len(ids), ROWS_PER_BLOCK)]))
             ends = [*starts[1:].tolist(), len(ids)]
@@ -177,10 +197,9 @@ def _packed(hashed: DataFrame, length: int, name: str) -> DataFrame:
                 [
                     pa.array(table[starts], pa.int32()),
                     pa.array(bucket[starts]),
-                    pa.array([ids[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
-                    pa.array([vectors[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
+                    *(pa.array([column[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()) for column in (ids, vectors, least)),
                 ],
-                names=["hash_table", "bucket", "ids", "vectors"],
+                names=["hash_table", "bucket", "ids", "vectors", "least"],
             )
 
     keys = ["hash_table", "bucket"]
@@ -193,19 +212,18 @@ def _meet(blocks: DataFrame, queries: DataFrame, keys: list[str], length: int, k
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-            for ids, vectors, query_ids, query_vectors in zip(*(batch.column(k) for k in range(4))):
+            for ids, vectors, query_ids, query_vectors, least in zip(*batch.columns):
                 ids, query_ids = np.frombuffer(ids.as_buffer(), np.int64), np.frombuffer(query_ids.as_buffer(), np.int64)
-                rows, wanted = (np.frombuffer(v.as_buffer()).reshape(-1, length) for v in (vectors, query_vectors))
-                for at in range(0, len(wanted), 512):
-                    query, row, score = _compare(wanted[at : at + 512], query_ids[at : at + 512], rows, ids, k)
-                    best = _best(query, ids[row], score, k)
-                    found.append((query_ids[at + query[best]], ids[row[best]], score[best]))
+                rows, wanted = (_unpacked(v, length, len(n)) for v, n in ((vectors, ids), (query_vectors, query_ids)))
+                query, row, score = _compare(wanted, query_ids, rows, ids, k, np.frombuffer(least.as_buffer()))
+                best = _best(query, ids[row], score, k)
+                found.append((query_ids[query[best]], ids[row[best]], score[best]))
             query, row, score = (np.concatenate(part) for part in zip(*found))
             best = _best(query, row, score, k)
             yield pa.RecordBatch.from_arrays([pa.array(query[best]), pa.array(row[best]), pa.array(score[best])], names=["query_id", "vec_id", "score"])
 
-    asked = queries.select(*keys, F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
-    return blocks.join(asked, keys).select("ids", "vectors", "query_ids", "query_vectors").mapInArrow(rank, FOUND)
+    asked = queries.select(*keys, F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"), "least")
+    return blocks.drop("least").join(asked, keys).select("ids", "vectors", "query_ids", "query_vectors", "least").mapInArrow(rank, FOUND)
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -214,8 +232,11 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return once.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
 
 
-def _fit(rows: DataFrame, queries: DataFrame, length: int, k: int, recall: float) -> Hashing:
-    """Draws the hashes and sets the number of visits by the true neighbours of sample queries."""
+def _fit(rows: DataFrame, queries: DataFrame, length: int, k: int, recall: float) -> tuple[Hashing, pa.Table]:
+    """Draws the hashes and sets the number of visits by the true neighbours of sample queries.
+
+    Also returns the rows that guide the queries.
+    """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -223,7 +244,8 @@ def _fit(rows: DataFrame, queries: DataFrame, length: int, k: int, recall: float
 
     size = rows.mapInArrow(measure, "n bigint, longest double").agg(F.sum("n").alias("n"), F.max("longest").alias("longest")).first()
     hashes = max(4, round(np.log2(size["n"] / ROWS_PER_BUCKET)))
-    sample = queries.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_QUERIES).toArrow()
+    some = lambda table, count: table.orderBy(F.xxhash64("id"), "id").limit(count).toArrow()
+    sample, guide = some(queries, SAMPLE_QUERIES), some(rows, min(GUIDE_ROWS, size["n"] // 4))
     wanted, wanted_ids = as_matrix(sample.column("vector").combine_chunks(), length), sample.column("id").to_numpy()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,9 +264,9 @@ def _fit(rows: DataFrame, queries: DataFrame, length: int, k: int, recall: float
     while len(pairs[0]):
         needed = np.sort(hashing.visits_needed(*pairs))[max(0, int(np.ceil(recall * len(pairs[0]))) - 1)]
         if needed <= MOST_PROBES:
-            return replace(hashing, probes=int(needed))
-        hashing = replace(hashing, width=hashing.width * 1.5)
-    return hashing
+            return replace(hashing, probes=int(needed)), guide
+        hashing = replace(hashing, width=hashing.width * 1.25)
+    return hashing, guide
 
 
 def find_nearest(table: DataFrame, is_query: str, k: int = 20, recall: float = 0.95) -> DataFrame:
@@ -261,20 +283,26 @@ def find_nearest(table: DataFrame, is_query: str, k: int = 20, recall: float = 0
     rows, length = finite_vectors(table.where("vec_id IS NOT NULL"), "embedding")
     rows = rows.where(F.exists("embedding", lambda x: x != 0)).select(F.col("vec_id").cast("bigint").alias("id"), F.col("embedding").alias("vector"), F.expr(is_query).alias("asks"))
     queries, rows = rows.where("asks").select("id", "vector"), rows.select("id", "vector")
-    hashing = _fit(rows, queries, length, k, recall) if not rows.isEmpty() else Hashing.draw(length, 1, 1.0, 1.0)
+    if queries.isEmpty():
+        return table.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
+    hashing, guide = _fit(rows, queries, length, k, recall)
+    guide_ids, guide_vectors = guide.column("id").to_numpy(), as_matrix(guide.column("vector").combine_chunks(), length)
 
     def place(batches: Iterator[pa.RecordBatch], visiting: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
                 vectors = as_matrix(part.column(1), length)
+                least = np.full(len(vectors), -np.inf)
+                if visiting:
+                    least = _scores(vectors, part.column(0).to_numpy(), guide_vectors, guide_ids, k)[1]
                 for table in range(TABLES):
                     buckets = hashing.visits(vectors, table) if visiting else hashing.buckets(hashing.of_rows(vectors, table), table)[:, None]
                     entry = pa.array(np.repeat(np.arange(len(vectors)), buckets.shape[1]))
                     tables = pa.array(np.full(buckets.size, table, np.int32))
-                    yield pa.RecordBatch.from_arrays([tables, pa.array(buckets.ravel()), part.column(0).take(entry), part.column(1).take(entry)], names=["hash_table", "bucket", "id", "vector"])
+                    yield pa.RecordBatch.from_arrays([tables, pa.array(buckets.ravel()), part.column(0).take(entry), part.column(1).take(entry), pa.array(least).take(entry)], names=["hash_table", "bucket", "id", "vector", "least"])
 
-    placed = f"hash_table int, bucket bigint, id bigint, vector {rows.schema['vector'].dataType.simpleString()}"
+    placed = f"hash_table int, bucket bigint, id bigint, vector {rows.schema['vector'].dataType.simpleString()}, least double"
     keys = ["hash_table", "bucket"]
     blocks = _packed(rows.mapInArrow(lambda batches: place(batches, False), placed), length, "vector_blocks")
     visits = queries.mapInArrow(lambda batches: place(batches, True), placed).join(blocks.select(*keys).distinct(), keys, "left_semi")
@@ -282,7 +310,7 @@ def find_nearest(table: DataFrame, is_query: str, k: int = 20, recall: float = 0
 
     enough = min(k, rows.select("id").distinct().limit(k + 1).count() - 1)
     full = found.groupBy(F.col("query_id").alias("id")).count().where(F.col("count") >= enough)
-    short = queries.join(full, "id", "left_anti").select(F.lit(0).alias("hash_table"), F.lit(0).cast("bigint").alias("bucket"), "id", "vector")
+    short = queries.join(full, "id", "left_anti").select(F.lit(0).alias("hash_table"), F.lit(0).cast("bigint").alias("bucket"), "id", "vector", F.lit(float("-inf")).alias("least"))
     if enough > 0 and not short.isEmpty():
         more = _ranked(_meet(blocks, _packed(short, length, "query_blocks"), ["hash_table"], length, k), k)
         found = found.join(more.select("query_id").distinct(), "query_id", "left_anti").unionByName(more)
