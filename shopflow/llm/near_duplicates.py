@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.components import connected_components
-from shopflow.llm.tables import small_broadcast, stored
+from shopflow.llm.tables import split_by_ids, stored
 from shopflow.llm.textbytes import BLOCK_BYTES, LOWER, SpanCodes, Texts, as_texts, blocks, find_words, mix, pair, text_function
 
 SHINGLE_WORDS = 5
@@ -188,11 +188,11 @@ def _across(rare: DataFrame, percent: int) -> DataFrame:
     parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     split = parts.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
     split = stored(split.select("bucket", "main"), "split_buckets")
-    members = stored(members.join(small_broadcast(split), "bucket"), "split_members")
+    members = stored(members.join(split, "bucket"), "split_members")
     others = members.where("component <> main").select("bucket", *(F.col(name).alias(f"_{name}") for name in ("id", "component", "size", "left")))
     # Both sets hold at most what is left from the shared shingle on, if it is the first they share.
     alike = (F.least("left", "_left") * (100 + percent) >= percent * (F.col("size") + F.col("_size"))) & (F.col("component") != F.col("_component"))
-    found = members.join(small_broadcast(stored(others, "split_members")), "bucket").where(alike)
+    found = members.join(stored(others, "split_members"), "bucket").where(alike)
     return found.select(F.greatest("id", "_id").alias("a"), F.least("id", "_id").alias("b")).distinct()
 
 
@@ -223,7 +223,7 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
 
     pairs = stored(_stars(distinct.select("id", F.explode("bands").alias("bucket"))), "candidates")
     members = stored(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id"), "candidate_ids")
-    compared = stored(texts.join(small_broadcast(members), F.col("doc_id") == F.col("id"), "left_semi"), "compared_texts")
+    compared = stored(split_by_ids(texts, "doc_id", members)[1].join(members, F.col("doc_id") == F.col("id"), "left_semi"), "compared_texts")
     similar = _similar(shingle_words, percent)
 
     def confirmed(candidates: DataFrame) -> DataFrame:
@@ -239,8 +239,8 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
         grouped = grouped.join(found.select(F.col("id").alias(end), F.col("component").alias(f"of_{end}")), end, "left")
     split = grouped.groupBy("b").agg(F.count("*").alias("n"), F.max(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).alias("split"))
     split = stored(split.where("n > 1 AND split").select("b"), "split_ids")
-    still = stored(pairs.join(small_broadcast(split), "b").select(F.col("a").alias("doc_id")).distinct(), "open_ids")
-    still = compared.join(small_broadcast(still), "doc_id", "left_semi")
+    still = stored(pairs.join(split, "b").select(F.col("a").alias("doc_id")).distinct(), "open_ids")
+    still = split_by_ids(compared, "doc_id", still)[1].join(still, "doc_id", "left_semi")
     counts = _count_shingles(still, shingle_words)
     rare = text_function(lambda block: rarest_shingles(block, shingle_words, percent, counts), "size bigint, rare array<bigint>")
     rare = still.select("doc_id", rare("text").alias("s")).join(found, F.col("doc_id") == F.col("id"), "left")

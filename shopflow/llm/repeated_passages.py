@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.llm.tables import small_broadcast, stored
+from shopflow.llm.tables import split_by_ids, stored
 from shopflow.llm.textbytes import SpanCodes, Texts, as_texts, blocks, pair
+from shopflow.operators.maintenance import rank_rows
 
 LENGTH = 100
 SHORT = 32
@@ -109,7 +110,11 @@ def _rank_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rank_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The full-length rank of every position in the runs of each text, from two overlapping halves."""
+    """Codes of 96 bits for the full-length string at every position in the runs of each text.
+
+    They come from two overlapping halves. Different strings with equal codes are not to be
+    expected even among the positions of 100 TB of text.
+    """
     for batch in batches:
         ids, runs, done = batch.column("doc_id"), batch.column("runs"), 0
         for texts in blocks(as_texts(batch.column("text"))):
@@ -125,10 +130,11 @@ def _rank_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             # Rows that share an id may differ in length.
             fits = at + LENGTH <= texts.borders[owner + 1]
             place, owner, at = place[fits], owner[fits], at[fits]
-            rank = pair(codes.of(at, at + HALF), codes.of(at + LENGTH - HALF, at + LENGTH)).view(np.int64)
+            first, last = codes.of(at, at + HALF), codes.of(at + LENGTH - HALF, at + LENGTH)
+            rank, check = pair(first, last).view(np.int64), pair(last, first).astype(np.uint32).view(np.int32)
             doc = ids.slice(done, len(texts)).to_numpy()[owner]
             done += len(texts)
-            yield pa.RecordBatch.from_arrays([pa.array(rank), pa.array(doc), pa.array(place.astype(np.int32))], ["rank", "doc_id", "start"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (rank, check, doc, place.astype(np.int32))], ["rank", "check", "doc_id", "start"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,11 +163,21 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     Earlier means a smaller ``doc_id``, or an earlier start in the same document. Matches never
     cross documents. NULL and empty texts have no bytes. The cut may split a character, so
-    ``kept`` is binary. NULL ids count as the smallest id; rows that share an id count as one
-    document, and what is cut from one is cut from all.
+    ``kept`` is binary. NULL ids come first. Rows that share an id are documents of their own, in
+    the order of a hash of their texts; equal rows count as one document, and each keeps the same.
     """
-    lowest = F.lit(-(2**63))
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), lowest).alias("doc_id"), "text")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    if texts.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return _without_repeats(texts)
+    hashed = texts.withColumn("tie", F.xxhash64("text"))
+    keys = stored(rank_rows(hashed.select("doc_id", "tie").distinct(), ["doc_id", "tie"], "key"), "document_keys").toDF("id", "of", "key")
+    keyed = hashed.join(keys, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("tie") == F.col("of")))
+    cut = _without_repeats(keyed.select(F.col("key").alias("doc_id"), "text").dropDuplicates(["doc_id"])).withColumnRenamed("doc_id", "key")
+    return keyed.select("doc_id", "key").join(cut, "key").drop("key")
+
+
+def _without_repeats(texts: DataFrame) -> DataFrame:
+    """``remove_repeated_passages`` for texts that each have an id of their own."""
 
     runs = texts.mapInArrow(_rank_runs, RUNS).repartition("rank")
     same = Window.partitionBy("rank", "content").orderBy("doc_id", "start")
@@ -172,17 +188,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     open_runs = runs.where("NOT repeated").groupBy("doc_id").agg(F.collect_list(F.struct("start", "positions")).alias("runs"))
     open_runs = stored(open_runs, "open_runs")
-    some = texts.join(small_broadcast(open_runs.select("doc_id")), "doc_id", "left_semi")
-    positions = some.join(open_runs, "doc_id").select("doc_id", "text", "runs").mapInArrow(_rank_positions, "rank bigint, doc_id bigint, start int")
-    again = F.row_number().over(Window.partitionBy("rank").orderBy("doc_id", "start")) > 1
+    some = split_by_ids(texts, "doc_id", open_runs.select("doc_id"))[1].join(open_runs, "doc_id").select("doc_id", "text", "runs")
+    positions = some.mapInArrow(_rank_positions, "rank bigint, check int, doc_id bigint, start int")
+    again = F.row_number().over(Window.partitionBy("rank", "check").orderBy("doc_id", "start")) > 1
     positions = positions.withColumn("again", again).where("again").select("doc_id", "start", F.lit(1).alias("positions"))
 
     spans = runs.where("repeated").select("doc_id", "start", "positions").union(positions)
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", (F.col("start") + F.col("positions") + LENGTH - 1).alias("end"))).alias("spans"))
     spans = stored(spans, "repeated_spans")
-    touched = small_broadcast(spans.select(F.col("doc_id").alias("touched")))
-    marked = texts.join(touched, F.col("doc_id") == F.col("touched"), "left")
-    whole = marked.where("touched IS NULL").select("doc_id", "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))
-    partly = marked.where("touched IS NOT NULL").select("doc_id", "text").join(spans, "doc_id").select("doc_id", "text", "spans")
-    cut = whole.union(partly).mapInArrow(_cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
-    return cut.withColumn("doc_id", F.nullif("doc_id", lowest))
+    whole, others = split_by_ids(texts, "doc_id", spans.select("doc_id"))
+    whole = whole.withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    return whole.union(others.join(spans, "doc_id", "left").select("doc_id", "text", "spans")).mapInArrow(_cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

@@ -1,8 +1,9 @@
 """Cutting a corpus into contiguous shards of nearly equal size.
 
-Documents are ordered by id. Their sizes are summed per id range, the totals of the ranges give
-the bytes before each range, and a running sum inside each range gives the bytes before every
-document. A shard ends where this prefix sum passes its share of all bytes.
+Documents are ordered by id. Their sizes are summed per range of ids, the totals of the ranges
+give the bytes before each range, and a running sum inside each range gives the bytes before every
+document. A shard ends where this prefix sum passes its share of all bytes. Places are found from
+ids and sizes alone, so that each text moves once.
 """
 
 from __future__ import annotations
@@ -10,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.functions.buckets import RANGE_COLUMN, add_ranges
+
 #: Added to the bytes of a text for what a document takes besides.
 DOCUMENT_OVERHEAD = 16
-#: Id ranges: enough that one holds a small part of a shard.
-RANGES = 1000
+#: Documents that one task puts in order.
+DOCUMENTS_PER_RANGE = 1_000_000
 
 
 def document_size(text: Column) -> Column:
@@ -21,43 +24,33 @@ def document_size(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + DOCUMENT_OVERHEAD
 
 
-def _range_of(key: Column, borders: list[int]) -> Column:
-    """Number of borders at or below the key; NULL keys come first."""
-    if not borders:
-        return F.lit(0)
-    return F.coalesce(F.array_size(F.filter(F.lit(borders), lambda border: border <= key)), F.lit(0))
-
-
-def _positions(docs: DataFrame, borders: list[int]) -> DataFrame:
-    """``docs`` with ``_before``, the bytes before each document, and ``_row``, its place in the order."""
-    ranged = docs.withColumn("_range", _range_of(F.col("doc_id"), borders))
-    totals = ranged.groupBy("_range").agg(F.sum("_size").alias("_bytes"), F.count("*").alias("_rows"))
+def _places(sizes: DataFrame, shards: int, per_range: int) -> DataFrame:
+    """``sizes`` (``id``, ``tie``, ``size``) with the shard of each document and its slot in it."""
+    ranged = add_ranges(sizes, ["id", "tie"], per_range)
+    totals = ranged.groupBy(RANGE_COLUMN).agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
     # One row per range, so that the window without a partition is small whatever the corpus.
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select("_range", *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}_start") for name in ("_bytes", "_rows")), F.sum("_bytes").over(Window.partitionBy()).alias("_total"))
-    inside = Window.partitionBy("_range").orderBy("doc_id", "_tie")
-    return (
-        ranged.join(F.broadcast(starts), "_range")
-        .withColumn("_before", F.col("_bytes_start") + F.sum("_size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size"))
-        .withColumn("_row", F.col("_rows_start") + F.row_number().over(inside) - 1)
-    )
+    earlier = Window.orderBy(RANGE_COLUMN).rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(RANGE_COLUMN, *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}_before") for name in ("bytes", "rows")), F.sum("bytes").over(Window.partitionBy()).alias("total"))
+    inside = Window.partitionBy(RANGE_COLUMN).orderBy("id", "tie")
+    middle = F.col("bytes_before") + F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2
+    shard = F.least(F.floor(middle * shards / F.col("total")), F.lit(shards - 1)).cast("int")
+    placed = ranged.join(starts, RANGE_COLUMN).select("id", "tie", "size", shard.alias("shard"), (F.col("rows_before") + F.row_number().over(inside)).alias("row"))
+    firsts = placed.groupBy("shard").agg(F.min("row").alias("first"))
+    return placed.join(F.broadcast(firsts), "shard").select("id", "tie", "size", "shard", (F.col("row") - F.col("first")).alias("slot"))
 
 
-def assign_shards(docs: DataFrame, shards: int, ranges: int = RANGES) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, per_range: int = DOCUMENTS_PER_RANGE) -> DataFrame:
     """Adds ``size``, ``shard`` (0 to ``shards - 1``) and ``slot`` (its place in the shard) to every document.
 
     A document goes where the middle of its bytes falls, so shards differ from their equal share
     by less than the documents at their borders. Ties in ``doc_id`` are ordered by text; rows
     that are equal in both are interchangeable. NULL ids come first. Columns of ``docs`` with
-    one of these names are replaced.
+    one of these names are replaced; all others may have any name.
     """
-    added = ("size", "shard", "slot")
-    others = [name for name in docs.columns if name.lower() not in added]
-    docs = docs.select(*(docs[name] for name in others), document_size(docs["text"]).alias("_size"), F.xxhash64(docs["text"]).alias("_tie"))
-    cuts = docs.agg(F.percentile_approx("doc_id", [k / ranges for k in range(1, ranges)], 10 * ranges)).first()[0]
-    borders = sorted(set(cuts or []))
-    shard = F.least(F.floor((F.col("_before") + F.col("_size") / 2) * shards / F.col("_total")), F.lit(shards - 1)).cast("int")
-    placed = _positions(docs, borders).withColumn("_shard", shard)
-    lean = _positions(docs.select("doc_id", "_size", "_tie"), borders).withColumn("_shard", shard)
-    firsts = lean.groupBy("_shard").agg(F.min("_row").alias("_first"))
-    return placed.join(F.broadcast(firsts), "_shard").select(*others, F.col("_size").alias("size"), F.col("_shard").alias("shard"), (F.col("_row") - F.col("_first")).alias("slot"))
+    others = [docs[name] for name in docs.columns if name.lower() not in ("size", "shard", "slot")]
+    own = docs.select(docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("tie"), document_size(docs["text"]).alias("size"), F.struct(*others).alias("row"))
+    equal = Window.partitionBy("id", "tie")
+    places = _places(own.select("id", "tie", "size"), shards, per_range).withColumn("nth", F.row_number().over(equal.orderBy("shard", "slot"))).alias("place")
+    rows = own.select("id", "tie", "row").withColumn("nth", F.row_number().over(equal.orderBy("id"))).alias("own")
+    same = F.col("own.id").eqNullSafe(F.col("place.id")) & (F.col("own.tie") == F.col("place.tie")) & (F.col("own.nth") == F.col("place.nth"))
+    return rows.join(places, same).select("row.*", "size", "shard", "slot")

@@ -23,13 +23,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-#: Ids that a broadcast may hold: some tens of MB.
-BROADCAST_ROWS = 2_000_000
+#: Parts of a bitmap that tells which ids are wanted. Each has 32,768 bits, so all take 16 MB.
+BITMAPS = 4096
 
 
-def small_broadcast(rows: DataFrame) -> DataFrame:
-    """``rows``, a stored table of ids, marked for broadcast if it has at most ``BROADCAST_ROWS``.
+def split_by_ids(table: DataFrame, key: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``table`` whose ``key`` is not in ``ids`` for sure, and those where it may be.
 
-    A longer one is left as it is, and Spark joins it by shuffling both sides.
+    ``ids`` has one column. Its values set bits in a bitmap of bounded size, which every task gets.
+    So a later join on ``key`` moves few rows without need; the more ids there are, the more rows
+    share a bit with one of them by chance. NULL is never in ``ids``.
     """
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    place = lambda column: F.pmod(F.xxhash64(column), F.lit(BITMAPS * 32768))
+    bits = ids.where(F.col(ids.columns[0]).isNotNull()).select(place(F.col(ids.columns[0])).alias("_bit"))
+    bitmaps = bits.groupBy((F.expr("_bit div 32768")).alias("_part")).agg(F.expr("bitmap_construct_agg(_bit % 32768)").alias("_bitmap"))
+    bitmaps = F.broadcast(stored(bitmaps, "wanted_ids"))
+    all_columns = F.struct(*(table[name] for name in table.columns)).alias("_row")
+    marked = table.select(all_columns, F.when(table[key].isNotNull(), place(table[key])).alias("_bit"))
+    marked = marked.join(bitmaps, F.expr("_bit div 32768") == F.col("_part"), "left")
+    octet = F.conv(F.hex(F.substring("_bitmap", F.expr("int(_bit % 32768 div 8) + 1"), F.lit(1))), 16, 10).cast("int")
+    wanted = F.coalesce(F.expr("getbit(_octet, int(_bit % 8))") == 1, F.lit(False))
+    marked = marked.withColumn("_octet", octet)
+    return marked.where(~wanted).select("_row.*"), marked.where(wanted).select("_row.*")
