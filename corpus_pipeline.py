@@ -2,6 +2,9 @@
 
 ``run`` reads ``documents`` from the tables' folder and passes them through ``STAGES``. Each
 stage gets what the one before kept, written as Parquet in the cluster's shared folder.
+
+In every stage a NULL text is one without words, an empty table gives an empty one, and columns
+besides ``doc_id``, ``text`` and ``source`` pass through unread, whatever their names.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm import decontamination, mixing, near_duplicates, quality_rules, sharding
-from shopflow.llm.tables import read_corpus, small_broadcast, stored
+from shopflow.llm.tables import read_corpus, split_by_ids, stored
 
 SHARDS = 40
 
@@ -22,10 +25,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates."""
+    """The document with the smallest id of every group of near-duplicates.
+
+    Rows that share an id stay or go together; rows without an id stay.
+    """
     groups = near_duplicates.find_near_duplicates(docs)
     others = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near_duplicates")
-    return docs.join(small_broadcast(others), "doc_id", "left_anti").select(docs.columns)
+    alone, maybe = split_by_ids(docs, "doc_id", others)
+    return alone.unionByName(maybe.join(others, "doc_id", "left_anti").select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,11 +42,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them; repeats are rows of their own."""
+    """Documents as often as the mix of sources takes them; repeats are rows of their own.
+
+    Rows that share an id are taken equally often.
+    """
     sized = stored(docs.select("doc_id", "source", mixing.count_words().alias("size")), "document_sizes")
     copies = mixing.mix_sources(sized).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    taken = docs.join(small_broadcast(stored(copies, "document_copies")), docs["doc_id"].eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    taken = rows.join(copies, F.col("row.doc_id").eqNullSafe(F.col("_id")))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "_copies"))).select("row.*")
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
