@@ -68,3 +68,15 @@ orders AS (
 SELECT a.request_id, a.cart_id, CAST(o.order_id AS BIGINT) AS order_id, CAST(o.total AS DECIMAL(12,2)) AS total_amount
 FROM asked a LEFT JOIN orders o ON o.request_id = a.request_id
 """
+
+STREAM_ORDER_TRACKING_SQL = """
+WITH paid AS (
+  SELECT order_id, SUM(amount) FILTER (UPPER(payment_status) = 'SUCCESS') AS paid, SUM(amount) FILTER (UPPER(payment_status) = 'REFUNDED') AS refunded
+  FROM payments GROUP BY order_id),
+parcels AS (
+  SELECT order_id, COUNT(*) AS shipments, COUNT(*) FILTER (UPPER(status) = 'DELIVERED') AS delivered FROM shipments GROUP BY order_id)
+SELECT o.order_id, o.total_amount, CAST(COALESCE(p.paid, 0) AS DECIMAL(22,2)) AS paid_amount,
+       CAST(COALESCE(p.refunded, 0) AS DECIMAL(22,2)) AS refunded_amount,
+       COALESCE(s.shipments, 0) AS shipments, COALESCE(s.delivered, 0) AS delivered_shipments
+FROM shop_orders o LEFT JOIN paid p ON p.order_id = o.order_id LEFT JOIN parcels s ON s.order_id = o.order_id
+"""

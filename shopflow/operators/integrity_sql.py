@@ -302,3 +302,36 @@ reached AS (
   UNION SELECT r.user_id, l.b FROM reached r JOIN links l ON l.a = r.other)
 SELECT user_id, MIN(other) AS kept_user_id FROM reached GROUP BY user_id
 """
+
+
+def _intact(column: str, parent: str) -> str:
+    return f"({column} IS NULL OR {column} IN (SELECT {column} FROM {parent}))"
+
+
+# Per table: which rows stay, and which of those lose a reference. Only carts and addresses lose
+# rows that others refer to.
+_REPAIRS = {
+    "accounts": ("TRUE", "FALSE"),
+    "product_categories": ("TRUE", "FALSE"),
+    "products": ("TRUE", f"NOT {_intact('category_id', 'product_categories')}"),
+    "stock_levels": (_intact("product_id", "products"), "FALSE"),
+    "product_images": (_intact("product_id", "products"), "FALSE"),
+    "addresses": (_intact("user_id", "accounts"), "FALSE"),
+    "carts": (_intact("user_id", "accounts"), "FALSE"),
+    "cart_lines": (f"{_intact('cart_id', 'kept_carts')} AND {_intact('product_id', 'products')}", "FALSE"),
+    "shop_orders": ("TRUE", f"NOT ({_intact('user_id', 'accounts')} AND {_intact('address_id', 'kept_addresses')})"),
+    "order_lines": (f"{_intact('order_id', 'shop_orders')} AND {_intact('product_id', 'products')}", "FALSE"),
+    "payments": (_intact("order_id", "shop_orders"), "FALSE"),
+    "shipments": (_intact("order_id", "shop_orders"), "FALSE"),
+    "product_reviews": (f"{_intact('product_id', 'products')} AND {_intact('user_id', 'accounts')}", "FALSE"),
+    "product_views": (_intact("product_id", "products"), f"NOT {_intact('user_id', 'accounts')}"),
+    "search_logs": ("TRUE", f"NOT {_intact('user_id', 'accounts')}"),
+}
+
+REPAIR_REFERENCES_SQL = f"""
+WITH kept_carts AS (SELECT * FROM carts WHERE {_intact('user_id', 'accounts')}),
+kept_addresses AS (SELECT * FROM addresses WHERE {_intact('user_id', 'accounts')})
+""" + "UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, COUNT(*) AS rows_before, COUNT(*) FILTER ({stays}) AS rows_after, COUNT(*) FILTER ({stays} AND {cleared}) AS rows_cleared FROM {table}\n"
+    for table, (stays, cleared) in _REPAIRS.items()
+)

@@ -14,14 +14,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.operators import approx, checkout, delivery, integrity, inventory, reports, shopping
-from shopflow.plans import changes, publish
+from shopflow.operators import approx, checkout, customers, delivery, integrity, inventory, reports, shopping
+from shopflow.plans import changes, publish, repair
 from shopflow.sources import catalog, ingest, layout
 from shopflow.sources.storage import job_dir
 from shopflow.sources.tables import Tables, scan_tables as _scan_tables
 from shopflow.streaming import jobs as streams
 from shopflow.streaming.batches import stream_table
 from shopflow.streaming.checkout import CheckoutStream
+from shopflow.streaming.tracking import OrderTracking
 
 REPORT_AS_OF = dt.datetime(2025, 1, 1)
 #: Account ids start here.
@@ -223,6 +224,21 @@ def check_enums(spark: SparkSession, root: str) -> DataFrame:
     return integrity.check_enums(_t(spark, root))
 
 
+def customer_visits(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    t = _t(spark, root)
+    return customers.customer_visits(t["product_views"], t["search_logs"], t["shop_orders"], gap_minutes)
+
+
+def search_revenue(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    t = _t(spark, root)
+    return customers.search_revenue(t["search_logs"], t["shop_orders"], days)
+
+
+def recommend_products(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
+    t = _t(spark, root)
+    return customers.recommend_products(t["accounts"], t["shop_orders"], t["order_lines"], t["products"], limit)
+
+
 def check_rating_range(spark: SparkSession, root: str) -> DataFrame:
     return integrity.check_rating_range(_t(spark, root)["product_reviews"])
 
@@ -275,6 +291,17 @@ def load_delivery_tables(spark: SparkSession, root: str) -> DataFrame:
     return ingest.load_delivery_tables(spark, _t(spark, root), publish.output_root(spark, "load_delivery_tables", root))
 
 
+def repair_references(spark: SparkSession, root: str) -> DataFrame:
+    return repair.repair_references(spark, _t(spark, root), publish.output_root(spark, "repair_references", root))
+
+
+def stream_order_tracking(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    """Amounts and parcels of every order, after streaming orders, payments and shipments."""
+    job = OrderTracking(spark, state_root or job_dir(spark, "stream_order_tracking"))
+    job.run(*(stream_table(spark, root, name) for name in ("shop_orders", "payments", "shipments")))
+    return job.current()
+
+
 def stream_inventory_decrement(spark: SparkSession, root: str, as_of=REPORT_AS_OF, state_root: str | None = None) -> DataFrame:
     """Stock levels after streaming every order line through the decrement."""
     state_root = state_root or job_dir(spark, "stream_inventory_decrement")

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from sqlcheck import duck, rows_of, same_rows
-from shopflow.operators import flows_sql, integrity_sql, reports_sql
+from shopflow.operators import customers_sql, flows_sql, integrity_sql, reports_sql
 from shopflow.plans import jobs
 
 CASES = {
@@ -37,9 +37,14 @@ CASES = {
     "regional_sales": (jobs.regional_sales, reports_sql.REGIONAL_SALES_SQL),
     "bought_together": (jobs.bought_together, reports_sql.BOUGHT_TOGETHER_SQL),
     "view_conversion": (jobs.view_conversion, reports_sql.VIEW_CONVERSION_SQL),
+    "customer_visits": (jobs.customer_visits, customers_sql.CUSTOMER_VISITS_SQL),
+    "search_revenue": (jobs.search_revenue, customers_sql.SEARCH_REVENUE_SQL),
+    "recommend_products": (jobs.recommend_products, customers_sql.RECOMMEND_PRODUCTS_SQL),
     "catalog_export": (jobs.catalog_export, reports_sql.CATALOG_EXPORT_SQL),
     "merge_duplicate_accounts": (jobs.merge_duplicate_accounts, integrity_sql.MERGE_DUPLICATE_ACCOUNTS_SQL),
     "load_delivery_tables": (jobs.load_delivery_tables, integrity_sql.LOAD_DELIVERY_TABLES_SQL),
+    "repair_references": (jobs.repair_references, integrity_sql.REPAIR_REFERENCES_SQL),
+    "stream_order_tracking": (jobs.stream_order_tracking, flows_sql.STREAM_ORDER_TRACKING_SQL),
     "stream_checkout": (jobs.stream_checkout, flows_sql.STREAM_CHECKOUT_SQL),
     "cart_totals": (jobs.cart_totals, flows_sql.CART_TOTALS_SQL),
     "inventory_decrement": (jobs.inventory_decrement, flows_sql.INVENTORY_DECREMENT_SQL),
