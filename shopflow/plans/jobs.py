@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.operators import approx, checkout, customers, delivery, integrity, inventory, reports, shopping
+from shopflow.operators import approx, checkout, customers, delivery, demand, integrity, inventory, reports, search, shopping
 from shopflow.plans import changes, publish, repair
 from shopflow.sources import catalog, ingest, layout
 from shopflow.sources.storage import job_dir
@@ -25,6 +25,8 @@ from shopflow.streaming.checkout import CheckoutStream
 from shopflow.streaming.tracking import OrderTracking
 
 REPORT_AS_OF = dt.datetime(2025, 1, 1)
+#: Forecasts start here: the last month of the books can show how good they were.
+FORECAST_AS_OF = dt.datetime(2024, 12, 1)
 #: Account ids start here.
 FIRST_USER = 1_000_000_000_001
 
@@ -239,6 +241,16 @@ def recommend_products(spark: SparkSession, root: str, limit: int = 10) -> DataF
     return customers.recommend_products(t["accounts"], t["shop_orders"], t["order_lines"], t["products"], limit)
 
 
+def forecast_demand(spark: SparkSession, root: str, as_of=FORECAST_AS_OF, days: int = 30) -> DataFrame:
+    t = _t(spark, root)
+    return demand.forecast_demand(t["products"], t["shop_orders"], t["order_lines"], as_of, days)
+
+
+def search_products(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
+    t = _t(spark, root)
+    return search.search_products(t["search_logs"], t["products"], limit)
+
+
 def check_rating_range(spark: SparkSession, root: str) -> DataFrame:
     return integrity.check_rating_range(_t(spark, root)["product_reviews"])
 

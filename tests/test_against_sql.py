@@ -7,7 +7,7 @@ import os
 import pytest
 
 from sqlcheck import duck, rows_of, same_rows
-from shopflow.operators import customers_sql, flows_sql, integrity_sql, reports_sql
+from shopflow.operators import customers_sql, flows_sql, integrity_sql, reports_sql, search_sql
 from shopflow.plans import jobs
 
 CASES = {
@@ -40,6 +40,7 @@ CASES = {
     "customer_visits": (jobs.customer_visits, customers_sql.CUSTOMER_VISITS_SQL),
     "search_revenue": (jobs.search_revenue, customers_sql.SEARCH_REVENUE_SQL),
     "recommend_products": (jobs.recommend_products, customers_sql.RECOMMEND_PRODUCTS_SQL),
+    "search_products": (jobs.search_products, search_sql.SEARCH_PRODUCTS_SQL),
     "catalog_export": (jobs.catalog_export, reports_sql.CATALOG_EXPORT_SQL),
     "merge_duplicate_accounts": (jobs.merge_duplicate_accounts, integrity_sql.MERGE_DUPLICATE_ACCOUNTS_SQL),
     "load_delivery_tables": (jobs.load_delivery_tables, integrity_sql.LOAD_DELIVERY_TABLES_SQL),
