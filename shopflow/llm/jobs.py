@@ -37,7 +37,8 @@ def rank_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality score, learned from preferences."""
     docs = read_corpus(spark, tables_dir, "documents").select("doc_id", "text")
     model = quality_ranking.train_ranking(docs, read_corpus(spark, tables_dir, "labels"))
-    return quality_ranking.score_quality(docs, model).drop("text")
+    rated = stored(quality_ranking.rate_texts(docs, model).drop("text"), "document_strengths")
+    return quality_ranking.judge_strengths(rated, model)
 
 
 def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
