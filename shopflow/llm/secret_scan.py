@@ -5,7 +5,8 @@ Other strings are judged by how new they are: behind a word like "key" or "secre
 that zstandard can't shorten although it knows common identifiers and the text around is random
 enough to be a secret. Names before a "=" and further copies of the string don't count. Lines of
 a wrapped string, such as a private key, are judged together, and lines that follow on a string
-are looked at too.
+are looked at too. Assigned values with marks such as "!" are judged in the same way; UUIDs, mail
+addresses and paths of words are no secrets.
 """
 
 from __future__ import annotations
@@ -38,6 +39,12 @@ _NEXT_LINE = re.compile(
     rb"[\x20\t\"'\\,+]*(?:\r?\n|(?:\\r)?\\n)[\x20\t\"'>#*]*([A-Za-z0-9+/_~-]++={0,2}+)(?=[\x20\t\"'`,;+]*(?:[\r\n\\]|\Z))"
 )
 MIN_CANDIDATE = 20
+#: An assigned value that holds marks, as password generators make them, up to its closing quote or the next space.
+_MARKED = re.compile(rb"[:=]\x20*([\"'`]?)(?=[A-Za-z0-9+/_~.-]*[!@#$%^&*?])([A-Za-z0-9+/_~.!@#$%^&*?-]{16,128})\1(?=[\s,;)}\]]|\Z)")
+_PLAIN = re.compile(rb"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[a-z0-9_.+-]+@[a-z0-9-]+(?:\.[a-z0-9-]+)+", re.IGNORECASE)
+#: In random strings, capitals, small letters and digits take turns at many places; in joined words at few.
+_TURN = re.compile(rb"(?<=[a-z])[A-Z0-9]|(?<=[A-Z])[a-z0-9]|(?<=[0-9])[A-Za-z]")
+MIN_TURNS = 0.2
 #: Bytes after a sensitive word in which a string is looked at.
 REACH = 64
 #: Bytes of text on both sides that the compressor knows.
@@ -95,8 +102,22 @@ def _around(text: bytes, lines: list[tuple[int, int]]) -> bytes:
     return (before[-AROUND:] + after[:AROUND]).replace(b"\0", b"")
 
 
+def _beside(text: bytes, start: int, end: int) -> bytes:
+    """The text on both sides of a value, without other copies of it."""
+    width = end - start
+    before, after = (side.replace(text[start:end], b"") for side in (text[max(0, start - AROUND - width) : start], text[end : end + AROUND + width]))
+    return before[-AROUND:] + after[:AROUND]
+
+
 def _mixed(string: bytes) -> bool:
-    return bool(re.search(rb"[0-9]", string) and re.search(rb"[A-Za-z]", string))
+    """Whether a string has letters and digits, and isn't a UUID, a mail address or a path of words."""
+    if not re.search(rb"[0-9]", string) or not re.search(rb"[A-Za-z]", string) or _PLAIN.fullmatch(string):
+        return False
+    return string.count(b"/") < 2 or _takes_turns(string)
+
+
+def _takes_turns(string: bytes) -> bool:
+    return len(_TURN.findall(string)) >= MIN_TURNS * len(string)
 
 
 def _novel(text: bytes, lines: list[tuple[int, int]], known: list[bool], novelty: Novelty, least: float) -> list[tuple[int, int]]:
@@ -139,7 +160,19 @@ def find_spans(text: bytes, novelty: Novelty, least: float = MIN_NOVELTY) -> lis
             # What follows on a string is looked at however far the word is: its value or the next line.
             more = _CANDIDATE.match(text, reached + 1) if text[reached : reached + 1] == b"=" else _NEXT_LINE.match(text, reached)
             stop = max(stop, more.end() if more else 0)
-    return sorted(found)
+    return sorted(found + _marked(text, lower, found, novelty, least))
+
+
+def _marked(text: bytes, lower: bytes, found: list[tuple[int, int, int]], novelty: Novelty, least: float) -> list[tuple[int, int, int]]:
+    """Random values with marks that are assigned shortly after a sensitive word and not found yet."""
+    spans, reached = {}, 0
+    for word in _SENSITIVE.finditer(lower):
+        value = _MARKED.search(text, max(word.end(), reached), word.end() + REACH + 128)
+        if value and value.start(2) <= word.end() + REACH:
+            reached = value.end()
+            spans[value.span(2)] = value[2]
+    new = [(a, b) for (a, b), value in spans.items() if _mixed(value) and _takes_turns(value) and novelty.of(value, _beside(text, a, b)) >= least]
+    return [(a, 3, b) for a, b in new if not any(start <= a and b <= end for start, _, end in found)]
 
 
 def find_secrets(docs: DataFrame, least: float = MIN_NOVELTY) -> DataFrame:
