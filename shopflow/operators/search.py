@@ -11,6 +11,8 @@ from shopflow.operators.reports import search_text_groups
 #: How soon further occurrences of a word stop to count, and how much long texts are held back.
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
+#: Parts of the catalogue that are searched apart, so that tasks share the products with a common word.
+PARTS = 64
 
 
 def words_of(text: Column) -> Column:
@@ -46,8 +48,11 @@ def search_products(search_logs: DataFrame, products: DataFrame, limit: int = 10
     rarity = F.log(1 + (F.col("products") - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
     held_back = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / F.col("mean_length"))
     weight = rarity * (SATURATION + 1) * F.col("times") / (F.col("times") + held_back)
-    weighted = found.join(spread, "term").crossJoin(F.broadcast(shop)).select("term", "product_id", weight.alias("weight"))
-    scored = wanted.join(weighted, "term").groupBy("terms", "product_id").agg(F.round(F.sum("weight"), 6).alias("score"))
+    weighted = found.join(spread, "term").crossJoin(F.broadcast(shop)).select("term", "product_id", weight.alias("weight"), F.pmod(F.xxhash64("product_id"), F.lit(PARTS)).cast("int").alias("part"))
+    # A fixed number of tasks: the inputs are small, but their matches aren't.
+    weighted = weighted.repartition(max(PARTS, 2 * products.sparkSession.sparkContext.defaultParallelism), "term", "part")
+    everywhere = wanted.select("*", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    scored = everywhere.join(weighted, ["term", "part"]).groupBy("terms", "product_id").agg(F.round(F.sum("weight"), 6).alias("score"))
     best = Window.partitionBy("terms").orderBy(F.desc("score"), "product_id")
     ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= limit)
     return sets.join(ranked, "terms").select("query_text", "rank", "product_id", "score")
