@@ -108,7 +108,7 @@ def order_history_export(spark: SparkSession, tables: Mapping[str, DataFrame], o
     order = ["user_id", F.desc("order_date"), F.asc("order_item_id")]
     laid_out = history.repartitionByRange(write_tasks(history), *order).sortWithinPartitions(*order)
     store = SnapshotStore(spark, out_root)
-    store.publish({"order_history": laid_out}, partition_by={"order_history": ["user_id"]})
+    store.publish({"order_history": laid_out}, folder_per={"order_history": "user_id"})
     return history.orderBy(*order)
 
 

@@ -85,6 +85,56 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_folder_per_value(df: DataFrame, path: str, key: str) -> None:
+    """Write ``<path>/<key>=<value>/part-<task>.parquet`` for every value of a whole-number column.
+
+    Meant for very many small folders. On local and mounted disks Spark's own writer starts a
+    process for every folder and file to set its permissions, so tasks write the files from Arrow
+    batches there; other file systems get Spark's writer. The rows of a value have to lie next to
+    each other within a partition, as sorting puts them; a value may span partitions. Files get
+    their name once they are complete, so a repeated task replaces its own files.
+    """
+    _, fs, hpath = _hadoop(df.sparkSession, path)
+    if fs.getUri().getScheme() != "file":
+        df.write.partitionBy(key).parquet(path)
+        return
+    root = fs.makeQualified(hpath).toUri().getPath()
+
+    def write(batches):
+        import os
+
+        import pyarrow as pa
+        import pyarrow.compute as pc
+        import pyarrow.parquet as pq
+        from pyspark import TaskContext
+
+        task = TaskContext.get()
+        name, unfinished = f"part-{task.partitionId():05d}.parquet", f".part-{task.taskAttemptId()}.unfinished"
+        folder, writer, written = None, None, 0
+
+        def finish():
+            if writer:
+                writer.close()
+                os.replace(f"{folder}/{unfinished}", f"{folder}/{name}")
+
+        for batch in batches:
+            runs = pc.run_end_encode(batch.column(key))
+            rows, start = pa.Table.from_batches([batch]).drop_columns([key]), 0
+            for value, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+                into = f"{root}/{key}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+                if into != folder:
+                    finish()
+                    os.makedirs(into, exist_ok=True)
+                    folder, writer = into, pq.ParquetWriter(f"{into}/{unfinished}", rows.schema, store_schema=False)
+                writer.write_table(rows.slice(start, end - start))
+                start = end
+            written += batch.num_rows
+        finish()
+        yield pa.RecordBatch.from_pydict({"written": pa.array([written], pa.int64())})
+
+    df.mapInArrow(write, "written long").agg({"written": "sum"}).collect()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     _, fs, hpath = _hadoop(spark, path)
     return bool(fs.exists(hpath))
@@ -141,9 +191,14 @@ class SnapshotStore:
         max_records_per_file: int = 5_000_000,
         parallel: int = 4,
         kept_files: Mapping[str, list[str]] | None = None,
+        folder_per: Mapping[str, str] | None = None,
     ) -> str:
         """Write every frame into one new version, then commit it. Returns the version.
 
+        ``partition_by`` names the columns that split a table into folders; ``folder_per`` does so
+        for one column with very many values, by which the frame is sorted
+        (``write_folder_per_value``).
+
         ``kept_files`` names, for some of the tables, files that stay part of them as they are:
         the frame then holds only the rows of the other files.
 
@@ -157,6 +212,8 @@ class SnapshotStore:
             kept.coalesce(1).write.parquet(self.table_path(version, f"{KEPT}{name}"))
 
         def write(name: str) -> None:
+            if folder_per and name in folder_per:
+                return write_folder_per_value(frames[name], self.table_path(version, name), folder_per[name])
             writer = frames[name].write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
             if partition_by.get(name):
                 writer = writer.partitionBy(*partition_by[name])

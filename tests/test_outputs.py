@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shopflow.plans import jobs, publish
 from shopflow.schema import LAYOUTS, TABLES
 from shopflow.sources import layout
-from shopflow.sources.storage import SnapshotStore, write_tasks
+from shopflow.sources.storage import SnapshotStore, write_folder_per_value, write_tasks
 from shopflow.sources.tables import Tables
 
 
@@ -73,6 +73,23 @@ def test_order_history_export(spark, sf0001, scratch):
     assert len(users) == direct.select("user_id").distinct().count()
 
 
+def test_a_user_folder_of_the_order_history_holds_its_file_alone(spark, sf0001, scratch):
+    publish.order_history_export(spark, Tables(spark, sf0001), scratch)
+    tables = os.path.join(scratch, f"v={SnapshotStore(spark, scratch).latest()}", "order_history")
+    held = [os.listdir(os.path.join(tables, user)) for user in os.listdir(tables)]
+    assert held and all(name.endswith(".parquet") and not name.startswith(".") for names in held for name in names)
+    assert sum(map(len, held)) < len(held) + 2 * spark.sparkContext.defaultParallelism
+
+
+def test_folders_per_value_read_back_as_written(spark, scratch):
+    value = F.when(F.col("id") >= 5, F.floor(F.col("id") / 12_000).cast("long"))
+    rows = spark.range(0, 50_000, numPartitions=3).select(value.alias("k"), "id", F.lit("é").alias("text"))
+    write_folder_per_value(rows, os.path.join(scratch, "out"), "k")
+    back = spark.read.schema(rows.schema).parquet(os.path.join(scratch, "out"))
+    assert multiset(back.select(*rows.columns)) == multiset(rows)
+    assert sorted(os.listdir(os.path.join(scratch, "out"))) == ["k=0", "k=1", "k=2", "k=3", "k=4", "k=__HIVE_DEFAULT_PARTITION__"]
+
+
 def test_publish_reports_counts_match(spark, sf0001, scratch):
     t = Tables(spark, sf0001)
     got = {r["report_name"]: r["row_count"] for r in publish.publish_reports(spark, t, os.path.join(scratch, "rep"), jobs.REPORT_AS_OF, 1000000000001).collect()}
