@@ -1,8 +1,8 @@
 """Integrity rules as bulk jobs. Each check returns violations as ``table_name, rule, row_key``.
 
 An empty result means the data is valid. Checks read whole tables in one pass each and are
-built to survive hot keys: duplicate and orphan searches first reduce to distinct key values
-with partial aggregation, and only the (usually few) offending keys are joined back to rows.
+built to survive hot keys: searches for orphans and broken unique keys first reduce to distinct
+values with partial aggregation, and only the (usually few) offending ones are joined back to rows.
 """
 
 from __future__ import annotations
@@ -27,9 +27,13 @@ from shopflow.schema import (
     UNIQUE_KEYS,
     primary_key,
 )
+from shopflow.sources.storage import key_tasks
 
 VIOLATION_SCHEMA = "table_name string, rule string, row_key long"
 
+#: Bytes of table files whose primary keys one task counts: about a million rows.
+KEY_BYTES_PER_TASK = 16 << 20
+
 
 def _violations(df: DataFrame, table: str, rule: F.Column | str) -> DataFrame:
     rule_col = F.lit(rule) if isinstance(rule, str) else rule
@@ -205,7 +209,11 @@ def check_json(payments: DataFrame, distinct: bool = True) -> DataFrame:
 
 
 def check_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Key values held by more than one row, plus a NULL row_key where any key is NULL."""
+    """Key values held by more than one row, plus a NULL row_key where any key is NULL.
+
+    Nearly every key is the only one of its value, so counting before the shuffle would save
+    nothing and hold a whole file's keys in memory.
+    """
     parts = []
     spark = None
     for name in TABLE_NAMES:
@@ -214,7 +222,8 @@ def check_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
         df = tables[name]
         spark = df.sparkSession
         key = primary_key(name)
-        counts = df.groupBy(F.col(key).cast("long").alias("row_key")).agg(F.count(F.lit(1)).alias("n"))
+        keys = df.select(F.col(key).cast("long").alias("row_key")).repartition(key_tasks(df, KEY_BYTES_PER_TASK), "row_key")
+        counts = keys.groupBy("row_key").agg(F.count(F.lit(1)).alias("n"))
         parts.append(
             counts.where(F.col("row_key").isNull() | (F.col("n") > 1)).select(
                 F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"), "row_key"
@@ -259,19 +268,21 @@ def check_unique(tables: Mapping[str, DataFrame], distinct: bool = True) -> Data
 def missing_values(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Non-NULL values (``_v``) of a child column that match no parent key, each once.
 
-    Distinct child values are found first (partial aggregation absorbs hot values), and only
-    those are compared with the parent.
+    Child values and parent keys are grouped together, which takes less memory than sorting both
+    for a join; partial aggregation absorbs hot values.
     """
-    values = child.where(F.col(column).isNotNull()).select(F.col(column).alias("_v")).distinct()
-    return values.join(parent.select(F.col(parent_key).alias("_v")), "_v", "left_anti")
+    values = child.where(F.col(column).isNotNull()).select(F.col(column).alias("_v"), F.lit(False).alias("_known"))
+    keys = parent.select(F.col(parent_key).alias("_v"), F.lit(True).alias("_known"))
+    return values.union(keys).groupBy("_v").agg(F.bool_or("_known").alias("_known")).where(~F.col("_known")).select("_v")
 
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Child rows whose non-NULL ``column`` matches no parent key.
 
-    The missing values, usually few, pick the rows.
+    The missing values, usually few, pick the rows. They are shuffled on their own, so adaptive
+    execution knows how few they are and needn't sort the child rows to find them.
     """
-    missing = missing_values(child, column, parent, parent_key)
+    missing = missing_values(child, column, parent, parent_key).hint("rebalance")
     return child.join(missing, child[column] == missing["_v"], "left_semi")
 
 

@@ -68,6 +68,20 @@ def write_tasks(table: DataFrame, bytes_each: int = BYTES_PER_WRITE_TASK) -> int
     return max(2 * table.sparkSession.sparkContext.defaultParallelism, tasks)
 
 
+def key_tasks(table: DataFrame, bytes_each: int) -> int:
+    """Tasks for grouping a table by a key with about as many values as rows: one per
+    ``bytes_each`` of the files that it is made from.
+
+    Adaptive execution merges shuffled keys by their compressed size, and a few megabytes of
+    those can fill a task's memory once they are grouped.
+    """
+    leaves = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    if size >= UNKNOWN_SIZE:
+        return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, -(-size // bytes_each))
+
+
 def new_run_id() -> str:
     """Sortable by start time, unique across concurrent runs."""
     return dt.datetime.now(dt.UTC).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]

@@ -73,3 +73,19 @@ def test_long_numbers_and_deep_nesting_are_valid_json():
     valid = integrity._json_validator()
     assert valid(pd.Series([*good, None, *bad])).tolist()[: len(good)] == [True] * len(good)
     assert not any(valid(pd.Series(bad)))
+
+
+def test_primary_keys_are_counted_in_tasks_of_bounded_size(spark, scratch, monkeypatch):
+    path = f"{scratch}/carts"
+    spark.range(200_000).selectExpr("id % 199999 AS cart_id", "id AS user_id").write.parquet(path)
+    monkeypatch.setattr(integrity, "KEY_BYTES_PER_TASK", 100_000, raising=False)
+    repeated = integrity.check_primary_keys({"carts": spark.read.parquet(path)})
+    assert repeated.rdd.getNumPartitions() > 8
+    assert found(repeated) == [("carts", "primary_key", 0)]
+
+
+def test_missing_values_with_null_and_repeated_keys(spark):
+    child = spark.createDataFrame([(1,), (2,), (2,), (3,), (None,)], "ref int")
+    parent = spark.createDataFrame([(1,), (1,), (None,)], "key long")
+    assert sorted(r[0] for r in integrity.missing_values(child, "ref", parent, "key").collect()) == [2, 3]
+    assert sorted(r[0] for r in integrity.orphans(child, "ref", parent, "key").collect()) == [2, 2, 3]
